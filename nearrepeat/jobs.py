@@ -10,8 +10,10 @@ These are what the command line (``python -m nearrepeat``) runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearrepeat.operators import proximity
+from nearrepeat.operators import calendar, knox, proximity, register, shapes, sketches, summaries
+from nearrepeat.operators.cliques import maximal_only
 from nearrepeat.plans import mining
 from nearrepeat.session import new_run_dir, read_table
 
@@ -29,6 +31,12 @@ def mined_patterns(spark: SparkSession, folder: str, t_seconds: float = T_SECOND
     return mining.mine_patterns(spark, _incidents(spark, folder), new_run_dir(spark, "patterns"), t_seconds, r_km)
 
 
+def _members(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.pattern_members(mined_patterns(spark, folder), _incidents(spark, folder))
+
+
+# -- mining -------------------------------------------------------------------------------
+
 def mine_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every group of incidents pairwise within a day and a kilometre, as ``ids, size``."""
     return mined_patterns(spark, folder)
@@ -37,3 +45,236 @@ def mine_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of incidents within a day and a kilometre of each other."""
     return proximity.near_pairs(_incidents(spark, folder), T_SECONDS, R_KM)
+
+
+def clique_growth_on_edges_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All cliques of the near-pair graph, grown from the bare edge table."""
+    edges = proximity.near_pairs(_incidents(spark, folder), T_SECONDS, R_KM).select("id_a", "id_b")
+    return mining.grow_cliques(spark, edges, new_run_dir(spark, "cliques"))
+
+
+def maximal_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns not contained in a larger pattern."""
+    return maximal_only(mined_patterns(spark, folder)).select("ids", "size")
+
+
+def patterns_of_size_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns of exactly three incidents."""
+    return summaries.patterns_of_size(mined_patterns(spark, folder), 3)
+
+
+def pattern_size_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many patterns there are of each size."""
+    return summaries.pattern_size_counts(mined_patterns(spark, folder))
+
+
+# -- pattern summaries ----------------------------------------------------------------------
+
+def pattern_members_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pattern's members with their incident details."""
+    return _members(spark, folder)
+
+
+def pattern_time_span_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest member time of each pattern."""
+    return summaries.pattern_time_span(_members(spark, folder))
+
+
+def pattern_centroids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre and display circle of each pattern."""
+    return summaries.pattern_centroids(_members(spark, folder), R_KM)
+
+
+def pattern_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Span, centre and circle of every pattern, written next to the patterns."""
+    from nearrepeat.plans.reports import pattern_report
+    return pattern_report(spark, _incidents(spark, folder), new_run_dir(spark, "report"), T_SECONDS, R_KM)
+
+
+def pattern_markers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Map markers of each pattern, members at one position merged."""
+    return summaries.pattern_markers(_members(spark, folder))
+
+
+def pattern_circles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A 65-vertex ring around each pattern centre."""
+    return summaries.pattern_circles(summaries.pattern_centroids(_members(spark, folder), R_KM), 500.0)
+
+
+def pattern_numbering_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns numbered from 1 within each size."""
+    return summaries.pattern_numbering(mined_patterns(spark, folder), new_run_dir(spark, "numbering"))
+
+
+def pattern_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of the first pattern of two incidents."""
+    return summaries.pattern_lookup(mined_patterns(spark, folder), _incidents(spark, folder), 2, 1)
+
+
+def pattern_district_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns per district of their smallest member."""
+    return summaries.pattern_district_mix(mined_patterns(spark, folder), _incidents(spark, folder))
+
+
+def type_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Member categories of each pattern in time order, every order of tied times."""
+    return summaries.type_sequences(_members(spark, folder))
+
+
+def type_sequence_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each time-ordered category sequence occurs."""
+    return summaries.type_sequence_counts(summaries.type_sequences(_members(spark, folder)))
+
+
+def approx_span_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of pattern time spans per size."""
+    stats = summaries.pattern_stats(_members(spark, folder), R_KM)
+    return sketches.approx_span_quantiles(stats)
+
+
+# -- calendar ---------------------------------------------------------------------------------
+
+def incidents_on_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents on 29 February of any year."""
+    return calendar.incidents_on_day(_incidents(spark, folder), 2, 29)
+
+
+def incidents_in_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents in July of any year."""
+    return calendar.incidents_in_month(_incidents(spark, folder), 7)
+
+
+def incident_markers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A labelled marker for every incident with a position."""
+    return calendar.incident_markers(_incidents(spark, folder))
+
+
+def last_marker_per_location_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest report at each exact position."""
+    return calendar.last_marker_per_location(_incidents(spark, folder))
+
+
+def day_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Markers for 1 January of any year, one per position."""
+    return calendar.day_view(_incidents(spark, folder), 1, 1)
+
+
+def month_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Markers for December of any year, one per position."""
+    return calendar.month_view(_incidents(spark, folder), 12)
+
+
+def year_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Markers for the whole register, one per position."""
+    return calendar.year_view(_incidents(spark, folder))
+
+
+def incidents_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar index by month and day of month."""
+    return calendar.incidents_by_day(_incidents(spark, folder))
+
+
+def incidents_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar index by month, all twelve months."""
+    return calendar.incidents_by_month(_incidents(spark, folder))
+
+
+# -- shapes and positions -----------------------------------------------------------------------
+
+def marker_bounds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounding box of incident positions per district."""
+    return shapes.marker_bounds(_incidents(spark, folder), ["district_id"])
+
+
+def path_displacement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance from the first to the last incident of each linked case."""
+    inc = _incidents(spark, folder).where(F.col("occurred_at").isNotNull())
+    return shapes.path_displacement(inc, "case_id", ["occurred_at", "incident_id"])
+
+
+def circle_rings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A 500 m ring around each station."""
+    return shapes.circle_rings(read_table(spark, folder, "stations"), ["station_id"], "lat", "lng", 500.0)
+
+
+def coordinates_normalize_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Latitude and longitude of every tip row, from whichever location form it has."""
+    tips = read_table(spark, folder, "tips")
+    return shapes.coordinates_normalize(tips).select("tip_id", "submitted_at", "lat", "lng")
+
+
+# -- pairs and near-repeat statistics --------------------------------------------------------
+
+def anchor_pair_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap and distance from the first case's incidents to every located incident."""
+    inc = _incidents(spark, folder)
+    targets = inc.where(F.col("occurred_at").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    return knox.anchor_pair_metrics(knox.smallest_case_anchors(inc), targets)
+
+
+def knox_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs within 2 km and 14 days by distance and time band."""
+    return knox.knox_table(_incidents(spark, folder))
+
+
+def knox_significance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Permutation test of space-time clustering at a day and a kilometre."""
+    return knox.knox_permutation_test(_incidents(spark, folder), new_run_dir(spark, "knox"), T_SECONDS, R_KM)
+
+
+def case_pattern_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement of near pairs with investigators' case links."""
+    inc = _incidents(spark, folder)
+    return knox.case_pattern_agreement(inc, proximity.near_pairs(inc, T_SECONDS, R_KM))
+
+
+def tips_near_incidents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips matched to incidents up to a day before and under a kilometre away."""
+    return knox.tips_near_incidents(read_table(spark, folder, "tips"), _incidents(spark, folder))
+
+
+def approx_pair_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near pairs, counted without listing them."""
+    return sketches.approx_pair_count(_incidents(spark, folder), T_SECONDS, R_KM)
+
+
+def approx_distinct_locations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct positions per district."""
+    return sketches.approx_distinct_locations(_incidents(spark, folder))
+
+
+def heavy_hitter_addresses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most reported positions."""
+    return sketches.heavy_hitter_positions(_incidents(spark, folder), 20)
+
+
+# -- register checks ---------------------------------------------------------------------------
+
+def duplicate_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Events reported more than once under different ids."""
+    return register.duplicate_reports(_incidents(spark, folder))
+
+
+def repeat_locations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions hit more than once."""
+    return register.repeat_locations(_incidents(spark, folder))
+
+
+def late_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports registered over a week after the event, per station."""
+    return register.late_reports(_incidents(spark, folder))
+
+
+def station_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per station and year."""
+    return register.station_load(_incidents(spark, folder), read_table(spark, folder, "stations"))
+
+
+def district_monthly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per district and month."""
+    return register.district_monthly_counts(_incidents(spark, folder), read_table(spark, folder, "districts"))
+
+
+def tip_reference_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips quoting a report number, and whether it is registered."""
+    return register.tip_reference_check(read_table(spark, folder, "tips"), _incidents(spark, folder))

@@ -22,28 +22,32 @@ LEVEL_SCHEMA = "ids array<bigint>, cand array<bigint>"
 PATTERN_SCHEMA = "ids array<bigint>, size int"
 
 
-def normalize_edges(edges: DataFrame, a: str = "id_a", b: str = "id_b") -> DataFrame:
-    """Undirected edges as ``id_a < id_b``, self-loops and repeats removed."""
+def normalize_edges(edges: DataFrame, a: str = "id_a", b: str = "id_b", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Undirected edges as ``id_a < id_b``, self-loops and repeats removed.
+
+    ``keys`` are extra columns (such as a parameter set) that keep separate
+    graphs apart in one table.
+    """
     return (edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-                 .select(F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"))
-                 .dropDuplicates(["id_a", "id_b"]))
+                 .select(*keys, F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"))
+                 .dropDuplicates([*keys, "id_a", "id_b"]))
 
 
-def forward_adjacency(edges: DataFrame) -> DataFrame:
+def forward_adjacency(edges: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """``id, nbrs``: each vertex with its sorted neighbours of greater id.
 
     Edges must already be normalised (``id_a < id_b``, no repeats).
     """
-    return (edges.groupBy(F.col("id_a").alias("id"))
+    return (edges.groupBy(*keys, F.col("id_a").alias("id"))
                  .agg(F.array_sort(F.collect_list("id_b")).alias("nbrs")))
 
 
-def seed_level(adjacency: DataFrame) -> DataFrame:
+def seed_level(adjacency: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Single vertices with their forward neighbours: the level cliques grow from."""
-    return adjacency.select(F.array("id").alias("ids"), F.col("nbrs").alias("cand"))
+    return adjacency.select(*keys, F.array("id").alias("ids"), F.col("nbrs").alias("cand"))
 
 
-def grow_level(level: DataFrame, adjacency: DataFrame) -> DataFrame:
+def grow_level(level: DataFrame, adjacency: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """The cliques one vertex larger than those of ``level``.
 
     For a clique with candidates ``c1 < c2 < ...``, adding ``ci`` leaves
@@ -52,15 +56,15 @@ def grow_level(level: DataFrame, adjacency: DataFrame) -> DataFrame:
     empty and no lookup is needed, so those rows skip the join.
     """
     ext = (level.where(F.size("cand") > 0)
-                .select("ids", "cand", F.posexplode("cand").alias("i", "v"))
-                .select(F.concat("ids", F.array("v")).alias("ids"), "v",
+                .select(*keys, "ids", "cand", F.posexplode("cand").alias("i", "v"))
+                .select(*keys, F.concat("ids", F.array("v")).alias("ids"), "v",
                         F.slice("cand", F.col("i") + 2, F.size("cand") - F.col("i") - 1).alias("rest")))
-    last = ext.where(F.size("rest") == 0).select("ids", F.col("rest").alias("cand"))
-    nbrs = adjacency.select(F.col("id").alias("v"), "nbrs")
+    last = ext.where(F.size("rest") == 0).select(*keys, "ids", F.col("rest").alias("cand"))
+    nbrs = adjacency.select(*keys, F.col("id").alias("v"), "nbrs")
     inner = (ext.where(F.size("rest") > 0)
-                .join(nbrs, "v", "left")
-                .select("ids", F.coalesce(F.array_intersect("rest", "nbrs"), F.array().cast("array<bigint>"))
-                        .alias("cand")))
+                .join(nbrs, [*keys, "v"], "left")
+                .select(*keys, "ids", F.coalesce(F.array_intersect("rest", "nbrs"),
+                                                 F.array().cast("array<bigint>")).alias("cand")))
     return inner.unionByName(last)
 
 

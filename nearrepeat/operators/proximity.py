@@ -64,7 +64,8 @@ def _cell_range(v: Column, lo, hi, size: float) -> Column:
     return F.sequence(F.floor((v + F.lit(lo)) / F.lit(size)), F.floor((v + F.lit(hi)) / F.lit(size)))
 
 
-def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: float, t_hi_us: float) -> DataFrame:
+def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: float, t_hi_us: float,
+                    keys: tuple[str, ...] = ()) -> DataFrame:
     """Candidate pairs for a space-time window join.
 
     ``probe`` and ``build`` are point tables with ``t, lat, lng``. Returns
@@ -72,7 +73,8 @@ def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: fl
     ``[probe.t + t_lo_us, probe.t + t_hi_us]`` and whose distance is at most
     ``r_km``, plus some farther ones; columns of ``probe`` are suffixed
     ``_p`` and those of ``build`` ``_b``. The caller applies its exact
-    predicate.
+    predicate. ``keys`` are extra columns of both tables that must be equal;
+    they join alongside the cell and keep their names.
     """
     width = max(float(t_hi_us - t_lo_us), 1.0)
     cell_t = 2.0 * width
@@ -81,19 +83,19 @@ def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: fl
     t_slack = 1.0
 
     p = _with_xyz(probe)
-    p = p.select(*[F.col(c).alias(c + "_p") for c in p.columns])
+    p = p.select(*keys, *[F.col(c).alias(c + "_p") for c in p.columns if c not in keys])
     p = (p.withColumn("cx", F.explode(_cell_range(F.col("x_p"), -reach, reach, cell_s)))
           .withColumn("cy", F.explode(_cell_range(F.col("y_p"), -reach, reach, cell_s)))
           .withColumn("cz", F.explode(_cell_range(F.col("z_p"), -reach, reach, cell_s)))
           .withColumn("ct", F.explode(_cell_range(F.col("t_p"), t_lo_us - t_slack, t_hi_us + t_slack, cell_t))))
 
     b = _with_xyz(build)
-    b = b.select(*[F.col(c).alias(c + "_b") for c in b.columns])
+    b = b.select(*keys, *[F.col(c).alias(c + "_b") for c in b.columns if c not in keys])
     b = (b.withColumn("cx", F.floor(F.col("x_b") / F.lit(cell_s)))
           .withColumn("cy", F.floor(F.col("y_b") / F.lit(cell_s)))
           .withColumn("cz", F.floor(F.col("z_b") / F.lit(cell_s)))
           .withColumn("ct", F.floor(F.col("t_b") / F.lit(cell_t))))
-    return p.join(b, ["cx", "cy", "cz", "ct"])
+    return p.join(b, [*keys, "cx", "cy", "cz", "ct"])
 
 
 def _empty(spark, schema: str) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearrepeat.operators.cliques import (
@@ -59,50 +59,65 @@ def _check_params(manifest: list, t_seconds, r_km) -> None:
                              f"asked for T={t_seconds}, R={r_km}")
 
 
-def read_patterns(spark: SparkSession, run_dir: str, manifest: list | None = None) -> DataFrame:
-    """The written patterns of a run as ``ids, size``; empty with the schema when there are none."""
+def _key_names(key_schema: str) -> tuple[str, ...]:
+    return tuple(part.split()[0] for part in key_schema.split(",") if part.strip())
+
+
+def read_patterns(spark: SparkSession, run_dir: str, manifest: list | None = None, key_schema: str = "") -> DataFrame:
+    """The written patterns of a run as ``[keys,] ids, size``; empty with the schema when there are none."""
     manifest = read_manifest(spark, run_dir) if manifest is None else manifest
+    keys = _key_names(key_schema)
+    prefix = key_schema + ", " if key_schema else ""
     if not any(m.stage == "level" and m.n > 0 for m in manifest):
-        return spark.createDataFrame([], PATTERN_SCHEMA)
-    return (spark.read.schema(LEVEL_SCHEMA + ", size int").parquet(f"{run_dir}/patterns")
-                 .select("ids", "size"))
+        return spark.createDataFrame([], prefix + PATTERN_SCHEMA)
+    return (spark.read.schema(prefix + LEVEL_SCHEMA + ", size int").parquet(f"{run_dir}/patterns")
+                 .select(*keys, "ids", "size"))
 
 
 def grow_cliques(spark: SparkSession, edges: DataFrame | None, run_dir: str, max_size: int | None = None,
-                 t_seconds: float | None = None, r_km: float | None = None) -> DataFrame:
+                 t_seconds: float | None = None, r_km: float | None = None, key_schema: str = "",
+                 seed_filter: Column | None = None) -> DataFrame:
     """All cliques of two or more vertices of an undirected edge table, written level by level.
 
-    ``edges`` has ``id_a, id_b``; it may be None when resuming a run whose
-    adjacency is already written. Returns the patterns as ``ids, size``.
-    ``max_size`` stops growth after that size; the default grows until a
-    size has no patterns.
+    ``edges`` has ``id_a, id_b`` (and the ``key_schema`` columns, which keep
+    separate graphs apart); it may be None when resuming a run whose
+    adjacency is already written. Returns the patterns as ``[keys,] ids,
+    size``. ``max_size`` stops growth after that size; the default grows
+    until a size has no patterns. ``seed_filter``, a condition on ``id``,
+    limits the vertices cliques may start from: as cliques grow in ascending
+    id order, only cliques whose smallest member passes are produced.
     """
     manifest = read_manifest(spark, run_dir)
     _check_params(manifest, t_seconds, r_km)
+    keys = _key_names(key_schema)
+    prefix = key_schema + ", " if key_schema else ""
     adj_path = f"{run_dir}/adjacency"
     if not any(m.stage == "adjacency" for m in manifest):
-        forward_adjacency(normalize_edges(edges)).write.mode("overwrite").parquet(adj_path)
+        forward_adjacency(normalize_edges(edges, keys=keys), keys).write.mode("overwrite").parquet(adj_path)
         n_adj = spark.read.parquet(adj_path).count()
         _record(spark, run_dir, "adjacency", 1, n_adj, n_adj, t_seconds, r_km)
         manifest = read_manifest(spark, run_dir)
-    adjacency = spark.read.schema("id bigint, nbrs array<bigint>").parquet(adj_path)
+    adjacency = spark.read.schema(prefix + "id bigint, nbrs array<bigint>").parquet(adj_path)
 
     levels = {m.size: m for m in manifest if m.stage == "level"}
     k = max(levels) if levels else 1
     growable = levels[k].growable if levels else next(m.n for m in manifest if m.stage == "adjacency")
     while growable > 0 and (max_size is None or k < max_size):
-        prev = (seed_level(adjacency) if k == 1
-                else spark.read.schema(LEVEL_SCHEMA).parquet(f"{run_dir}/patterns/size={k}"))
+        if k == 1:
+            seeds = adjacency if seed_filter is None else adjacency.where(seed_filter)
+            prev = seed_level(seeds, keys)
+        else:
+            prev = spark.read.schema(prefix + LEVEL_SCHEMA).parquet(f"{run_dir}/patterns/size={k}")
         k += 1
         path = f"{run_dir}/patterns/size={k}"
-        grow_level(prev, adjacency).write.mode("overwrite").parquet(path)
-        stats = (spark.read.schema(LEVEL_SCHEMA).parquet(path)
+        grow_level(prev, adjacency, keys).write.mode("overwrite").parquet(path)
+        stats = (spark.read.schema(prefix + LEVEL_SCHEMA).parquet(path)
                       .agg(F.count(F.lit(1)).alias("n"),
                            F.coalesce(F.sum((F.size("cand") > 0).cast("long")), F.lit(0)).alias("g"))
                       .first())
         growable = stats.g
         _record(spark, run_dir, "level", k, stats.n, growable, t_seconds, r_km)
-    return read_patterns(spark, run_dir)
+    return read_patterns(spark, run_dir, key_schema=key_schema)
 
 
 def mine_patterns(spark: SparkSession, incidents: DataFrame, run_dir: str, t_seconds: float = 86400,
