@@ -278,3 +278,94 @@ def district_monthly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def tip_reference_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tips quoting a report number, and whether it is registered."""
     return register.tip_reference_check(read_table(spark, folder, "tips"), _incidents(spark, folder))
+
+
+# -- uploads, files and archived runs -------------------------------------------------------------
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "report_files")
+
+
+def csv_dialect_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every uploaded file as its list of unquoted fields."""
+    from nearrepeat.sources.report_csv import csv_records
+    return csv_records(_files(spark, folder)).select("file_id", "record_no", "fields")
+
+
+def incidents_csv_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded files read the plain way; fails on the first line that does not convert."""
+    from nearrepeat.sources.report_csv import simple_scan
+    return simple_scan(_files(spark, folder))
+
+
+def intake_report_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid typed records of all uploaded files, taken into a fresh intake table."""
+    from nearrepeat.plans.intake import intake_files
+    return intake_files(spark, _files(spark, folder), new_run_dir(spark, "intake"))
+
+
+def register_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The register after merging the uploaded files into it."""
+    from nearrepeat.plans.intake import start_register, upsert_register_table
+    run = new_run_dir(spark, "register")
+    start_register(spark, _incidents(spark, folder), f"{run}/register")
+    return upsert_register_table(spark, f"{run}/register", _files(spark, folder), f"{run}/intake")
+
+
+def mine_patterns_from_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns of the latest uploaded record per report number, with the sectioned export written."""
+    from nearrepeat.plans.intake import mine_from_uploads
+    run = new_run_dir(spark, "uploads")
+    return mine_from_uploads(spark, _files(spark, folder), run, f"{run}/export", T_SECONDS, R_KM)
+
+
+def patterns_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the sectioned pattern file, written as text as well."""
+    from nearrepeat.sources.pattern_files import export_lines, write_sectioned
+    patterns = mined_patterns(spark, folder)
+    write_sectioned(patterns, new_run_dir(spark, "export"))
+    return export_lines(patterns).select("size", "line")
+
+
+def patterns_import_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived pattern files read back into typed patterns."""
+    from nearrepeat.sources.pattern_files import import_saved_runs
+    return import_saved_runs(read_table(spark, folder, "saved_runs"))
+
+
+def kml_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident markers and pattern circles as KML placemarks, written as documents too."""
+    from nearrepeat.sources.kml import point_placemarks, ring_placemarks, write_kml
+    marks = point_placemarks(calendar.incident_markers(_incidents(spark, folder)))
+    rings = summaries.pattern_circles(summaries.pattern_centroids(_members(spark, folder), R_KM), 500.0)
+    placemarks = marks.unionByName(ring_placemarks(rings))
+    write_kml(placemarks, new_run_dir(spark, "kml"))
+    return placemarks
+
+
+def parameter_sweep_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pattern counts by size for T of 1-3 days and R of 0.3-1 km."""
+    from nearrepeat.plans.sweeps import parameter_sweep_counts
+    return parameter_sweep_counts(spark, _incidents(spark, folder), new_run_dir(spark, "sweep"))
+
+
+def saved_run_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived runs compared with mining now at their own limits."""
+    from nearrepeat.plans.sweeps import saved_run_diff
+    return saved_run_diff(spark, read_table(spark, folder, "saved_runs"), _incidents(spark, folder),
+                          new_run_dir(spark, "saved"))
+
+
+# Reports registered before this time form the stored patterns; later ones are the update.
+REFRESH_SPLIT = "2017-01-01 00:00:00"
+
+
+def incremental_pattern_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns gained when reports from 2017 on are added to patterns stored from earlier reports."""
+    from nearrepeat.plans.incremental import refresh_patterns
+    inc = _incidents(spark, folder)
+    split = F.lit(REFRESH_SPLIT).cast("timestamp_ntz")
+    old, new = inc.where(F.col("reported_at") < split), inc.where(~(F.col("reported_at") < split))
+    store = new_run_dir(spark, "store")
+    mining.mine_patterns(spark, old, store, T_SECONDS, R_KM)
+    return refresh_patterns(spark, store, old, new, "from-2017", T_SECONDS, R_KM)
