@@ -146,3 +146,48 @@ def knox_permutation_test(incidents: DataFrame, work_path: str, t_seconds: float
                     ((F.sum((F.col("n") >= F.col("observed")).cast("long")) + 1) / F.lit(float(permutations + 1)))
                     .alias("p_value"))
                .withColumn("permutations", F.lit(int(permutations))))
+
+
+# DuckDB statements of the pair statistics, over views named after the tables.
+def _knox_table_sql() -> str:
+    from nearrepeat.operators.proximity import HAVERSINE_SQL, USABLE_INCIDENTS_SQL
+    return "WITH " + USABLE_INCIDENTS_SQL + """,
+p AS (SELECT """ + HAVERSINE_SQL + """ AS d, abs(epoch_us(a.ts) - epoch_us(b.ts)) AS g
+      FROM usable a JOIN usable b ON a.id < b.id
+        AND b.ts > a.ts - INTERVAL 14 DAY AND b.ts < a.ts + INTERVAL 14 DAY)
+SELECT floor(d * 5) / 5 AS d_band_km, CAST(floor(g / 86400e6) AS INTEGER) AS t_band_days, count(*) AS n
+FROM p WHERE d < 2.0 GROUP BY 1, 2"""
+
+
+def _case_agreement_sql() -> str:
+    from nearrepeat.operators.proximity import NEAR_PAIRS_CTE_SQL
+    return "WITH " + NEAR_PAIRS_CTE_SQL + """,
+cases AS (SELECT incident_id AS id, case_id FROM incidents WHERE incident_id IN (SELECT id FROM usable))
+SELECT (SELECT count(*) FROM pairs) AS near,
+  (SELECT coalesce(CAST(sum(c * (c - 1) / 2) AS BIGINT), 0) FROM
+     (SELECT count(*) AS c FROM cases WHERE case_id IS NOT NULL GROUP BY case_id)) AS linked,
+  (SELECT count(*) FROM pairs p JOIN cases ca ON ca.id = p.id_a JOIN cases cb ON cb.id = p.id_b
+   WHERE ca.case_id IS NOT NULL AND ca.case_id = cb.case_id) AS "both\""""
+
+
+def _tips_near_sql() -> str:
+    from nearrepeat.operators.proximity import HAVERSINE_SQL, USABLE_INCIDENTS_SQL
+    from nearrepeat.operators.shapes import COORDINATES_NORMALIZE_SQL
+    return ("WITH " + USABLE_INCIDENTS_SQL + ",\nnorm AS (" + COORDINATES_NORMALIZE_SQL + """),
+a AS (SELECT DISTINCT tip_id, submitted_at AS ts, lat, lng FROM norm WHERE lat IS NOT NULL AND lng IS NOT NULL)
+SELECT a.tip_id, b.id AS incident_id, """ + HAVERSINE_SQL + """ AS dist_km
+FROM a JOIN usable b ON b.ts >= a.ts - INTERVAL 86400 SECOND AND b.ts <= a.ts
+WHERE """ + HAVERSINE_SQL + " < 1.0")
+
+
+KNOX_TABLE_SQL = _knox_table_sql()
+CASE_PATTERN_AGREEMENT_SQL = _case_agreement_sql()
+TIPS_NEAR_INCIDENTS_SQL = _tips_near_sql()
+ANCHOR_PAIR_METRICS_SQL = """WITH located AS (SELECT * FROM incidents
+  WHERE occurred_at IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL),
+a AS (SELECT * FROM located WHERE case_id = (SELECT min(case_id) FROM incidents))
+SELECT a.incident_id AS anchor_id, b.incident_id AS target_id,
+  abs(epoch_us(a.occurred_at) - epoch_us(b.occurred_at)) / 1e6 AS gap_s,
+  2 * asin(least(1.0, sqrt(pow(sin((radians(a.lat) - radians(b.lat)) / 2), 2)
+  + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(a.lng) - radians(b.lng)) / 2), 2)))) * 6378.137 AS dist_km
+FROM a, located b"""

@@ -167,3 +167,24 @@ def window_matches(probe: DataFrame, build: DataFrame, r_km: float,
              .withColumn("dist_km", haversine_km("lat_p", "lng_p", "lat_b", "lng_b"))
              .where(F.col("dist_km") < F.lit(float(r_km)))
              .select("id_p", "id_b", (d_us / F.lit(float(MICROS_PER_SECOND))).alias("gap_s"), "dist_km"))
+
+
+# DuckDB statements of the near pairs, over a view ``incidents``: the usable
+# rows and every pair within one day and one kilometre, by brute force.
+USABLE_INCIDENTS_SQL = """usable AS (
+  SELECT incident_id AS id, occurred_at AS ts, lat, lng FROM incidents
+  WHERE occurred_at IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL
+    AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 AND NOT (lat = 0 AND lng = 0))"""
+
+HAVERSINE_SQL = """(2 * asin(least(1.0, sqrt(pow(sin((radians(a.lat) - radians(b.lat)) / 2), 2)
+  + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(a.lng) - radians(b.lng)) / 2), 2)))) * 6378.137)"""
+
+NEAR_PAIRS_CTE_SQL = USABLE_INCIDENTS_SQL + """,
+pairs AS (
+  SELECT a.id AS id_a, b.id AS id_b, abs(epoch_us(a.ts) - epoch_us(b.ts)) / 1e6 AS gap_s,
+         """ + HAVERSINE_SQL + """ AS dist_km
+  FROM usable a JOIN usable b
+    ON a.id < b.id AND b.ts > a.ts - INTERVAL 86400 SECOND AND b.ts < a.ts + INTERVAL 86400 SECOND
+  WHERE """ + HAVERSINE_SQL + """ < 1.0)"""
+
+NEAR_PAIRS_SQL = "WITH " + NEAR_PAIRS_CTE_SQL + "\nSELECT id_a, id_b, gap_s, dist_km FROM pairs"

@@ -174,3 +174,44 @@ def type_sequences(members: DataFrame, max_orderings: int = 1_000_000) -> DataFr
 def type_sequence_counts(sequences: DataFrame) -> DataFrame:
     """``sequence, n``: how often each time-ordered category sequence occurs."""
     return sequences.groupBy("sequence").agg(F.count(F.lit(1)).alias("n"))
+
+
+# DuckDB statements of the pattern summaries, each built on the patterns.
+def _with_patterns(select: str) -> str:
+    from nearrepeat.plans.mining import PATTERNS_CTE_SQL
+    return PATTERNS_CTE_SQL + ",\n" + """members AS (
+  SELECT m.ids, m.pos, i.incident_id, i.category, i.occurred_at, i.lat, i.lng
+  FROM (SELECT ids, CAST(generate_subscripts(ids, 1) AS INTEGER) AS pos, unnest(ids) AS incident_id FROM patterns) m
+  JOIN incidents i USING (incident_id))
+""" + select
+
+
+PATTERN_SIZE_COUNTS_SQL = _with_patterns("SELECT size, count(*) AS n FROM patterns GROUP BY size")
+PATTERNS_OF_SIZE_3_SQL = _with_patterns("SELECT ids FROM patterns WHERE size = 3")
+MAXIMAL_PATTERNS_SQL = _with_patterns("""SELECT p.ids, p.size FROM patterns p
+WHERE NOT EXISTS (SELECT 1 FROM patterns q WHERE q.size = p.size + 1 AND list_has_all(q.ids, p.ids))""")
+PATTERN_MEMBERS_SQL = _with_patterns("SELECT ids, pos, incident_id, category, occurred_at, lat, lng FROM members")
+PATTERN_TIME_SPAN_SQL = _with_patterns("""SELECT ids, min(occurred_at) AS first_ts, max(occurred_at) AS last_ts,
+  (epoch_us(max(occurred_at)) - epoch_us(min(occurred_at))) / 1e6 AS span_s FROM members GROUP BY ids""")
+PATTERN_CENTROIDS_SQL = _with_patterns("""SELECT ids, avg(lat) AS center_lat, avg(lng) AS center_lng, 500.0 AS radius_m
+FROM members GROUP BY ids""")
+PATTERN_REPORT_SQL = _with_patterns("""SELECT ids, CAST(count(*) AS INTEGER) AS size, min(occurred_at) AS first_ts,
+  max(occurred_at) AS last_ts, (epoch_us(max(occurred_at)) - epoch_us(min(occurred_at))) / 1e6 AS span_s,
+  avg(lat) AS center_lat, avg(lng) AS center_lng, 500.0 AS radius_m FROM members GROUP BY ids""")
+PATTERN_MARKERS_SQL = _with_patterns("""SELECT ids, lat, lng, count(*) AS n,
+  string_agg('犯罪類型: ' || coalesce(category, '') || '   時間: ' || strftime(occurred_at, '%Y-%m-%d %H:%M:%S'),
+             '<br>' ORDER BY incident_id) AS label
+FROM members GROUP BY ids, lat, lng""")
+PATTERN_NUMBERING_SQL = _with_patterns("""SELECT size, row_number() OVER (PARTITION BY size ORDER BY ids) AS pattern_no, ids
+FROM patterns""")
+PATTERN_LOOKUP_SQL = _with_patterns("""SELECT pos, incident_id, category, occurred_at, lat, lng FROM members
+WHERE ids = (SELECT ids FROM patterns WHERE size = 2 ORDER BY ids LIMIT 1 OFFSET 0)""")
+PATTERN_DISTRICT_MIX_SQL = _with_patterns("""SELECT i.district_id, count(*) AS n_patterns, max(p.size) AS max_size
+FROM patterns p JOIN incidents i ON i.incident_id = p.ids[1] GROUP BY i.district_id""")
+PATTERN_CIRCLES_SQL = _with_patterns("""SELECT c.ids, CAST(v AS INTEGER) AS vertex,
+  c.center_lat + degrees(500.0 / 6378137.0) * sin(2 * pi() * v / 64) AS vertex_lat,
+  c.center_lng + degrees(500.0 / 6378137.0) / cos(radians(c.center_lat)) * cos(2 * pi() * v / 64) AS vertex_lng
+FROM (SELECT ids, avg(lat) AS center_lat, avg(lng) AS center_lng FROM members GROUP BY ids) c, range(0, 65) t(v)""")
+INCREMENTAL_REFRESH_SQL = _with_patterns("""SELECT ids, size FROM patterns p
+WHERE EXISTS (SELECT 1 FROM incidents i WHERE list_contains(p.ids, i.incident_id)
+              AND i.reported_at >= TIMESTAMP '2017-01-01 00:00:00')""")

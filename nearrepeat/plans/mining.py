@@ -145,3 +145,21 @@ def mine_patterns(spark: SparkSession, incidents: DataFrame, run_dir: str, t_sec
 def read_pairs(spark: SparkSession, run_dir: str) -> DataFrame:
     """The near pairs written by :func:`mine_patterns`."""
     return spark.read.schema(PAIR_SCHEMA).parquet(f"{run_dir}/pairs")
+
+
+# DuckDB statement of all patterns at one day and one kilometre: cliques
+# listed recursively from each vertex's forward neighbours.
+def _patterns_cte() -> str:
+    from nearrepeat.operators.proximity import NEAR_PAIRS_CTE_SQL
+    return "WITH RECURSIVE " + NEAR_PAIRS_CTE_SQL + """,
+adj AS (SELECT id_a AS id, list(id_b ORDER BY id_b) AS nbrs FROM pairs GROUP BY id_a),
+grown(ids, cand) AS (
+  SELECT [id], nbrs FROM adj
+  UNION ALL
+  SELECT list_append(x.ids, x.v), list_intersect(x.cand, coalesce(adj.nbrs, []))
+  FROM (SELECT ids, cand, unnest(cand) AS v FROM grown) x LEFT JOIN adj ON adj.id = x.v),
+patterns AS (SELECT list_sort(ids) AS ids, CAST(len(ids) AS INTEGER) AS size FROM grown WHERE len(ids) > 1)"""
+
+
+PATTERNS_CTE_SQL = _patterns_cte()
+MINED_PATTERNS_SQL = PATTERNS_CTE_SQL + "\nSELECT ids, size FROM patterns"

@@ -67,3 +67,15 @@ def read_sectioned(spark, path: str) -> DataFrame:
 def import_saved_runs(saved_runs: DataFrame) -> DataFrame:
     """``run_id, line_no, ids, size`` for every line of every archived run that holds ids."""
     return parse_pattern_lines(saved_runs.select("run_id", "line_no", "line")).select("run_id", "line_no", "ids", "size")
+
+
+# DuckDB statement of reading archived pattern files, over a view ``saved_runs``.
+PATTERNS_IMPORT_SQL = r"""WITH f AS (
+  SELECT run_id, line_no, list_filter(list_transform(string_split(line, ','), lambda x: trim(x)), lambda x: x <> '') AS f
+  FROM saved_runs)
+SELECT run_id, line_no,
+  CASE WHEN list_bool_and(list_transform(f, lambda x: regexp_matches(x, '^[+-]?[0-9]+$') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
+       THEN list_sort(list_transform(f, lambda x: CAST(x AS BIGINT))) END AS ids,
+  CASE WHEN list_bool_and(list_transform(f, lambda x: regexp_matches(x, '^[+-]?[0-9]+$') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
+       THEN CAST(len(f) AS INTEGER) END AS size
+FROM f WHERE len(f) > 0"""
