@@ -369,3 +369,18 @@ def incremental_pattern_refresh_job(spark: SparkSession, folder: str) -> DataFra
     store = new_run_dir(spark, "store")
     mining.mine_patterns(spark, old, store, T_SECONDS, R_KM)
     return refresh_patterns(spark, store, old, new, "from-2017", T_SECONDS, R_KM)
+
+
+# -- learned and forecast views ------------------------------------------------------------------
+
+def series_link_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs reported from 2017 on, scored by a model of case links trained on earlier pairs."""
+    from nearrepeat.operators.models import series_link_model
+    _, scored = series_link_model(_incidents(spark, folder), REFRESH_SPLIT)
+    return scored
+
+
+def hotspot_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's incident count per district."""
+    from nearrepeat.operators.models import hotspot_forecast
+    return hotspot_forecast(_incidents(spark, folder), read_table(spark, folder, "districts"))
