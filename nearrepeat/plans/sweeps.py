@@ -81,3 +81,49 @@ def saved_run_diff(spark: SparkSession, saved_runs: DataFrame, incidents: DataFr
                  .select("run_id", F.coalesce("archived", F.lit(0)).alias("archived"),
                          F.coalesce("current", F.lit(0)).alias("current"),
                          F.coalesce("common", F.lit(0)).alias("common")))
+
+
+# DuckDB statements of mining at several settings at once: the usable rows,
+# brute-force pairs at the largest limits, and a recursive clique listing
+# per setting ``p``.
+def _settings_patterns_sql(settings_sql: str) -> str:
+    from nearrepeat.operators.proximity import HAVERSINE_SQL, USABLE_INCIDENTS_SQL
+    return "WITH RECURSIVE " + USABLE_INCIDENTS_SQL + ",\nsettings AS (" + settings_sql + """),
+top AS (SELECT max(t_seconds) * 1e6 AS t_us, max(r_km) AS r FROM settings),
+allpairs AS (
+  SELECT a.id AS id_a, b.id AS id_b, abs(epoch_us(a.ts) - epoch_us(b.ts)) AS g_us, """ + HAVERSINE_SQL + """ AS d
+  FROM usable a JOIN usable b ON a.id < b.id
+    AND epoch_us(b.ts) > epoch_us(a.ts) - (SELECT t_us FROM top) AND epoch_us(b.ts) < epoch_us(a.ts) + (SELECT t_us FROM top)
+  WHERE """ + HAVERSINE_SQL + """ < (SELECT r FROM top)),
+pairs AS (SELECT s.p, id_a, id_b FROM allpairs JOIN settings s ON g_us < s.t_seconds * 1e6 AND d < s.r_km),
+adj AS (SELECT p, id_a AS id, list(id_b ORDER BY id_b) AS nbrs FROM pairs GROUP BY p, id_a),
+grown(p, ids, cand) AS (
+  SELECT p, [id], nbrs FROM adj
+  UNION ALL
+  SELECT x.p, list_append(x.ids, x.v), list_intersect(x.cand, coalesce(adj.nbrs, []))
+  FROM (SELECT p, ids, cand, unnest(cand) AS v FROM grown) x LEFT JOIN adj ON adj.p = x.p AND adj.id = x.v),
+patterns AS (SELECT p, list_sort(ids) AS ids, CAST(len(ids) AS INTEGER) AS size FROM grown WHERE len(ids) > 1)"""
+
+
+PARAMETER_SWEEP_COUNTS_SQL = _settings_patterns_sql(
+    """SELECT row_number() OVER () AS p, CAST(t AS INTEGER) AS t_days, r AS r_km, t * 86400.0 AS t_seconds
+  FROM (VALUES (1), (2), (3)) td(t), (VALUES (0.3), (0.5), (1.0)) rk(r)""") + """
+SELECT s.t_days, CAST(s.r_km AS DOUBLE) AS r_km, p.size, count(*) AS n
+FROM patterns p JOIN settings s USING (p) GROUP BY 1, 2, 3"""
+
+SAVED_RUN_DIFF_SQL = _settings_patterns_sql(
+    """SELECT row_number() OVER (ORDER BY t_days, r_km) AS p, t_days, r_km, t_days * 86400.0 AS t_seconds
+  FROM (SELECT DISTINCT t_days, r_km FROM (SELECT run_id, max(t_days) AS t_days, max(r_km) AS r_km
+        FROM saved_runs GROUP BY run_id) WHERE t_days IS NOT NULL AND r_km IS NOT NULL)""") + """,
+runs AS (SELECT r.run_id, s.p FROM (SELECT run_id, max(t_days) AS t_days, max(r_km) AS r_km FROM saved_runs
+         GROUP BY run_id) r JOIN settings s ON s.t_days = r.t_days AND s.r_km = r.r_km),
+parsed AS (SELECT run_id, list_filter(list_transform(string_split(line, ','), lambda x: trim(x)), lambda x: x <> '') AS f
+           FROM saved_runs),
+archived AS (SELECT DISTINCT run_id, list_sort(list_transform(f, lambda x: CAST(x AS BIGINT))) AS ids FROM parsed
+             WHERE len(f) > 0 AND list_bool_and(list_transform(f, lambda x: regexp_matches(x, '^[+-]?[0-9]+$')
+                                                               AND TRY_CAST(x AS BIGINT) IS NOT NULL)))
+SELECT r.run_id,
+  (SELECT count(*) FROM archived a WHERE a.run_id = r.run_id) AS archived,
+  (SELECT count(*) FROM patterns q WHERE q.p = r.p) AS current,
+  (SELECT count(*) FROM archived a JOIN patterns q ON q.ids = a.ids AND q.p = r.p WHERE a.run_id = r.run_id) AS common
+FROM runs r"""

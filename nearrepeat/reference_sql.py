@@ -13,7 +13,7 @@ from __future__ import annotations
 def all_reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     from nearrepeat.operators import calendar, knox, proximity, register, shapes, summaries
-    from nearrepeat.plans import mining
+    from nearrepeat.plans import mining, sweeps
     from nearrepeat.sources import pattern_files
 
     return {
@@ -59,4 +59,9 @@ def all_reference_sql() -> dict[str, str]:
         "tips_near_incidents": knox.TIPS_NEAR_INCIDENTS_SQL,
         "anchor_pair_metrics": knox.ANCHOR_PAIR_METRICS_SQL,
         "patterns_import": pattern_files.PATTERNS_IMPORT_SQL,
+        "patterns_export": pattern_files.PATTERNS_EXPORT_SQL,
+        "parameter_sweep_counts": sweeps.PARAMETER_SWEEP_COUNTS_SQL,
+        "saved_run_diff": sweeps.SAVED_RUN_DIFF_SQL,
+        "stream_daily_counts": register.DAILY_DISTRICT_COUNTS_SQL,
+        "stream_tip_intake": shapes.DISTINCT_TIP_POSITIONS_SQL,
     }

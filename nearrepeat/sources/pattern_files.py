@@ -79,3 +79,15 @@ SELECT run_id, line_no,
   CASE WHEN list_bool_and(list_transform(f, lambda x: regexp_matches(x, '^[+-]?[0-9]+$') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
        THEN CAST(len(f) AS INTEGER) END AS size
 FROM f WHERE len(f) > 0"""
+
+
+def _patterns_export_sql() -> str:
+    from nearrepeat.plans.mining import PATTERNS_CTE_SQL
+    return PATTERNS_CTE_SQL + """
+SELECT size, array_to_string(ids, ',') AS line FROM patterns
+UNION ALL
+SELECT DISTINCT size, '' AS line FROM patterns"""
+
+
+# DuckDB statement of the lines of the sectioned export.
+PATTERNS_EXPORT_SQL = _patterns_export_sql()

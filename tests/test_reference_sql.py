@@ -8,7 +8,7 @@ from nearrepeat.reference_sql import all_reference_sql
 from compare import assert_same
 
 SQL = all_reference_sql()
-STREAMING = {"stream_near_pairs", "stream_patterns"}
+STREAMING = {"stream_near_pairs", "stream_patterns", "stream_daily_counts", "stream_tip_intake"}
 
 
 @pytest.mark.parametrize("name", sorted(set(SQL) - STREAMING))
