@@ -18,8 +18,6 @@ is bounded by the number of sizes.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +46,12 @@ def read_manifest(spark: SparkSession, run_dir: str) -> list:
 
 def _record(spark: SparkSession, run_dir: str, stage: str, size: int | None, n: int, growable: int | None,
             t_seconds: float | None, r_km: float | None) -> None:
-    row = [(stage, size, n, growable, t_seconds, r_km, _dt.datetime.now(_dt.timezone.utc))]
-    spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{run_dir}/_manifest")
+    """Appends one manifest row; built from literals in the JVM, written as one small JSON file."""
+    row = spark.range(0, 1, 1, 1).select(
+        F.lit(stage).alias("stage"), F.lit(size).cast("int").alias("size"), F.lit(n).cast("bigint").alias("n"),
+        F.lit(growable).cast("bigint").alias("growable"), F.lit(t_seconds).cast("double").alias("t_seconds"),
+        F.lit(r_km).cast("double").alias("r_km"), F.current_timestamp().alias("written_at"))
+    row.write.mode("append").json(f"{run_dir}/_manifest")
 
 
 def _check_params(manifest: list, t_seconds, r_km) -> None:
