@@ -118,11 +118,13 @@ def near_pairs(incidents: DataFrame, t_seconds: float = 86400, r_km: float = 1.0
     return near_pairs_of_points(pts, pts, t_seconds, r_km)
 
 
-def near_pairs_of_points(probe: DataFrame, build: DataFrame, t_seconds: float, r_km: float) -> DataFrame:
+def near_pairs_of_points(probe: DataFrame, build: DataFrame, t_seconds: float, r_km: float,
+                         with_time: bool = False) -> DataFrame:
     """Near pairs between two point tables (``id, t, lat, lng``), smaller id first.
 
     Meant for the same table on both sides: keeping ``id_p < id_b`` then
-    yields each unordered pair once.
+    yields each unordered pair once. ``with_time`` adds ``t_a``, the time of
+    the ``id_a`` member.
     """
     t_us = float(t_seconds) * MICROS_PER_SECOND
     c = grid_candidates(probe, build, r_km, -t_us, t_us)
@@ -133,24 +135,28 @@ def near_pairs_of_points(probe: DataFrame, build: DataFrame, t_seconds: float, r
              .withColumn("dist_km", dist)
              .where(F.col("dist_km") < F.lit(float(r_km)))
              .select(F.col("id_p").alias("id_a"), F.col("id_b").alias("id_b"),
-                     (gap_us / F.lit(float(MICROS_PER_SECOND))).alias("gap_s"), "dist_km"))
+                     (gap_us / F.lit(float(MICROS_PER_SECOND))).alias("gap_s"), "dist_km",
+                     *([F.col("t_p").alias("t_a")] if with_time else [])))
 
 
-def near_pairs_between(new: DataFrame, old: DataFrame, t_seconds: float, r_km: float) -> DataFrame:
+def near_pairs_between(new: DataFrame, old: DataFrame, t_seconds: float, r_km: float,
+                       with_time: bool = False) -> DataFrame:
     """Near pairs with at least one member in ``new``; ``old`` must not share ids with ``new``.
 
     Pairs inside ``new`` come from its self-join and pairs across come from
     probing ``old`` with ``new`` in both id orders, so each pair appears once.
     """
     t_us = float(t_seconds) * MICROS_PER_SECOND
-    inner = near_pairs_of_points(new, new, t_seconds, r_km)
+    inner = near_pairs_of_points(new, new, t_seconds, r_km, with_time)
     c = grid_candidates(new, old, r_km, -t_us, t_us)
     gap_us = F.abs(F.col("t_p") - F.col("t_b"))
     cross = (c.where(gap_us < F.lit(t_us))
               .withColumn("dist_km", haversine_km("lat_p", "lng_p", "lat_b", "lng_b"))
               .where(F.col("dist_km") < F.lit(float(r_km)))
               .select(F.least("id_p", "id_b").alias("id_a"), F.greatest("id_p", "id_b").alias("id_b"),
-                      (gap_us / F.lit(float(MICROS_PER_SECOND))).alias("gap_s"), "dist_km"))
+                      (gap_us / F.lit(float(MICROS_PER_SECOND))).alias("gap_s"), "dist_km",
+                      *([F.when(F.col("id_p") < F.col("id_b"), F.col("t_p")).otherwise(F.col("t_b")).alias("t_a")]
+                        if with_time else [])))
     return inner.unionByName(cross)
 
 

@@ -23,16 +23,24 @@ OLD_KEY_OFFSET = 1 << 62
 
 
 def cliques_with_new_members(spark: SparkSession, new_pts: DataFrame, old_pts: DataFrame, old_pairs: DataFrame,
-                             work_dir: str, t_seconds: float, r_km: float) -> tuple[DataFrame, DataFrame]:
+                             work_dir: str, t_seconds: float, r_km: float,
+                             cell_us: float | None = None) -> tuple[DataFrame, DataFrame]:
     """New near pairs and the patterns holding at least one new point.
 
     ``new_pts`` and ``old_pts`` are point tables (``id, t, lat, lng``) with
     no id in common; ``old_pairs`` are the near pairs among the old points.
-    Returns ``(pairs, patterns)``, both written under ``work_dir``.
+    Returns ``(pairs, patterns)``, both written under ``work_dir``. With
+    ``cell_us`` the pairs are stored with ``tcell``, the time cell of their
+    first member, sorted by it, so later readers can skip them by time.
     """
     pairs_path = f"{work_dir}/pairs"
-    near_pairs_between(new_pts, old_pts, t_seconds, r_km).write.mode("overwrite").parquet(pairs_path)
-    new_pairs = spark.read.schema(PAIR_SCHEMA).parquet(pairs_path)
+    pairs = near_pairs_between(new_pts, old_pts, t_seconds, r_km, with_time=cell_us is not None)
+    if cell_us is None:
+        pairs.write.mode("overwrite").parquet(pairs_path)
+    else:
+        (pairs.withColumn("tcell", F.floor(F.col("t_a") / F.lit(float(cell_us)))).drop("t_a")
+              .sortWithinPartitions("tcell").write.mode("overwrite").parquet(pairs_path))
+    new_pairs = spark.read.schema(PAIR_SCHEMA).parquet(pairs_path).select("id_a", "id_b", "gap_s", "dist_km")
     new_ids = new_pts.select("id").distinct()
     ends = new_pairs.select(F.col("id_a").alias("id")).unionByName(new_pairs.select(F.col("id_b").alias("id")))
     touched_old = ends.distinct().join(new_ids, "id", "left_anti")

@@ -8,8 +8,10 @@ restart overwrites its own folder, and readers only read recorded batches,
 so nothing is lost or written twice. Stream progress itself is kept in the
 query's checkpoint folder.
 
-Near pairs and patterns keep the points already seen, partitioned by time
-cell, so a batch reads only the history cells its own points can reach.
+Near pairs and patterns keep the points and pairs already seen with their
+time cell (four times T wide), sorted by it, so the pushed-down cell filter
+lets the parquet reader skip row groups a batch cannot reach: a point more
+than one cell away cannot pair with the batch.
 """
 
 from __future__ import annotations
@@ -61,7 +63,8 @@ class NearRepeatSink:
             return
         bdir = f"{self.store}/batches/batch={batch_id}"
         cell = F.floor(F.col("t") / F.lit(self.cell_us))
-        usable_points(batch).withColumn("tcell", cell).write.mode("overwrite").parquet(f"{bdir}/points")
+        (usable_points(batch).withColumn("tcell", cell).sortWithinPartitions("tcell")
+            .write.mode("overwrite").parquet(f"{bdir}/points"))
         new = spark.read.schema(POINT_SCHEMA).parquet(f"{bdir}/points")
         cells = [r.tcell for r in new.select("tcell").distinct().collect()]
         reach = sorted({c + d for c in cells for d in (-1, 0, 1)})
@@ -71,12 +74,15 @@ class NearRepeatSink:
         new_p, old_p = new.drop("tcell"), old.drop("tcell")
         if self.patterns:
             pair_paths = [f"{self.store}/batches/batch={b}/pairs" for b in done]
-            old_pairs = (spark.read.schema(PAIR_SCHEMA).parquet(*pair_paths) if pair_paths
-                         else spark.createDataFrame([], PAIR_SCHEMA))
-            _, pats = cliques_with_new_members(spark, new_p, old_p, old_pairs, bdir, self.t, self.r)
+            old_pairs = (spark.read.schema(PAIR_SCHEMA + ", tcell bigint").parquet(*pair_paths)
+                         .where(F.col("tcell").isin(reach)).drop("tcell")
+                         if pair_paths and reach else spark.createDataFrame([], PAIR_SCHEMA))
+            _, pats = cliques_with_new_members(spark, new_p, old_p, old_pairs, bdir, self.t, self.r, self.cell_us)
             pats.write.mode("overwrite").parquet(f"{bdir}/patterns")
         else:
-            near_pairs_between(new_p, old_p, self.t, self.r).write.mode("overwrite").parquet(f"{bdir}/pairs")
+            (near_pairs_between(new_p, old_p, self.t, self.r, with_time=True)
+                .withColumn("tcell", F.floor(F.col("t_a") / F.lit(self.cell_us))).drop("t_a")
+                .sortWithinPartitions("tcell").write.mode("overwrite").parquet(f"{bdir}/pairs"))
         _record(spark, self.store, f"batch {batch_id}", None, 0, None, self.t, self.r)
 
 
@@ -91,7 +97,9 @@ def start_near_repeat_stream(spark: SparkSession, feed_dir: str, store: str, che
 def stream_pairs(spark: SparkSession, store: str) -> DataFrame:
     """All near pairs written by recorded batches."""
     paths = [f"{store}/batches/batch={b}/pairs" for b in _recorded_batches(spark, store)]
-    return spark.read.schema(PAIR_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], PAIR_SCHEMA)
+    if not paths:
+        return spark.createDataFrame([], PAIR_SCHEMA)
+    return spark.read.schema(PAIR_SCHEMA).parquet(*paths).select("id_a", "id_b", "gap_s", "dist_km")
 
 
 def stream_patterns(spark: SparkSession, store: str) -> DataFrame:
