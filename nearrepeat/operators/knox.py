@@ -76,13 +76,15 @@ def case_pattern_agreement(incidents: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     usable = incidents.where(is_usable())
     linked = (usable.where(F.col("case_id").isNotNull()).groupBy("case_id").agg(F.count(F.lit(1)).alias("c"))
-                    .agg(F.coalesce(F.sum(F.col("c") * (F.col("c") - 1) / 2), F.lit(0)).cast("bigint").alias("linked")))
+                    .agg(F.coalesce(F.sum(F.col("c") * (F.col("c") - 1) / 2), F.lit(0)).cast("bigint").alias("linked"))
+                    .first().linked)
     cases = usable.select("incident_id", "case_id")
     tagged = (pairs.join(cases.withColumnRenamed("incident_id", "id_a").withColumnRenamed("case_id", "case_a"), "id_a", "left")
                    .join(cases.withColumnRenamed("incident_id", "id_b").withColumnRenamed("case_id", "case_b"), "id_b", "left"))
     near = tagged.agg(F.count(F.lit(1)).alias("near"),
                       F.sum((F.col("case_a").isNotNull() & (F.col("case_a") == F.col("case_b"))).cast("long")).alias("both"))
-    return near.crossJoin(linked).select("near", "linked", F.coalesce("both", F.lit(0)).cast("bigint").alias("both"))
+    return near.select("near", F.lit(int(linked)).cast("bigint").alias("linked"),
+                       F.coalesce("both", F.lit(0)).cast("bigint").alias("both"))
 
 
 def tips_near_incidents(tips: DataFrame, incidents: DataFrame, t_seconds: float = 86400,
@@ -123,8 +125,7 @@ def knox_permutation_test(incidents: DataFrame, work_path: str, t_seconds: float
 
     spark = incidents.sparkSession
     pts = usable_points(incidents)
-    perms = spark.range(1, permutations + 1).select(F.col("id").cast("int").alias("perm"))
-    rep = pts.crossJoin(F.broadcast(perms))
+    rep = pts.withColumn("perm", F.explode(F.sequence(F.lit(1), F.lit(int(permutations)))))
     places = number_within(rep.select("perm", "id", "lat", "lng", F.xxhash64(F.lit(seed), "perm", "id").alias("k")),
                            "perm", "k", "r", f"{work_path}/places")
     times = number_within(rep.select("perm", "t", F.xxhash64(F.lit(seed + 1), "perm", "id").alias("k")),
@@ -136,16 +137,16 @@ def knox_permutation_test(incidents: DataFrame, work_path: str, t_seconds: float
     counts = (c.where((F.col("id_p") < F.col("id_b")) & (F.abs(F.col("t_p") - F.col("t_b")) < F.lit(t_us)))
                .where(haversine_km("lat_p", "lng_p", "lat_b", "lng_b") < F.lit(float(r_km)))
                .groupBy("perm").agg(F.count(F.lit(1)).alias("n")))
-    all_perms = spark.range(0, permutations + 1).select(F.col("id").cast("int").alias("perm"))
-    counts = all_perms.join(counts, "perm", "left").select("perm", F.coalesce("n", F.lit(0)).alias("n"))
-    obs = counts.where(F.col("perm") == 0).select(F.col("n").alias("observed"))
-    sim = counts.where(F.col("perm") > 0)
-    return (sim.crossJoin(obs)
-               .agg(F.first("observed").alias("observed"), F.avg("n").alias("expected"),
-                    F.max("n").alias("max_permuted"),
-                    ((F.sum((F.col("n") >= F.col("observed")).cast("long")) + 1) / F.lit(float(permutations + 1)))
-                    .alias("p_value"))
-               .withColumn("permutations", F.lit(int(permutations))))
+    counts_path = f"{work_path}/counts"
+    counts.write.mode("overwrite").parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    observed = counts.where(F.col("perm") == 0).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n")).first().n
+    sim = spark.range(1, permutations + 1).select(F.col("id").cast("int").alias("perm")) \
+        .join(counts, "perm", "left").select(F.coalesce("n", F.lit(0)).alias("n"))
+    obs = F.lit(int(observed))
+    return sim.agg(obs.alias("observed"), F.avg("n").alias("expected"), F.max("n").alias("max_permuted"),
+                   ((F.sum((F.col("n") >= obs).cast("long")) + 1) / F.lit(float(permutations + 1))).alias("p_value"),
+                   F.lit(int(permutations)).alias("permutations"))
 
 
 # DuckDB statements of the pair statistics, over views named after the tables.

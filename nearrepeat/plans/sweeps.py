@@ -3,7 +3,8 @@
 Near pairs are found once at the largest T and R; each setting keeps the
 pairs within its own limits, tagged with its number ``p``, and one clique
 growth loop runs for all settings together with ``p`` as part of every key.
-The settings table is small and its size is known before it is broadcast.
+The settings table is small; its size is checked before it is inlined into
+the plan as a literal array.
 """
 
 from __future__ import annotations
@@ -22,20 +23,27 @@ MAX_SETTINGS = 10_000
 def mine_settings(spark: SparkSession, incidents: DataFrame, settings: DataFrame, run_dir: str) -> DataFrame:
     """Patterns for every row of ``settings`` (``p int, t_seconds double, r_km double``): ``p, ids, size``.
 
-    Settings with a zero limit have no patterns.
+    The settings table is counted first and, being at most
+    ``MAX_SETTINGS`` rows, becomes a literal array; each pair keeps the
+    settings whose limits it meets with ``filter`` and is exploded once per
+    setting, so no join between pairs and settings is needed. Settings with
+    a zero limit have no patterns.
     """
     n = settings.count()
     if n > MAX_SETTINGS:
         raise ValueError(f"{n} settings; at most {MAX_SETTINGS} are mined together")
-    top = settings.agg(F.max("t_seconds").alias("t"), F.max("r_km").alias("r")).first()
-    if top.t is None or top.t <= 0 or top.r <= 0:
+    rows = settings.select("p", "t_seconds", "r_km").collect()
+    live = [r for r in rows if r.t_seconds and r.r_km and r.t_seconds > 0 and r.r_km > 0]
+    if not live:
         return spark.createDataFrame([], "p int, ids array<bigint>, size int")
+    t_max, r_max = max(r.t_seconds for r in live), max(r.r_km for r in live)
     pairs_path = f"{run_dir}/pairs"
-    near_pairs(incidents, top.t, top.r).write.mode("overwrite").parquet(pairs_path)
+    near_pairs(incidents, t_max, r_max).write.mode("overwrite").parquet(pairs_path)
     pairs = spark.read.schema(PAIR_SCHEMA).parquet(pairs_path)
-    edges = (pairs.crossJoin(F.broadcast(settings))
-                  .where((F.col("gap_s") < F.col("t_seconds")) & (F.col("dist_km") < F.col("r_km")))
-                  .select("p", "id_a", "id_b"))
+    table = F.array(*[F.struct(F.lit(int(r.p)).alias("p"), F.lit(float(r.t_seconds)).alias("t"),
+                               F.lit(float(r.r_km)).alias("r")) for r in live])
+    kept = F.filter(table, lambda st: (F.col("gap_s") < st["t"]) & (F.col("dist_km") < st["r"]))
+    edges = pairs.select(F.explode(kept).alias("s"), "id_a", "id_b").select(F.col("s.p").alias("p"), "id_a", "id_b")
     return grow_cliques(spark, edges, f"{run_dir}/cliques", key_schema="p int")
 
 
