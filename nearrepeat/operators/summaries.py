@@ -134,41 +134,48 @@ def pattern_district_mix(patterns: DataFrame, incidents: DataFrame) -> DataFrame
                  .agg(F.count(F.lit(1)).alias("n_patterns"), F.max("size").alias("max_size")))
 
 
-def _log_factorial(g):
-    return F.aggregate(F.sequence(F.lit(1).cast("bigint"), g), F.lit(0.0), lambda acc, x: acc + F.log(x))
+def _int_div(a, b):
+    return ((a - a % b) / b).cast("bigint")
 
 
-def type_sequences(members: DataFrame, max_orderings: int = 1_000_000) -> DataFrame:
+def _nth_permutation(group, k):
+    """Categories of ``group`` (sorted members) in the ``k``-th order, by factorial-base decoding."""
+    init = F.struct(group.alias("rem"), k.alias("k"), F.array().cast("array<string>").alias("out"))
+
+    def step(st, _j):
+        f = F.factorial(F.size(st["rem"]) - 1)
+        idx = _int_div(st["k"], f).cast("int")
+        return F.struct(F.filter(st["rem"], lambda x, i: i != idx).alias("rem"), (st["k"] % f).alias("k"),
+                        F.concat(st["out"], F.array(st["rem"][idx]["category"])).alias("out"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(group)), init, step, lambda st: st["out"])
+
+
+def type_sequences(members: DataFrame) -> DataFrame:
     """Each pattern's member categories in time order, one row per ordering of tied times.
 
-    Members are sorted by time; folding over them with ``aggregate`` extends
-    every partial ordering by each not-yet-used member with the time of the
-    current position, which lists every permutation inside each group of
-    tied times (a pattern with tie groups of sizes g1, g2, ... gives
-    g1!·g2!·... rows; equal sequences are kept). Patterns whose count would
-    exceed ``max_orderings`` raise an error rather than being cut short.
+    Members with equal times form tie groups; a pattern with groups of
+    sizes g1, g2, ... has g1!·g2!·... orderings, all listed, equal
+    sequences kept. Ordering number ``k`` is decoded on its own row: its
+    mixed-radix digits choose a permutation per group, and each digit is
+    turned into a permutation by factorial-base decoding. No row ever holds
+    more than one pattern's members, however many orderings there are.
     """
-    m = (members.groupBy("ids")
-                .agg(F.array_sort(F.collect_list(F.struct(F.col("occurred_at").alias("ts"),
-                                                          F.col("incident_id").alias("id"),
-                                                          F.col("category").alias("cat")))).alias("m")))
-    tie_sizes = (members.groupBy("ids", "occurred_at").agg(F.count(F.lit(1)).alias("g"))
-                        .groupBy("ids").agg(F.sum(_log_factorial(F.col("g"))).alias("log_orderings")))
-    limit = F.lit(float(max_orderings))
-    m = m.join(tie_sizes, "ids").withColumn(
-        "m", F.when(F.exp("log_orderings") <= limit * 1.000001, F.col("m"))
-              .otherwise(F.raise_error(F.concat(F.lit("too many tied orderings in pattern "),
-                                                F.array_join(F.col("ids"), ",")))))
-    empty = F.array(F.array().cast("array<bigint>"))
-    orderings = F.aggregate(
-        "m", empty,
-        lambda acc, cur: F.flatten(F.transform(
-            acc, lambda o: F.transform(
-                F.filter("m", lambda x: (x["ts"] == cur["ts"]) & ~F.array_contains(o, x["id"])),
-                lambda x: F.concat(o, F.array(x["id"]))))))
-    seqs = m.select("ids", "m", F.explode(orderings).alias("o"))
-    return seqs.select("ids", F.transform("o", lambda i: F.filter("m", lambda x: x["id"] == i)[0]["cat"])
-                       .alias("sequence"))
+    groups = (members.groupBy("ids", "occurred_at")
+                     .agg(F.array_sort(F.collect_list(F.struct("incident_id", "category"))).alias("g"))
+                     .withColumn("g", F.when(F.size("g") <= 20, F.col("g"))
+                                 .otherwise(F.raise_error(F.lit("more than 20 tied members in one pattern"))))
+                     .withColumn("nperm", F.factorial(F.size("g")))
+                     .groupBy("ids")
+                     .agg(F.array_sort(F.collect_list(F.struct("occurred_at", "g", "nperm"))).alias("groups")))
+    one = F.lit(1).cast("bigint")
+    total = F.aggregate("groups", one, lambda acc, x: acc * x["nperm"])
+    radix = F.transform("groups", lambda x, i: F.aggregate(F.slice("groups", 1, i), one, lambda a, y: a * y["nperm"]))
+    rows = groups.select("ids", "groups", radix.alias("radix"),
+                         F.explode(F.sequence(F.lit(0).cast("bigint"), total - 1)).alias("k"))
+    seq = F.flatten(F.transform(
+        "groups", lambda x, i: _nth_permutation(x["g"], _int_div(F.col("k"), F.col("radix")[i]) % x["nperm"])))
+    return rows.select("ids", seq.alias("sequence"))
 
 
 def type_sequence_counts(sequences: DataFrame) -> DataFrame:
