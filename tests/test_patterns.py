@@ -221,3 +221,17 @@ def test_incremental_refresh_adds_exactly_the_new_patterns(spark):
     full = {tuple(r.ids) for r in mine_patterns(spark, df, _run_dir(), 86400, 1.0).collect()}
     assert before | added == full and not (before & added)
     assert sorted(tuple(r.ids) for r in stored_patterns(spark, store).collect()) == sorted(full)
+
+
+def test_hot_address_matches_brute_force(spark):
+    rnd = random.Random(9)
+    # An invented address reported every few hours for a month, among scattered incidents.
+    hot = [(500000 + i, "a", dt.datetime(2015, 1, 1) + dt.timedelta(hours=7 * i), 25.01, 121.51) for i in range(100)]
+    rest = [(i, "b", dt.datetime(2015, 1, 1) + dt.timedelta(seconds=rnd.randrange(0, 30 * 86400)),
+             25.0 + rnd.random() * 0.03, 121.5 + rnd.random() * 0.03) for i in range(200)]
+    rows = hot + rest
+    df = _incidents(spark, [(i, c, t.isoformat(sep=" "), la, lo) for i, c, t, la, lo in rows])
+    got = {(r.id_a, r.id_b) for r in near_pairs(df, 86400, 1.0).collect()}
+    assert got == _brute_pairs(rows, 86400, 1.0)
+    pats = {tuple(r.ids) for r in mine_patterns(spark, df, _run_dir(), 86400, 1.0).collect()}
+    assert pats == _cliques_brute(got, {r[0] for r in rows})

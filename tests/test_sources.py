@@ -118,3 +118,19 @@ def test_coordinates_normalize(spark):
     assert got[7] == (25.0, 121.0) and got[10] == (25.0, 121.0)
     for k in (3, 4, 5, 6, 8, 9, 11, 12, 13):
         assert got[k] == (None, None), k
+
+
+def test_register_upsert_twice_gives_the_same_register(spark):
+    from nearrepeat.plans.intake import start_register, upsert_register_table
+    files = _files(spark, [(1, 9, dt.datetime(2020, 1, 1), UPLOAD)])
+    reg = spark.createDataFrame(
+        [(1, "old", dt.datetime(2014, 1, 1), 1.0, 2.0, "addr", 5, 3, dt.datetime(2014, 1, 2), 77),
+         (3, "keep", dt.datetime(2014, 1, 1), 1.0, 2.0, None, 5, 3, dt.datetime(2014, 1, 2), None)],
+        "incident_id bigint, category string, occurred_at timestamp_ntz, lat double, lng double, address string, "
+        "district_id bigint, station_id bigint, reported_at timestamp_ntz, case_id bigint")
+    run = tempfile.mkdtemp(prefix="register-", dir="/tmp")
+    start_register(spark, reg, f"{run}/register")
+    once = sorted(upsert_register_table(spark, f"{run}/register", files, f"{run}/intake").collect())
+    twice = sorted(upsert_register_table(spark, f"{run}/register", files, f"{run}/intake").collect())
+    assert [r.incident_id for r in once] == [1, 2, 3, 4]
+    assert once == twice
