@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearrepeat.functions.geo import (
+    EARTH_RADIUS_KM,
     MICROS_PER_SECOND,
     epoch_micros,
     haversine_km,
@@ -71,7 +72,7 @@ def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: fl
     ``probe`` and ``build`` are point tables with ``t, lat, lng``. Returns
     every (probe, build) combination whose build time lies in
     ``[probe.t + t_lo_us, probe.t + t_hi_us]`` and whose distance is at most
-    ``r_km``, plus some farther ones; columns of ``probe`` are suffixed
+    ``r_km``, plus some a little farther in space or time; columns of ``probe`` are suffixed
     ``_p`` and those of ``build`` ``_b``. The caller applies its exact
     predicate. ``keys`` are extra columns of both tables that must be equal;
     they join alongside the cell and keep their names.
@@ -95,7 +96,15 @@ def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: fl
           .withColumn("cy", F.floor(F.col("y_b") / F.lit(cell_s)))
           .withColumn("cz", F.floor(F.col("z_b") / F.lit(cell_s)))
           .withColumn("ct", F.floor(F.col("t_b") / F.lit(cell_t))))
-    return p.join(b, [*keys, "cx", "cy", "cz", "ct"])
+    # Straight-line (chord) distance never exceeds the arc, and an arc of
+    # r km has a chord of 2 R sin(r / 2R): comparing squared chords is a
+    # few multiplications, so the trigonometric distance is only computed
+    # for candidates that can still be within r.
+    chord = 2 * EARTH_RADIUS_KM * math.sin(min(float(r_km) / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    limit = (chord * (1 + 1e-9) + 1e-9) ** 2
+    d2 = ((F.col("x_p") - F.col("x_b")) ** 2 + (F.col("y_p") - F.col("y_b")) ** 2
+          + (F.col("z_p") - F.col("z_b")) ** 2)
+    return p.join(b, [*keys, "cx", "cy", "cz", "ct"]).where(d2 <= F.lit(limit))
 
 
 def _empty(spark, schema: str) -> DataFrame:
