@@ -121,7 +121,12 @@ def daily_counts_stream(stream: DataFrame, allowed_lateness: str = "400 days") -
                 .withWatermark("event_time", allowed_lateness)
                 .groupBy("district_id", F.window("event_time", "1 day").alias("w"))
                 .agg(F.count(F.lit(1)).alias("n"))
-                .select("district_id", F.to_date(F.col("w.start")).alias("day"), "n"))
+                .select("district_id", _wall_clock_date(F.col("w.start")).alias("day"), "n"))
+
+
+def _wall_clock_date(instant):
+    """The date of an event time made by ``as_event_time``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86400.0 * MICROS_PER_SECOND)).cast("int"))
 
 
 class BatchFolderSink:
