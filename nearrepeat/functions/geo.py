@@ -38,10 +38,15 @@ def haversine_km(lat1, lng1, lat2, lng2) -> Column:
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock ``timestamp_ntz``.
 
-    No session time zone is involved, so gaps are exact wall-clock gaps.
+    Built from the value's own fields (days since the epoch and time of
+    day), so no session time zone is consulted: a gap across a daylight
+    saving change is the plain wall-clock difference.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, col_of(ts))
+    t = col_of(ts)
+    return (F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+            + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(t).cast("bigint") * F.lit(60_000_000)
+            + (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint"))
 
 
 def as_event_time(ts) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearrepeat.functions.geo import MICROS_PER_SECOND, haversine_km, is_usable
+from nearrepeat.functions.geo import MICROS_PER_SECOND, epoch_micros, haversine_km, is_usable
 from nearrepeat.operators.proximity import (
     grid_candidates,
     near_pairs_of_points,
@@ -56,7 +56,7 @@ def anchor_pair_metrics(anchors: DataFrame, targets: DataFrame, broadcast_rows:
         part = a if chunks == 1 else a.where(F.pmod(F.xxhash64("anchor_id"), F.lit(chunks)) == i)
         j = t.crossJoin(F.broadcast(part))
         out = j if out is None else out.unionByName(j)
-    gap = F.abs(F.timestamp_diff("MICROSECOND", F.col("a_ts"), F.col("t_ts"))) / F.lit(float(MICROS_PER_SECOND))
+    gap = F.abs(epoch_micros("t_ts") - epoch_micros("a_ts")) / F.lit(float(MICROS_PER_SECOND))
     return out.select("anchor_id", "target_id", gap.alias("gap_s"),
                       haversine_km("a_lat", "a_lng", "t_lat", "t_lng").alias("dist_km"))
 
@@ -96,8 +96,7 @@ def tips_near_incidents(tips: DataFrame, incidents: DataFrame, t_seconds: float
     located = (coordinates_normalize(distinct_tips(tips))
                .where(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
     probe = located.select(F.col("tip_id").alias("id"),
-                           F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                            F.col("submitted_at")).alias("t"), "lat", "lng")
+                           epoch_micros("submitted_at").alias("t"), "lat", "lng")
     build = usable_points(incidents)
     m = window_matches(probe, build, r_km, -float(t_seconds), 0.0)
     return m.select(F.col("id_p").alias("tip_id"), F.col("id_b").alias("incident_id"), "dist_km")
