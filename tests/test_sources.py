@@ -134,3 +134,25 @@ def test_register_upsert_twice_gives_the_same_register(spark):
     twice = sorted(upsert_register_table(spark, f"{run}/register", files, f"{run}/intake").collect())
     assert [r.incident_id for r in once] == [1, 2, 3, 4]
     assert once == twice
+
+
+def test_path_readers(spark):
+    from nearrepeat.sources.report_csv import read_incidents_csv, read_quoted_csv
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    # Invented incident file with a repeated header and a sixth column.
+    with open(f"{folder}/a.csv", "w") as fh:
+        fh.write("ID,category,time,lat,lng\n1,car,2015-01-01 00:00:00,25.0,121.0\n"
+                 "ID,category,time,lat,lng\n2,bike,2015-01-02 00:00:00,25.1,121.1,extra\n")
+    rows = sorted(read_incidents_csv(spark, f"{folder}/a.csv").collect())
+    assert [(r.incident_id, r.category, r.lat) for r in rows] == [(1, "car", 25.0), (2, "bike", 25.1)]
+    with open(f"{folder}/bad.csv", "w") as fh:
+        fh.write("3,car,2015-01-02 00:00,25.1,121.1\n")
+    with pytest.raises(Exception):
+        read_incidents_csv(spark, f"{folder}/bad.csv").collect()
+    quoted = f"{folder}/q"
+    import os
+    os.makedirs(quoted)
+    with open(f"{quoted}/q.csv", "w", newline="") as fh:
+        fh.write('id,note\r\n1,"a, b"\r\n2,"say ""hi"""\r\n3,"two\nlines"\r\n')
+    got = {r.id: r.note for r in read_quoted_csv(spark, quoted, header=True).collect()}
+    assert got == {"1": "a, b", "2": 'say "hi"', "3": "two\nlines"}
