@@ -17,6 +17,50 @@ LOCAL_CONF = {
 }
 
 
+# Settings for large clusters. Shuffles start with many partitions and
+# Adaptive Query Execution merges them to about the advisory size at run
+# time, splits skewed join partitions (a hot address or a hub incident), and
+# turns joins into broadcasts only when a side's measured size is small.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def shuffle_partitions_for(input_bytes: int, expansion: float = 1.0,
+                           target_bytes: int = 256 * 1024 * 1024, cap: int = 50_000) -> int:
+    """Initial shuffle partition count for a job reading ``input_bytes`` of scanned columns.
+
+    The jobs read a few narrow columns (id, time, position) and the grid
+    join copies each probe row about five times, so a shuffle carries
+    roughly the scanned bytes of those columns times a small factor
+    (``expansion``). AQE merges partitions that come out small; ``cap``
+    keeps the per-shuffle bookkeeping bounded.
+    """
+    return min(cap, max(200, int(input_bytes * expansion // target_bytes) + 1))
+
+
+def cluster_session(input_bytes: int, app_name: str = "nearrepeat") -> SparkSession:
+    """A session with :data:`CLUSTER_CONF` and a shuffle width sized for ``input_bytes``.
+
+    ``spark.checkpoint.dir`` must name a shared folder (set it with
+    spark-submit or in the cluster defaults).
+    """
+    b = SparkSession.builder.appName(app_name)
+    for k, v in CLUSTER_CONF.items():
+        b = b.config(k, v)
+    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
+    return b.getOrCreate()
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "8g",
                   app_name: str = "nearrepeat") -> SparkSession:
     """A local session for command-line use and tests."""
