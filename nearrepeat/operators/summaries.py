@@ -200,11 +200,11 @@ WHERE NOT EXISTS (SELECT 1 FROM patterns q WHERE q.size = p.size + 1 AND list_ha
 PATTERN_MEMBERS_SQL = _with_patterns("SELECT ids, pos, incident_id, category, occurred_at, lat, lng FROM members")
 PATTERN_TIME_SPAN_SQL = _with_patterns("""SELECT ids, min(occurred_at) AS first_ts, max(occurred_at) AS last_ts,
   (epoch_us(max(occurred_at)) - epoch_us(min(occurred_at))) / 1e6 AS span_s FROM members GROUP BY ids""")
-PATTERN_CENTROIDS_SQL = _with_patterns("""SELECT ids, avg(lat) AS center_lat, avg(lng) AS center_lng, 500.0 AS radius_m
+PATTERN_CENTROIDS_SQL = _with_patterns("""SELECT ids, avg(lat) AS center_lat, avg(lng) AS center_lng, CAST(500.0 AS DOUBLE) AS radius_m
 FROM members GROUP BY ids""")
 PATTERN_REPORT_SQL = _with_patterns("""SELECT ids, CAST(count(*) AS INTEGER) AS size, min(occurred_at) AS first_ts,
   max(occurred_at) AS last_ts, (epoch_us(max(occurred_at)) - epoch_us(min(occurred_at))) / 1e6 AS span_s,
-  avg(lat) AS center_lat, avg(lng) AS center_lng, 500.0 AS radius_m FROM members GROUP BY ids""")
+  avg(lat) AS center_lat, avg(lng) AS center_lng, CAST(500.0 AS DOUBLE) AS radius_m FROM members GROUP BY ids""")
 PATTERN_MARKERS_SQL = _with_patterns("""SELECT ids, lat, lng, count(*) AS n,
   string_agg('犯罪類型: ' || coalesce(category, '') || '   時間: ' || strftime(occurred_at, '%Y-%m-%d %H:%M:%S'),
              '<br>' ORDER BY incident_id) AS label
