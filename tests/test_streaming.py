@@ -71,3 +71,21 @@ def test_daily_counts_take_late_rows(spark):
     for r in rows + late:
         expected[(r[6], r[2].date())] = expected.get((r[6], r[2].date()), 0) + 1
     assert got == expected
+
+
+def test_tip_intake_keeps_each_tip_once_across_restarts(spark):
+    base = dt.datetime(2016, 5, 1, 12)
+    # Invented tips; the second piece re-delivers tip 2 exactly, as an at-least-once feed may.
+    tips = [(1, base, "web", "25.05,121.565", None, None, None, None, None, "seen a car"),
+            (2, base + dt.timedelta(hours=1), "app", None, [25.0, 121.0], None, None, None, 7, "noise"),
+            (3, base + dt.timedelta(hours=2), "map", None, None, (25.1, None), None, None, None, "pin")]
+    feed = tempfile.mkdtemp(prefix="tips-", dir="/tmp")
+    run = tempfile.mkdtemp(prefix="tipstream-", dir="/tmp")
+    spark.createDataFrame(tips[:2], rs.TIPS_SCHEMA).coalesce(1).write.parquet(f"{feed}/piece=000")
+    rs.start_tip_intake(spark, feed, f"{run}/out", f"{run}/ck").awaitTermination()
+    spark.createDataFrame([tips[1], tips[2]], rs.TIPS_SCHEMA).coalesce(1).write.parquet(f"{feed}/piece=001")
+    rs.start_tip_intake(spark, feed, f"{run}/out", f"{run}/ck").awaitTermination()
+    raw = spark.read.parquet(f"{run}/out").groupBy("tip_id").count().collect()
+    assert sorted((r.tip_id, r["count"]) for r in raw) == [(1, 1), (2, 1), (3, 1)]
+    got = {r.tip_id: (r.lat, r.lng) for r in rs.taken_tips(spark, f"{run}/out").collect()}
+    assert got == {1: (25.05, 121.565), 2: (25.0, 121.0), 3: (None, None)}
