@@ -43,6 +43,20 @@ def _recorded_batches(spark: SparkSession, store: str) -> list[int]:
     return sorted(int(m.stage.split(" ")[1]) for m in read_manifest(spark, store) if m.stage.startswith("batch "))
 
 
+def _history(spark: SparkSession, store: str, part: str, schema: str, batches: list[int]) -> DataFrame:
+    """One kind of output (``points``, ``pairs``, ``patterns``) of the recorded batches, read in one scan.
+
+    The folder glob is resolved once and ``batch`` becomes a partition
+    column, so the plan does not grow with the number of batches and
+    folders of unrecorded (interrupted) batches are pruned away.
+    """
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema + ", batch bigint").option("basePath", f"{store}/batches")
+                 .parquet(f"{store}/batches/batch=*/{part}")
+                 .where(F.col("batch").isin(batches)).drop("batch"))
+
+
 class NearRepeatSink:
     """``foreachBatch`` sink that keeps near pairs, and optionally patterns, current.
 
@@ -68,15 +82,11 @@ class NearRepeatSink:
         new = spark.read.schema(POINT_SCHEMA).parquet(f"{bdir}/points")
         cells = [r.tcell for r in new.select("tcell").distinct().collect()]
         reach = sorted({c + d for c in cells for d in (-1, 0, 1)})
-        old_paths = [f"{self.store}/batches/batch={b}/points" for b in done]
-        old = (spark.read.schema(POINT_SCHEMA).parquet(*old_paths).where(F.col("tcell").isin(reach))
-               if old_paths and reach else spark.createDataFrame([], POINT_SCHEMA))
+        old = _history(spark, self.store, "points", POINT_SCHEMA, done).where(F.col("tcell").isin(reach))
         new_p, old_p = new.drop("tcell"), old.drop("tcell")
         if self.patterns:
-            pair_paths = [f"{self.store}/batches/batch={b}/pairs" for b in done]
-            old_pairs = (spark.read.schema(PAIR_SCHEMA + ", tcell bigint").parquet(*pair_paths)
-                         .where(F.col("tcell").isin(reach)).drop("tcell")
-                         if pair_paths and reach else spark.createDataFrame([], PAIR_SCHEMA))
+            old_pairs = (_history(spark, self.store, "pairs", PAIR_SCHEMA + ", tcell bigint", done)
+                         .where(F.col("tcell").isin(reach)).drop("tcell"))
             _, pats = cliques_with_new_members(spark, new_p, old_p, old_pairs, bdir, self.t, self.r, self.cell_us)
             pats.write.mode("overwrite").parquet(f"{bdir}/patterns")
         else:
@@ -96,17 +106,13 @@ def start_near_repeat_stream(spark: SparkSession, feed_dir: str, store: str, che
 
 def stream_pairs(spark: SparkSession, store: str) -> DataFrame:
     """All near pairs written by recorded batches."""
-    paths = [f"{store}/batches/batch={b}/pairs" for b in _recorded_batches(spark, store)]
-    if not paths:
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    return spark.read.schema(PAIR_SCHEMA).parquet(*paths).select("id_a", "id_b", "gap_s", "dist_km")
+    pairs = _history(spark, store, "pairs", PAIR_SCHEMA + ", tcell bigint", _recorded_batches(spark, store))
+    return pairs.select("id_a", "id_b", "gap_s", "dist_km")
 
 
 def stream_patterns(spark: SparkSession, store: str) -> DataFrame:
     """All patterns written by recorded batches."""
-    schema = "ids array<bigint>, size int"
-    paths = [f"{store}/batches/batch={b}/patterns" for b in _recorded_batches(spark, store)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return _history(spark, store, "patterns", "ids array<bigint>, size int", _recorded_batches(spark, store))
 
 
 def daily_counts_stream(stream: DataFrame, allowed_lateness: str = "400 days") -> DataFrame:
