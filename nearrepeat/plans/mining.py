@@ -18,7 +18,7 @@ is bounded by the number of sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearrepeat.operators.cliques import (
@@ -103,11 +103,10 @@ def grow_cliques(spark: SparkSession, edges: DataFrame | None, run_dir: str, max
     prefix = key_schema + ", " if key_schema else ""
     adj_path = f"{run_dir}/adjacency"
     if not any(m.stage == "adjacency" for m in manifest):
-        obs = Observation("adjacency")
-        (forward_adjacency(normalize_edges(edges, keys=keys), keys)
-            .observe(obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.size("nbrs")), F.lit(0)).alias("e"))
-            .write.mode("overwrite").parquet(adj_path))
-        n_adj, n_edges = obs.get["n"], obs.get["e"]
+        forward_adjacency(normalize_edges(edges, keys=keys), keys).write.mode("overwrite").parquet(adj_path)
+        st = (spark.read.parquet(adj_path)
+                   .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.size("nbrs")), F.lit(0)).alias("e")).first())
+        n_adj, n_edges = st.n, st.e
         # For the adjacency stage, ``growable`` records the number of edges.
         _record(spark, run_dir, "adjacency", 1, n_adj, n_edges, t_seconds, r_km)
         manifest = read_manifest(spark, run_dir)
@@ -127,14 +126,13 @@ def grow_cliques(spark: SparkSession, edges: DataFrame | None, run_dir: str, max
             prev = spark.read.schema(prefix + LEVEL_SCHEMA).parquet(f"{run_dir}/patterns/size={k}")
         k += 1
         path = f"{run_dir}/patterns/size={k}"
-        obs = Observation(f"level{k}")
-        (grow_level(prev, adjacency, keys)
-            .observe(obs, F.count(F.lit(1)).alias("n"),
-                     F.coalesce(F.sum((F.size("cand") > 0).cast("long")), F.lit(0)).alias("g"))
-            .write.mode("overwrite").parquet(path))
-        stats = obs.get
-        growable = stats["g"]
-        _record(spark, run_dir, "level", k, stats["n"], growable, t_seconds, r_km)
+        grow_level(prev, adjacency, keys).write.mode("overwrite").parquet(path)
+        stats = (spark.read.schema(prefix + LEVEL_SCHEMA).parquet(path)
+                      .agg(F.count(F.lit(1)).alias("n"),
+                           F.coalesce(F.sum((F.size("cand") > 0).cast("long")), F.lit(0)).alias("g"))
+                      .first())
+        growable = stats.g
+        _record(spark, run_dir, "level", k, stats.n, growable, t_seconds, r_km)
     return read_patterns(spark, run_dir, key_schema=key_schema)
 
 
@@ -153,10 +151,8 @@ def mine_patterns(spark: SparkSession, incidents: DataFrame, run_dir: str, t_sec
     _check_params(manifest, t_seconds, r_km)
     pairs_path = f"{run_dir}/pairs"
     if not any(m.stage == "pairs" for m in manifest):
-        obs = Observation("pairs")
-        (near_pairs(incidents, t_seconds, r_km, id_col, ts_col)
-            .observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(pairs_path))
-        n = obs.get["n"]
+        near_pairs(incidents, t_seconds, r_km, id_col, ts_col).write.mode("overwrite").parquet(pairs_path)
+        n = spark.read.parquet(pairs_path).count()
         _record(spark, run_dir, "pairs", None, n, None, t_seconds, r_km)
     pairs = spark.read.schema(PAIR_SCHEMA).parquet(pairs_path)
     return grow_cliques(spark, pairs.select("id_a", "id_b"), run_dir, max_size, t_seconds, r_km)

@@ -19,3 +19,10 @@ def test_hotspot_forecast_one_row_per_district(spark, data_dir):
     rows = hotspot_forecast(inc, dis).collect()
     assert len(rows) == dis.count()
     assert all(r.forecast >= 0 for r in rows)
+
+
+def test_model_runs_after_mining_in_the_same_session(spark, data_dir):
+    from nearrepeat import jobs
+    folder = f"{data_dir}/sf0.001"
+    assert jobs.mine_patterns_job(spark, folder).count() > 0
+    assert len(jobs.series_link_model_job(spark, folder).collect()) >= 0
