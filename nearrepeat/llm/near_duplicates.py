@@ -130,7 +130,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     buckets = buckets.join(first.select("id", "bits").dropDuplicates(["id"]), "id").select("key", "id", "bits")
     likely = groups.in_blocks(buckets, "key", "id", BLOCK).mapInArrow(likely_links(similarity - MARGIN), "a long, b long")
     families = groups.components(spark, likely, f"{run}/families")
-    members = texts.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id")
+    # The families grow with the table, so they are never sent whole to every task.
+    members = texts.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")).hint("merge"), "id")
     sets_of = lambda column: shingle_sets(runs(column, lower=True))
     sure = groups.in_blocks(members.select("family", "id", "text"), "family", "id", BLOCK).mapInArrow(
         exact_links(percent, sets_of, ["family", "lo", "hi"]), "a long, b long")
