@@ -44,5 +44,5 @@ def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the text without them."""
-    left = repeated_passages.without_repeats(spark, table(spark, folder, "documents"))
+    left = repeated_passages.without_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -15,13 +15,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearrepeat.llm.textarrays import Runs, covered, runs, slices
 
 PASSAGE_WORDS = 35
-CHUNKS_PER_PARTITION = 4
+#: Bytes of text in a chunk. The larger the corpus, the larger the chunks (with the root of its
+#: size), so that messages between chunks and buckets stay few: 400 MB at 100 TB.
+LEAST_CHUNK_BYTES, CHUNK_GROWTH = 4 << 20, 40
+BUCKETS_PER_CHUNK = 0.25
 MESSAGE = "bucket long, chunk long, offered binary, twice binary, asked binary"
 ANSWER = "chunk long, step long, bucket long, found binary"
 
@@ -158,7 +161,7 @@ def joined(text: Runs, kept: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = PASSAGE_WORDS) -> DataFrame:
     """Remove every word that lies in a passage of ``words`` words that also starts anywhere else.
 
@@ -167,11 +170,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     the first one too, whether in one text or several. Only the two named columns
     are read; a null text has no words.
     """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    parts = int(size / max(LEAST_CHUNK_BYTES, CHUNK_GROWTH * size ** 0.5)) + 1
+    buckets = int(parts * BUCKETS_PER_CHUNK) + 1
     steps = Passages(words, buckets)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn(
-        "chunk", F.pmod(F.xxhash64("id", "text"), F.lit(buckets * CHUNKS_PER_PARTITION)))
+        "chunk", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
     chunks = texts.groupBy("chunk")
     # Spark reads a function's arity to decide what to pass, which bound methods would mislead.
     near = chunks.applyInArrow(lambda chunk: steps.probe(chunk), MESSAGE).groupBy("bucket").applyInArrow(
