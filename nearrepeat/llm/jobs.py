@@ -12,8 +12,8 @@ import nearrepeat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearrepeat.llm import decontamination, near_duplicates, quality_rules, repeated_passages
-from nearrepeat.session import read_table
+from nearrepeat.llm import decontamination, line_dedup, near_duplicates, packing, pii, quality_rules, repeated_passages, web_archive
+from nearrepeat.session import new_run_dir, read_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,37 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the text without them."""
     left = repeated_passages.without_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def identifiers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers in each document: counts of plain ones, their digest, and all spans."""
+    found = pii.identifiers(table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    told = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])))
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, pii.KINDS),
+        F.sha2(told(plain), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
+
+
+def packing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its tokens."""
+    pieces = packing.pack(table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "padded_length")
+
+
+def web_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read these back, and tell what each page's record holds."""
+    paths = web_archive.write_archives(spark, table(spark, folder, "pages"), new_run_dir(spark, "web-archive"))
+    records = web_archive.read_archives(paths)
+    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return records.select(
+        page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload"), "payload_length").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
+
+
+def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats another one of the documents, with the line that stays for it."""
+    return line_dedup.repeated_lines(spark, table(spark, folder, "documents"))

@@ -18,12 +18,17 @@ def distinct_sets(rows: np.ndarray, codes: np.ndarray, n: int) -> tuple[np.ndarr
     return codes[new], np.searchsorted(rows[new], np.arange(n + 1))
 
 
+def functions(hashes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and odd factors of hash functions x -> (x ^ key) * factor on 32 bits, the same in every run."""
+    rng = np.random.default_rng(20240229)
+    keys = rng.integers(0, 1 << 32, hashes, dtype=np.uint32)
+    return keys, rng.integers(0, 1 << 31, hashes, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
 def minima(codes: np.ndarray, bounds: np.ndarray, hashes: int) -> np.ndarray:
     """The smallest value of each hash function over each non-empty set: (rows, hashes) of 32 bits."""
     small = (codes >> np.uint64(32)).astype(np.uint32)
-    rng = np.random.default_rng(20240229)
-    keys = rng.integers(0, 1 << 32, hashes, dtype=np.uint32)
-    factors = rng.integers(0, 1 << 31, hashes, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    keys, factors = functions(hashes)
     out = np.full((len(bounds) - 1, hashes), 0xFFFFFFFF, np.uint32)
     full = np.flatnonzero(np.diff(bounds))
     if len(full):
