@@ -12,7 +12,7 @@ import nearrepeat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearrepeat.llm import decontamination, line_dedup, near_duplicates, packing, pii, quality_rules, repeated_passages, web_archive
+from nearrepeat.llm import decontamination, html_wrappers, line_dedup, near_duplicates, packing, pii, quality_rules, repeated_passages, web_archive
 from nearrepeat.session import new_run_dir, read_table
 
 
@@ -80,3 +80,8 @@ def web_archive_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that repeats another one of the documents, with the line that stays for it."""
     return line_dedup.repeated_lines(spark, table(spark, folder, "documents"))
+
+
+def main_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    return html_wrappers.main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

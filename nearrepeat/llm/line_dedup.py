@@ -155,4 +155,6 @@ def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", t
             columns[text_place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
+    # Like the documents, this side grows with the table.
+    gone = gone.hint("merge")
     return docs.join(gone, docs[id_col] == gone["removed_from"], "left").mapInArrow(cut, docs.schema)
