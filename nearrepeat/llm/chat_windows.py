@@ -13,7 +13,6 @@ that a text happens to contain and is doubled where it stands itself.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -22,7 +21,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nearrepeat.llm.packing import encoded
+from nearrepeat.llm.packing import encoded, ranks
 
 OPEN, CLOSE = "### ", "</turn>\n"
 MARKER = re.compile(r"\\|(?<=#)##|(?<=<)/turn>")
@@ -106,8 +105,7 @@ def chat_windows(conversations: DataFrame, tokenizer_file: str | None = None, bu
     by turn, null first, then role and text; repeated rows are turns too. A null
     role or text is empty. Other columns are ignored.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        model = f.read()
+    model = ranks(tokenizer_file)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Turn, int]]:
         for batch in batches:

@@ -8,42 +8,53 @@ free room finds in logarithmic time.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 GROUP_BYTES = 4 << 20
-#: Byte-level BPE never joins a word with what precedes its one leading space, so each such part
-#: can be tokenised alone. The class is Unicode's white space.
-SPACE = "\t-\r \x85\xa0  -     　"
-PARTS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-MOST_REMEMBERED = 400_000
-
-_encoders: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
-
-
-def encoded(texts: list[str], model: str) -> list[bytes]:
-    """Each text's token ids as little-endian 32-bit numbers, frequent parts from memory."""
-    if hash(model) not in _encoders:
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True
-        _encoders[hash(model)] = tokenizer, {}
-    tokenizer, known = _encoders[hash(model)]
-    parts = [PARTS.findall(t) for t in texts]
-    distinct = set().union(*parts)
-    if len(known) > MOST_REMEMBERED:
-        known.clear()
-    new = list(distinct - known.keys())
-    for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[part] = np.array(found.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, p)) for p in parts]
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A long run of white space is one part, but for a last character before a word. The regular
+#: expression engine gives up on millions of them, so they are then cut out.
+LONG_SPACE = re.compile(r"((?<!\s)\s{50000,}(?:(?=\s\S)|\Z))")
+
+_encoders: dict[int, tiktoken.Encoding] = {}
+
+
+def ranks(tokenizer_file: str | None) -> bytes:
+    """The rank file of a byte-level BPE vocabulary, to be sent to the tasks (about a megabyte)."""
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        return f.read()
+
+
+def encoded(texts: list[str], model: bytes) -> list[bytes]:
+    """Each text's token ids as little-endian 32-bit numbers."""
+    key = zlib.crc32(model)
+    if key not in _encoders:
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, model.splitlines())}
+        _encoders[key] = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return [token_ids(_encoders[key], t) for t in texts]
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> bytes:
+    try:
+        return encoder.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+    except ValueError:
+        parts = LONG_SPACE.split(text)
+        if len(parts) == 1:
+            raise
+        return b"".join(np.array(encoder._encode_single_piece(part), "<u4").tobytes() if n % 2 else token_ids(encoder, part)
+                        for n, part in enumerate(parts))
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -63,7 +74,7 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def packed_group(docs: pa.Table, model: str, capacity: int) -> pa.Table:
+def packed_group(docs: pa.Table, model: bytes, capacity: int) -> pa.Table:
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     ids = [x + end for x in encoded([t or "" for t in docs.column("text").to_pylist()], model)]
     totals = np.array([len(x) // 4 for x in ids])
@@ -95,11 +106,10 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
     ``padded_length`` (the capacity, or the sequence's own length if that is a
     power of two) and ``token_ids`` (little-endian 32-bit numbers). Each document
     ends with token 1, so a null or empty text has that one. Only the two named
-    columns are read. ``tokenizer_file`` is a byte-level BPE tokenizer; by default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    columns are read. ``tokenizer_file`` has a byte-level BPE vocabulary as ranks; by
+    default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        model = f.read()
+    model = ranks(tokenizer_file)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn(
