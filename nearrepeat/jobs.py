@@ -58,6 +58,23 @@ def maximal_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
     return maximal_only(mined_patterns(spark, folder)).select("ids", "size")
 
 
+def maximal_pattern_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Span, centre and district of each maximal pattern, the list to read first."""
+    return summaries.maximal_pattern_report(maximal_patterns_job(spark, folder), _incidents(spark, folder),
+                                            read_table(spark, folder, "districts"))
+
+
+def pattern_recurrence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat positions ranked by the number of patterns they take part in."""
+    incidents = _incidents(spark, folder)
+    return summaries.pattern_recurrence(mined_patterns(spark, folder), incidents, register.repeat_locations(incidents))
+
+
+def calendar_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every marker filed under its month and day, written so that each day can be read alone."""
+    return calendar.write_calendar(_incidents(spark, folder), new_run_dir(spark, "calendar"))
+
+
 def patterns_of_size_job(spark: SparkSession, folder: str) -> DataFrame:
     """Patterns of exactly three incidents."""
     return summaries.patterns_of_size(mined_patterns(spark, folder), 3)

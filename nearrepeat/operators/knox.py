@@ -43,14 +43,14 @@ def anchor_pair_metrics(anchors: DataFrame, targets: DataFrame, broadcast_rows:
     Both inputs have ``incident_id, occurred_at, lat, lng``. The anchors
     (a handful of incidents, such as one case) are broadcast after their
     count is checked; more than ``broadcast_rows`` anchors are processed in
-    hash chunks of at most that many, each broadcast on its own.
+    hash chunks of about that many, each broadcast on its own.
     """
     a = anchors.select(F.col("incident_id").alias("anchor_id"), F.col("occurred_at").alias("a_ts"),
                        F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"))
     t = targets.select(F.col("incident_id").alias("target_id"), F.col("occurred_at").alias("t_ts"),
                        F.col("lat").alias("t_lat"), F.col("lng").alias("t_lng"))
     n = a.count()
-    chunks = max(1, -(-n // broadcast_rows) * 2)
+    chunks = max(1, -(-n // broadcast_rows))
     out = None
     for i in range(chunks):
         part = a if chunks == 1 else a.where(F.pmod(F.xxhash64("anchor_id"), F.lit(chunks)) == i)
@@ -93,7 +93,7 @@ def tips_near_incidents(tips: DataFrame, incidents: DataFrame, t_seconds: float
 
     ``tip_id, incident_id, dist_km``; repeated tip rows count once.
     """
-    located = (coordinates_normalize(distinct_tips(tips))
+    located = (distinct_tips(coordinates_normalize(tips).select("tip_id", "submitted_at", "lat", "lng"))
                .where(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
     probe = located.select(F.col("tip_id").alias("id"),
                            epoch_micros("submitted_at").alias("t"), "lat", "lng")

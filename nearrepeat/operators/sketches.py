@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearrepeat.functions.geo import MICROS_PER_SECOND, haversine_km
-from nearrepeat.operators.proximity import check_limits, grid_candidates, near_pairs_of_points, usable_points
+from nearrepeat.operators.proximity import check_limits, near_pairs_of_points, usable_points
 
 
 def approx_distinct_locations(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -28,31 +27,20 @@ def approx_span_quantiles(spans: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def approx_pair_count(incidents: DataFrame, t_seconds: float = 86400, r_km: float = 1.0,
-                      exact_below: int = 200_000, target_probes: int = 200_000, seed: int = 17) -> DataFrame:
+                      fraction: float = 1.0, seed: int = 17) -> DataFrame:
     """``n_pairs``: the number of near pairs, counted without listing them.
 
-    Small registers are counted exactly. Above ``exact_below`` usable rows a
-    Bernoulli sample of about ``target_probes`` rows probes the whole
-    register; each pair is seen from either end with probability ``f``, so
-    the matches divided by ``2f`` estimate the pairs, with a relative error
-    well under 5% at that sample size.
+    By default the count is exact, whatever the register's size. With a
+    smaller ``fraction``, so many of the incidents are drawn at random, each
+    is compared with the whole register, and the matches are scaled up.
     """
     check_limits(t_seconds, r_km)
-    spark = incidents.sparkSession
     if t_seconds == 0 or r_km == 0:
-        return spark.createDataFrame([(0,)], "n_pairs bigint")
-    pts = usable_points(incidents)
-    n = pts.count()
-    if n <= exact_below:
-        cnt = near_pairs_of_points(pts, pts, t_seconds, r_km).agg(F.count(F.lit(1)).alias("n_pairs"))
-        return cnt
-    f = min(1.0, target_probes / n)
-    probe = pts.sample(fraction=f, seed=seed)
-    t_us = float(t_seconds) * MICROS_PER_SECOND
-    c = grid_candidates(probe, pts, r_km, -t_us, t_us)
-    m = (c.where((F.col("id_p") != F.col("id_b")) & (F.abs(F.col("t_p") - F.col("t_b")) < F.lit(t_us)))
-          .where(haversine_km("lat_p", "lng_p", "lat_b", "lng_b") < F.lit(float(r_km))))
-    return m.agg(F.round(F.count(F.lit(1)) / F.lit(2.0 * f)).cast("bigint").alias("n_pairs"))
+        return incidents.sparkSession.createDataFrame([(0,)], "n_pairs bigint")
+    points = usable_points(incidents)
+    probe = points if fraction >= 1 else points.sample(fraction=fraction, seed=seed)
+    found = near_pairs_of_points(probe, points, t_seconds, r_km).agg(F.count(F.lit(1)).alias("n"))
+    return found.select(F.round(F.col("n") / F.lit(min(1.0, fraction))).cast("bigint").alias("n_pairs"))
 
 
 def heavy_hitter_positions(incidents: DataFrame, k: int = 20) -> DataFrame:

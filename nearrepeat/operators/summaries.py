@@ -53,6 +53,29 @@ def pattern_stats(members: DataFrame, r_km: float) -> DataFrame:
                    .select("ids", "size", "first_ts", "last_ts", "span_s", "center_lat", "center_lng", "radius_m"))
 
 
+def maximal_pattern_report(maximal: DataFrame, incidents: DataFrame, districts: DataFrame) -> DataFrame:
+    """Span, centre and district (that of the smallest id) of each maximal pattern."""
+    first = incidents.select(F.col("incident_id").alias("first_id"), "district_id")
+    names = districts.select("district_id", F.col("name").alias("district"))
+    stats = pattern_stats(pattern_members(maximal, incidents), 0.0).withColumn("first_id", F.col("ids")[0])
+    return (stats.join(first, "first_id", "left").join(names, "district_id", "left")
+                 .select("ids", "size", "first_ts", "last_ts", "span_s", "center_lat", "center_lng", "district_id", "district"))
+
+
+def pattern_recurrence(patterns: DataFrame, incidents: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``lat, lng, n_patterns, rank`` of repeat positions by how many patterns have a member there.
+
+    Ranks come from the few distinct counts, so positions are never sorted in one task.
+    """
+    taking_part = (pattern_members(patterns, incidents).select("ids", "lat", "lng").distinct()
+                   .groupBy("lat", "lng").agg(F.count(F.lit(1)).alias("n_patterns")))
+    counted = repeats.select("lat", "lng").join(taking_part, ["lat", "lng"], "left").fillna(0, ["n_patterns"])
+    sizes = counted.groupBy("n_patterns").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy(F.desc("n_patterns")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = sizes.select("n_patterns", (F.coalesce(before, F.lit(0)) + 1).alias("rank"))
+    return counted.join(ranks, "n_patterns").select("lat", "lng", "n_patterns", "rank")
+
+
 def pattern_time_span(members: DataFrame) -> DataFrame:
     """``ids, first_ts, last_ts, span_s`` per pattern."""
     return pattern_stats(members, 0.0).select("ids", "first_ts", "last_ts", "span_s")

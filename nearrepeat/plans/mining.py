@@ -31,9 +31,6 @@ from nearrepeat.operators.cliques import (
 )
 from nearrepeat.operators.proximity import PAIR_SCHEMA, check_limits, near_pairs
 
-# Largest adjacency table sent whole to every task; larger ones are joined by shuffle.
-BROADCAST_ADJACENCY_BYTES = 64 * 1024 * 1024
-
 MANIFEST_SCHEMA = "stage string, size int, n bigint, growable bigint, t_seconds double, r_km double, written_at timestamp"
 
 
@@ -57,11 +54,6 @@ def _record(spark: SparkSession, run_dir: str, stage: str, size: int | None, n:
     row.write.mode("append").json(f"{run_dir}/_manifest")
 
 
-def adjacency_bytes(rows: int, edges: int | None, n_keys: int = 0) -> int:
-    """Upper estimate of the in-memory size of an adjacency table from its exact row and edge counts."""
-    return int(rows) * (48 + 8 * n_keys) + int(edges or 0) * 8
-
-
 def _check_params(manifest: list, t_seconds, r_km) -> None:
     for m in manifest:
         if (m.t_seconds, m.r_km) != (t_seconds, r_km):
@@ -111,9 +103,6 @@ def grow_cliques(spark: SparkSession, edges: DataFrame | None, run_dir: str, max
         _record(spark, run_dir, "adjacency", 1, n_adj, n_edges, t_seconds, r_km)
         manifest = read_manifest(spark, run_dir)
     adjacency = spark.read.schema(prefix + "id bigint, nbrs array<bigint>").parquet(adj_path)
-    adj_row = next(m for m in manifest if m.stage == "adjacency")
-    if adjacency_bytes(adj_row.n, adj_row.growable, len(keys)) <= BROADCAST_ADJACENCY_BYTES:
-        adjacency = F.broadcast(adjacency)
 
     levels = {m.size: m for m in manifest if m.stage == "level"}
     k = max(levels) if levels else 1

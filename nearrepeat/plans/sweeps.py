@@ -3,12 +3,13 @@
 Near pairs are found once at the largest T and R; each setting keeps the
 pairs within its own limits, tagged with its number ``p``, and one clique
 growth loop runs for all settings together with ``p`` as part of every key.
-The settings table is small; its size is checked before it is inlined into
-the plan as a literal array.
+Settings are inlined into the plan as a literal array, so many at a time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,23 +17,24 @@ from nearrepeat.operators.proximity import PAIR_SCHEMA, near_pairs
 from nearrepeat.plans.mining import grow_cliques
 from nearrepeat.sources.pattern_files import import_saved_runs
 
-# Largest settings table broadcast to every task.
-MAX_SETTINGS = 10_000
+# Settings mined in one pass; more take several passes.
+SETTINGS_PER_PASS = 1_000
 
 
 def mine_settings(spark: SparkSession, incidents: DataFrame, settings: DataFrame, run_dir: str) -> DataFrame:
     """Patterns for every row of ``settings`` (``p int, t_seconds double, r_km double``): ``p, ids, size``.
 
-    The settings table is counted first and, being at most
-    ``MAX_SETTINGS`` rows, becomes a literal array; each pair keeps the
-    settings whose limits it meets with ``filter`` and is exploded once per
-    setting, so no join between pairs and settings is needed. Settings with
-    a zero limit have no patterns.
+    Each pass turns ``SETTINGS_PER_PASS`` settings into a literal array; each
+    pair keeps the settings whose limits it meets with ``filter`` and is
+    exploded once per setting, so no join between pairs and settings is
+    needed. Settings with a zero limit have no patterns.
     """
-    n = settings.count()
-    if n > MAX_SETTINGS:
-        raise ValueError(f"{n} settings; at most {MAX_SETTINGS} are mined together")
-    rows = settings.select("p", "t_seconds", "r_km").collect()
+    rows = settings.select("p", "t_seconds", "r_km").orderBy("t_seconds", "r_km").collect()
+    passes = [rows[i:i + SETTINGS_PER_PASS] for i in range(0, len(rows), SETTINGS_PER_PASS)] or [[]]
+    return reduce(DataFrame.union, [_mine_pass(spark, incidents, part, f"{run_dir}/pass-{i}") for i, part in enumerate(passes)])
+
+
+def _mine_pass(spark: SparkSession, incidents: DataFrame, rows: list, run_dir: str) -> DataFrame:
     live = [r for r in rows if r.t_seconds and r.r_km and r.t_seconds > 0 and r.r_km > 0]
     if not live:
         return spark.createDataFrame([], "p int, ids array<bigint>, size int")

@@ -36,19 +36,18 @@ CLUSTER_CONF = {
 
 
 def shuffle_partitions_for(input_bytes: int, expansion: float = 1.0,
-                           target_bytes: int = 256 * 1024 * 1024, cap: int = 50_000) -> int:
+                           target_bytes: int = 256 * 1024 * 1024) -> int:
     """Initial shuffle partition count for a job reading ``input_bytes`` of scanned columns.
 
     The jobs read a few narrow columns (id, time, position) and the grid
     join copies each probe row about five times, so a shuffle carries
     roughly the scanned bytes of those columns times a small factor
-    (``expansion``). AQE merges partitions that come out small; ``cap``
-    keeps the per-shuffle bookkeeping bounded.
+    (``expansion``). AQE merges partitions that come out small.
     """
-    return min(cap, max(200, int(input_bytes * expansion // target_bytes) + 1))
+    return max(200, int(input_bytes * expansion // target_bytes) + 1)
 
 
-def cluster_session(input_bytes: int, app_name: str = "nearrepeat") -> SparkSession:
+def cluster_session(input_bytes: int, app_name: str = "nearrepeat", expansion: float = 5.0) -> SparkSession:
     """A session with :data:`CLUSTER_CONF` and a shuffle width sized for ``input_bytes``.
 
     ``spark.checkpoint.dir`` must name a shared folder (set it with
@@ -57,7 +56,7 @@ def cluster_session(input_bytes: int, app_name: str = "nearrepeat") -> SparkSess
     b = SparkSession.builder.appName(app_name)
     for k, v in CLUSTER_CONF.items():
         b = b.config(k, v)
-    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
+    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes, expansion)))
     return b.getOrCreate()
 
 

@@ -16,11 +16,12 @@ than one cell away cannot pair with the batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nearrepeat.functions.geo import MICROS_PER_SECOND, as_event_time
+from nearrepeat.functions.geo import MICROS_PER_SECOND
 from nearrepeat.operators.proximity import PAIR_SCHEMA, near_pairs_between, usable_points
 from nearrepeat.operators.shapes import coordinates_normalize
 from nearrepeat.plans.incremental import cliques_with_new_members
@@ -115,71 +116,67 @@ def stream_patterns(spark: SparkSession, store: str) -> DataFrame:
     return _history(spark, store, "patterns", "ids array<bigint>, size int", _recorded_batches(spark, store))
 
 
-def daily_counts_stream(stream: DataFrame, allowed_lateness: str = "400 days") -> DataFrame:
-    """Running incident counts per district and event day, updated as late reports arrive.
-
-    The watermark trails the latest event time by ``allowed_lateness``;
-    grouping by a one-day event-time window lets state for days older than
-    that be dropped, so state stays bounded however long the stream runs.
-    """
-    rows = stream.where(F.col("district_id").isNotNull() & F.col("occurred_at").isNotNull())
-    return (rows.withColumn("event_time", as_event_time("occurred_at"))
-                .withWatermark("event_time", allowed_lateness)
-                .groupBy("district_id", F.window("event_time", "1 day").alias("w"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .select("district_id", _wall_clock_date(F.col("w.start")).alias("day"), "n"))
+TAKEN_TIPS_SCHEMA = "tip_id bigint, submitted_at timestamp_ntz, channel string, lat double, lng double, batch_id bigint"
 
 
-def _wall_clock_date(instant):
-    """The date of an event time made by ``as_event_time``, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86400.0 * MICROS_PER_SECOND)).cast("int"))
+def daily_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents per district and event day: ``district_id, day, n``."""
+    rows = incidents.where(F.col("district_id").isNotNull() & F.col("occurred_at").isNotNull())
+    return rows.groupBy("district_id", F.to_date("occurred_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
 
 
 class BatchFolderSink:
     """``foreachBatch`` sink writing each micro-batch to ``<out>/batch_id=<id>``, replacing a replayed batch."""
 
-    def __init__(self, out: str):
-        self.out = out
+    def __init__(self, out: str, prepare: Callable[[DataFrame], DataFrame]):
+        self.out, self.prepare = out, prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
+        self.prepare(batch).write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
 
 
 def start_daily_counts(spark: SparkSession, feed_dir: str, out: str, checkpoint: str) -> StreamingQuery:
-    """Starts the daily count stream; each micro-batch writes the counts it changed."""
-    counts = daily_counts_stream(read_feed(spark, feed_dir, REGISTER_SCHEMA))
-    return (counts.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out))
+    """Starts the daily count stream; each micro-batch writes the counts of its own rows.
+
+    No state is kept between batches, so a report counts however late it is.
+    """
+    return (read_feed(spark, feed_dir, REGISTER_SCHEMA).writeStream.foreachBatch(BatchFolderSink(out, daily_counts))
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every district and day: the value from the most recent batch that changed it."""
-    updates = spark.read.schema("district_id bigint, day date, n bigint, batch_id bigint").parquet(out)
-    return (updates.groupBy("district_id", "day")
-                   .agg(F.max_by("n", "batch_id").alias("n")))
+    """The count of every district and day so far: the sum over all batches."""
+    parts = spark.read.schema("district_id bigint, day date, n bigint, batch_id bigint").parquet(out)
+    return parts.groupBy("district_id", "day").agg(F.sum("n").alias("n"))
 
 
-def tip_intake_stream(stream: DataFrame, dedup_window: str = "30 days") -> DataFrame:
-    """Tips once each, with their normalised position.
+class TipSink:
+    """``foreachBatch`` sink that takes each tip once, however late its copies come.
 
-    Copies of a tip are identical, submission time included, so
-    deduplicating on ``tip_id`` and the event time within a watermark keeps
-    the state to the last ``dedup_window`` of tips.
+    Copies are identical, so a batch is compared only with stored tips of the
+    same submission period, which file statistics find without a full read.
     """
-    t = coordinates_normalize(stream).withColumn("event_time", as_event_time("submitted_at"))
-    return (t.withWatermark("event_time", dedup_window)
-             .dropDuplicates(["tip_id", "event_time"])
-             .select("tip_id", "submitted_at", "channel", "lat", "lng"))
+
+    def __init__(self, out: str):
+        self.out = out
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        tips = (coordinates_normalize(batch).select("tip_id", "submitted_at", "channel", "lat", "lng")
+                                            .dropDuplicates(["tip_id"]))
+        period = batch.agg(F.min("submitted_at").alias("first"), F.max("submitted_at").alias("last")).first()
+        if batch_id > 0 and period["first"] is not None:
+            known = (batch.sparkSession.read.schema(TAKEN_TIPS_SCHEMA).parquet(self.out)
+                     .where((F.col("batch_id") < batch_id) & F.col("submitted_at").between(F.lit(period["first"]), F.lit(period["last"]))))
+            tips = tips.join(known.select("tip_id"), "tip_id", "left_anti")
+        tips.write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
 
 
 def start_tip_intake(spark: SparkSession, feed_dir: str, out: str, checkpoint: str) -> StreamingQuery:
     """Starts the tip intake stream into ``out``."""
-    tips = tip_intake_stream(read_feed(spark, feed_dir, TIPS_SCHEMA))
-    return (tips.writeStream.foreachBatch(BatchFolderSink(out))
+    return (read_feed(spark, feed_dir, TIPS_SCHEMA).writeStream.foreachBatch(TipSink(out))
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def taken_tips(spark: SparkSession, out: str) -> DataFrame:
     """The tip table: one row per tip id, whichever batch took it in."""
-    schema = "tip_id bigint, submitted_at timestamp_ntz, channel string, lat double, lng double, batch_id bigint"
-    return spark.read.schema(schema).parquet(out).dropDuplicates(["tip_id"]).drop("batch_id")
+    return spark.read.schema(TAKEN_TIPS_SCHEMA).parquet(out).dropDuplicates(["tip_id"]).drop("batch_id")

@@ -31,7 +31,7 @@ def test_approx_distinct_locations_within_five_percent(incidents):
 def test_approx_pair_count_exact_and_sampled(incidents):
     exact = near_pairs(incidents, 86400, 1.0).count()
     assert sketches.approx_pair_count(incidents).first().n_pairs == exact
-    sampled = sketches.approx_pair_count(incidents, exact_below=0, target_probes=12000).first().n_pairs
+    sampled = sketches.approx_pair_count(incidents, fraction=0.8).first().n_pairs
     assert abs(sampled - exact) <= 0.05 * exact
 
 

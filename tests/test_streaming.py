@@ -89,3 +89,17 @@ def test_tip_intake_keeps_each_tip_once_across_restarts(spark):
     assert sorted((r.tip_id, r["count"]) for r in raw) == [(1, 1), (2, 1), (3, 1)]
     got = {r.tip_id: (r.lat, r.lng) for r in rs.taken_tips(spark, f"{run}/out").collect()}
     assert got == {1: (25.05, 121.565), 2: (25.0, 121.0), 3: (None, None)}
+
+
+def test_very_late_rows_are_taken_after_a_future_one(spark):
+    base = dt.datetime(2016, 5, 1, 12)
+    # Invented rows: one dated far ahead comes first, and the last piece is far behind it.
+    days = [base, dt.datetime(2025, 1, 1), base - dt.timedelta(days=60), base - dt.timedelta(days=500)]
+    tips, feed, run = (tempfile.mkdtemp(prefix=f"{n}-", dir="/tmp") for n in ("tips", "feed", "late"))
+    for i, day in enumerate(days):
+        spark.createDataFrame([(i, day, "web", "25.0,121.5", None, None, None, None, None, "x")], rs.TIPS_SCHEMA).write.parquet(f"{tips}/piece=00{i}")
+        rs.start_tip_intake(spark, tips, f"{run}/tips", f"{run}/tips-ck").awaitTermination()
+        _write_piece(spark, [(i, "a", day, 25.0, 121.5, None, 1, 7, day, None)], feed, i)
+        rs.start_daily_counts(spark, feed, f"{run}/days", f"{run}/days-ck").awaitTermination()
+    assert {r.tip_id for r in rs.taken_tips(spark, f"{run}/tips").collect()} == {0, 1, 2, 3}
+    assert {(r.day, r.n) for r in rs.current_daily_counts(spark, f"{run}/days").collect()} == {(d.date(), 1) for d in days}
