@@ -13,6 +13,8 @@ stored pairs between old incidents that are neighbours of a new one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def cliques_with_new_members(spark: SparkSession, new_pts: DataFrame, old_pts: D
 
     ``new_pts`` and ``old_pts`` are point tables (``id, t, lat, lng``) with
     no id in common; ``old_pairs`` are the near pairs among the old points.
-    Returns ``(pairs, patterns)``, both written under ``work_dir``. With
+    Returns ``(pairs, patterns)``, both written under ``work_dir``; cliques
+    grow in a fresh folder there, as a stopped attempt may have had other rows. With
     ``cell_us`` the pairs are stored with ``tcell``, the time cell of their
     first member, sorted by it, so later readers can skip them by time.
     """
@@ -57,7 +60,8 @@ def cliques_with_new_members(spark: SparkSession, new_pts: DataFrame, old_pts: D
                   .join(flag.withColumnRenamed("id", "id_b").withColumnRenamed("_new", "_new_id_b"), "id_b", "left")
                   .fillna(False, ["_new_id_a", "_new_id_b"])
                   .select(key("id_a").alias("id_a"), key("id_b").alias("id_b")))
-    grown = grow_cliques(spark, keyed, f"{work_dir}/cliques", seed_filter=F.col("id") < F.lit(OLD_KEY_OFFSET))
+    grown = grow_cliques(spark, keyed, f"{work_dir}/cliques-{uuid.uuid4().hex}",
+                         seed_filter=F.col("id") < F.lit(OLD_KEY_OFFSET))
     plain = grown.select(F.array_sort(F.transform("ids", lambda x: x.bitwiseAND(F.lit(OLD_KEY_OFFSET - 1))))
                          .alias("ids"), "size")
     return new_pairs, plain

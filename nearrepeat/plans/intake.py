@@ -4,8 +4,8 @@ Intake table layout (one folder, partitioned by ``kind``):
 
 - ``kind=valid``: typed records;
 - ``kind=quarantine``: invalid records with their raw text and reason;
-- ``kind=file``: one row per file taken in, the ledger that makes intake
-  idempotent.
+- ``kind=file``: one row per file taken in, with its station and time of
+  receipt, the ledger that makes intake idempotent.
 
 All three kinds of one batch are written by one Spark job, so a batch is
 either wholly in the table or not at all, and files already in the ledger
@@ -15,23 +15,27 @@ are skipped: taking in the same files again adds nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearrepeat.sources.report_csv import INTAKE_COLUMNS, parse_report_files
+from nearrepeat.sources.report_csv import INTAKE_COLUMNS, checked_records
 from nearrepeat.sources.pattern_files import write_sectioned
 from nearrepeat.plans.mining import mine_patterns
 
 INTAKE_SCHEMA = ("file_id bigint, record_no int, incident_id bigint, category string, occurred_at timestamp_ntz, "
-                 "lat double, lng double, raw string, reason string, kind string")
+                 "lat double, lng double, raw string, reason string, station_id bigint, "
+                 "received_at timestamp_ntz, kind string")
 REGISTER_COLUMNS = ("incident_id", "category", "occurred_at", "lat", "lng", "address", "district_id",
                     "station_id", "reported_at", "case_id", "source")
+# What orders the records of one report number: the largest is the one in force.
+UPLOAD_KEY = "struct<received_at: timestamp_ntz, file_id: bigint, record_no: int>"
 
 
-def _read_intake(spark: SparkSession, table: str) -> DataFrame | None:
+def _read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
     try:
-        return spark.read.schema(INTAKE_SCHEMA).parquet(table)
+        return read()
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return None
@@ -43,26 +47,15 @@ def intake_files(spark: SparkSession, files: DataFrame, table: str) -> DataFrame
 
     Files whose ``file_id`` is already in the ledger are skipped.
     """
-    existing = _read_intake(spark, table)
+    existing = _read_if_there(lambda: spark.read.schema(INTAKE_SCHEMA).parquet(table))
     new = files
     if existing is not None:
         done = existing.where(F.col("kind") == "file").select("file_id")
         new = files.join(done, "file_id", "left_anti")
-    valid, bad = parse_report_files(new)
-    null = F.lit(None)
-    batch = (valid.select(*INTAKE_COLUMNS, null.cast("string").alias("raw"), null.cast("string").alias("reason"),
-                          F.lit("valid").alias("kind"))
-             .unionByName(bad.select("file_id", "record_no", null.cast("bigint").alias("incident_id"),
-                                     null.cast("string").alias("category"),
-                                     null.cast("timestamp_ntz").alias("occurred_at"),
-                                     null.cast("double").alias("lat"), null.cast("double").alias("lng"),
-                                     "raw", "reason", F.lit("quarantine").alias("kind")))
-             .unionByName(new.select("file_id", null.cast("int").alias("record_no"),
-                                     null.cast("bigint").alias("incident_id"), null.cast("string").alias("category"),
-                                     null.cast("timestamp_ntz").alias("occurred_at"),
-                                     null.cast("double").alias("lat"), null.cast("double").alias("lng"),
-                                     null.cast("string").alias("raw"), null.cast("string").alias("reason"),
-                                     F.lit("file").alias("kind"))))
+    records = checked_records(new).withColumn("kind", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
+    ledger = new.select("file_id", "station_id", F.col("received_at").cast("timestamp_ntz").alias("received_at"),
+                        F.lit("file").alias("kind"))
+    batch = records.unionByName(ledger, allowMissingColumns=True)
     batch.write.mode("append").partitionBy("kind").parquet(table)
     return valid_records(spark, table)
 
@@ -78,13 +71,19 @@ def quarantined_records(spark: SparkSession, table: str) -> DataFrame:
                  .select("file_id", "record_no", "raw", "reason"))
 
 
+def taken_files(spark: SparkSession, table: str) -> DataFrame:
+    """The files in the intake table's ledger: ``file_id, station_id, received_at``."""
+    return (spark.read.schema(INTAKE_SCHEMA).parquet(table).where(F.col("kind") == "file")
+                 .select("file_id", "station_id", "received_at"))
+
+
 def latest_records(records: DataFrame, files: DataFrame) -> DataFrame:
     """The winning record per report number: latest file received, then larger file id, then record.
 
     The winner is the ``max`` of a struct led by the ordering keys, a plain
     aggregate, so a report number re-sent many times is combined map-side.
     Returns ``incident_id, category, occurred_at, lat, lng, station_id,
-    received_at``.
+    received_at, file_id, record_no``.
     """
     meta = files.select("file_id", "station_id", "received_at")
     best = F.max(F.struct("received_at", "file_id", "record_no", "category", "occurred_at", "lat", "lng",
@@ -92,7 +91,7 @@ def latest_records(records: DataFrame, files: DataFrame) -> DataFrame:
     return (records.join(meta, "file_id")
                    .groupBy("incident_id").agg(best.alias("w"))
                    .select("incident_id", "w.category", "w.occurred_at", "w.lat", "w.lng", "w.station_id",
-                           "w.received_at"))
+                           "w.received_at", "w.file_id", "w.record_no"))
 
 
 def merge_uploads(incidents: DataFrame, winners: DataFrame) -> DataFrame:
@@ -101,70 +100,89 @@ def merge_uploads(incidents: DataFrame, winners: DataFrame) -> DataFrame:
     Corrections replace a registered row's category, time, position,
     station and report time (the file's receipt time) and are marked
     ``upload``; new report numbers are added with no address, district or
-    case; untouched rows stay as they are, marked ``register``. Merging the
-    same records again gives the same register.
+    case; untouched rows stay as they are, marked ``register`` unless an
+    earlier merge uploaded them. ``upload_key`` keeps which record is in
+    force, and only a later one replaces it, so files may be merged in any
+    order and more than once.
     """
-    reg = incidents.select(*REGISTER_COLUMNS[:-1])
+    def stored(c: str, kind: str) -> F.Column:
+        return (F.col(c) if c in incidents.columns else F.lit(None)).cast(kind).alias(c)
+
+    reg = incidents.select(*REGISTER_COLUMNS[:-1], stored("source", "string"), stored("upload_key", UPLOAD_KEY))
     w = winners.select("incident_id", *[F.col(c).alias("u_" + c) for c in
                                         ("category", "occurred_at", "lat", "lng", "station_id", "received_at")],
-                       F.lit(True).alias("_up"))
+                       F.struct("received_at", "file_id", "record_no").cast(UPLOAD_KEY).alias("u_key"))
     j = reg.join(w, "incident_id", "full_outer")
-    up = F.coalesce(F.col("_up"), F.lit(False))
+    old, new = F.col("upload_key"), F.col("u_key")
+    later = new.isNotNull() & (old.isNull() | F.coalesce(new > old, F.lit(False)))
 
     def pick(c: str, u: str) -> F.Column:
-        return F.when(up, F.col(u)).otherwise(F.col(c))
+        return F.when(later, F.col(u)).otherwise(F.col(c)).alias(c)
 
-    return j.select("incident_id", pick("category", "u_category").alias("category"),
-                    pick("occurred_at", "u_occurred_at").alias("occurred_at"),
-                    pick("lat", "u_lat").alias("lat"), pick("lng", "u_lng").alias("lng"),
-                    "address", "district_id",
-                    pick("station_id", "u_station_id").alias("station_id"),
-                    pick("reported_at", "u_received_at").alias("reported_at"),
-                    "case_id", F.when(up, "upload").otherwise("register").alias("source"))
+    return j.select("incident_id", pick("category", "u_category"), pick("occurred_at", "u_occurred_at"),
+                    pick("lat", "u_lat"), pick("lng", "u_lng"), "address", "district_id",
+                    pick("station_id", "u_station_id"), pick("reported_at", "u_received_at"), "case_id",
+                    F.when(later | old.isNotNull(), "upload").otherwise(F.coalesce("source", F.lit("register")))
+                     .alias("source"),
+                    pick("upload_key", "u_key"))
 
 
 def upsert_register_table(spark: SparkSession, register_dir: str, files: DataFrame, intake_table: str) -> DataFrame:
     """Merges uploaded files into the versioned register at ``register_dir`` and returns the new version.
 
-    The register lives in ``register_dir/v=<n>`` folders; ``_current``
-    names the live one. A merge writes a complete new version and then
-    records it, so a stop at any point leaves the previous version live, and
-    rerunning the merge with the same files yields the same rows.
+    The register lives in ``register_dir/v=<version>`` folders; ``_current``
+    holds one numbered row per published version, the highest being live. A
+    merge writes a complete new version and then adds its row, so a stop at
+    any point leaves the previous version live, and rerunning the merge with
+    the same files yields the same rows.
     """
     current = read_current_register(spark, register_dir)
     records = intake_files(spark, files, intake_table)
     merged = merge_uploads(current, latest_records(records, files))
     version = uuid.uuid4().hex
     merged.write.mode("overwrite").parquet(f"{register_dir}/v={version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite") \
-        .json(f"{register_dir}/_current")
-    return spark.read.parquet(f"{register_dir}/v={version}")
+    _publish(spark, register_dir, version)
+    return spark.read.parquet(f"{register_dir}/v={version}").select(*REGISTER_COLUMNS)
+
+
+def _live_version(spark: SparkSession, register_dir: str):
+    published = _read_if_there(lambda: spark.read.schema("n bigint, version string").json(f"{register_dir}/_current"))
+    return published.orderBy(F.desc("n")).first() if published else None
+
+
+def _publish(spark: SparkSession, register_dir: str, version: str) -> None:
+    live = _live_version(spark, register_dir)
+    row = spark.range(0, 1, 1, 1).select(F.lit(live.n + 1 if live else 1).alias("n"), F.lit(version).alias("version"))
+    row.write.mode("append").json(f"{register_dir}/_current")
 
 
 def read_current_register(spark: SparkSession, register_dir: str) -> DataFrame:
     """The live version of a versioned register."""
-    v = spark.read.schema("version string").json(f"{register_dir}/_current").first().version
-    return spark.read.parquet(f"{register_dir}/v={v}")
+    return spark.read.parquet(f"{register_dir}/v={_live_version(spark, register_dir).version}")
 
 
 def start_register(spark: SparkSession, incidents: DataFrame, register_dir: str) -> None:
     """Creates a versioned register from an incident table."""
     version = uuid.uuid4().hex
     incidents.write.mode("overwrite").parquet(f"{register_dir}/v={version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite") \
-        .json(f"{register_dir}/_current")
+    _publish(spark, register_dir, version)
 
 
 def mine_from_uploads(spark: SparkSession, files: DataFrame, run_dir: str, export_path: str,
                       t_seconds: float = 86400, r_km: float = 1.0) -> DataFrame:
     """The whole upload job: intake, latest record per report number, mining and the sectioned export.
 
-    Quarantined records stay in ``run_dir/intake``; the patterns are mined
-    into ``run_dir/mining`` (resumable), and the sectioned text export at
-    ``export_path`` is replaced. Returns the patterns.
+    Quarantined records stay in ``run_dir/intake``, and the records of all
+    files taken in there so far are mined. Each set of files has its own
+    mining folder in ``run_dir``, so a stopped run resumes and a run with
+    more files mines anew. The sectioned text export at ``export_path`` is
+    replaced. Returns the patterns.
     """
     records = intake_files(spark, files, f"{run_dir}/intake")
-    incidents = latest_records(records, files)
-    patterns = mine_patterns(spark, incidents, f"{run_dir}/mining", t_seconds, r_km)
+    taken = taken_files(spark, f"{run_dir}/intake")
+    known = (taken.select("file_id").distinct()
+                  .agg(F.count("file_id").alias("n"), F.coalesce(F.bit_xor(F.xxhash64("file_id")), F.lit(0)).alias("h")).first())
+    mining_dir = f"{run_dir}/mining-{known.n}-{known.h % 2**64:016x}"
+    patterns = mine_patterns(spark, latest_records(records, taken), mining_dir, t_seconds, r_km)
     write_sectioned(patterns, export_path)
     return patterns
