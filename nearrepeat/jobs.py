@@ -140,7 +140,7 @@ def type_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_sequence_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often each time-ordered category sequence occurs."""
-    return summaries.type_sequence_counts(summaries.type_sequences(_members(spark, folder)))
+    return summaries.type_sequence_counts(_members(spark, folder))
 
 
 def approx_span_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,53 +157,83 @@ def pattern_district_mix(patterns: DataFrame, incidents: DataFrame) -> DataFrame
                  .agg(F.count(F.lit(1)).alias("n_patterns"), F.max("size").alias("max_size")))
 
 
-def _int_div(a, b):
-    return ((a - a % b) / b).cast("bigint")
+def _div(a, b):
+    return F.call_function("div", a, b)
 
 
-def _nth_permutation(group, k):
-    """Categories of ``group`` (sorted members) in the ``k``-th order, by factorial-base decoding."""
-    init = F.struct(group.alias("rem"), k.alias("k"), F.array().cast("array<string>").alias("out"))
+def _repeated(df: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row ``times`` times, numbered from 0, in two steps so that no array holds all numbers."""
+    block = F.lit(1 << 16).cast("bigint")
+    start = F.col("_block") * block
+    return (df.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), _div(F.col(times) - 1, block))))
+              .withColumn(number, F.explode(F.sequence(start, F.least(F.col(times), start + block) - 1)))
+              .drop("_block"))
 
-    def step(st, _j):
-        f = F.factorial(F.size(st["rem"]) - 1)
-        idx = _int_div(st["k"], f).cast("int")
-        return F.struct(F.filter(st["rem"], lambda x, i: i != idx).alias("rem"), (st["k"] % f).alias("k"),
-                        F.concat(st["out"], F.array(st["rem"][idx]["category"])).alias("out"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(group)), init, step, lambda st: st["out"])
+def _tie_forms(members: DataFrame) -> DataFrame:
+    """``ids, form``: each pattern's categories by time, then name, with how many members came earlier.
+
+    Members with equal times have the same number, so patterns with equal
+    forms have equal sequences.
+    """
+    timed = members.groupBy("ids").agg(F.array_sort(F.collect_list(F.struct("occurred_at", "category"))).alias("m"))
+    earlier = lambda x: F.size(F.filter("m", lambda y: y["occurred_at"] < x["occurred_at"]))
+    return timed.select("ids", F.transform(
+        "m", lambda x: F.struct(earlier(x).alias("earlier"), x["category"].alias("category"))).alias("form"))
+
+
+def _with_sequences(forms: DataFrame) -> DataFrame:
+    """A row per distinct ``sequence`` of each ``form``, with how many orderings of its members give it (``copies``).
+
+    The q-th member of its category among p tied ones turns w distinct
+    sequences into w * p / q and each one's copies into q times as many.
+    Sequence number ``k`` is then decoded on its own row: its share of all
+    sequences points at the next member among the tied ones.
+    """
+    one = F.lit(1).cast("bigint")
+    same = lambda among, x: F.size(F.filter(among, lambda y: y.eqNullSafe(x)))
+
+    def count(st, i):
+        x = F.col("form")[i - 1]
+        q = same(F.slice("form", 1, i), x)
+        return F.struct(_div(st["ways"] * (i - x["earlier"]), q).alias("ways"), (st["copies"] * q).alias("copies"))
+
+    places = F.sequence(F.lit(1), F.size("form"))
+    counted = forms.withColumn("c", F.aggregate(places, F.struct(one.alias("ways"), one.alias("copies")), count))
+    rows = _repeated(counted.withColumn("ways", F.col("c.ways")).withColumn("copies", F.col("c.copies")).drop("c"), "ways", "k")
+
+    def take(st, _):
+        left, ways = st["left"], st["ways"]
+        tied = F.size(F.filter(left, lambda y: y["earlier"] == left[0]["earlier"]))
+        at = _div(st["k"] * tied, ways).cast("int")
+        x = left[at]
+        return F.struct(
+            F.filter(left, lambda y, i: i != at).alias("left"),
+            (st["k"] - _div(ways * (F.array_position(left, x) - 1), tied)).alias("k"),
+            _div(ways * same(left, x), tied).alias("ways"),
+            F.concat(st["out"], F.array(x["category"])).alias("out"))
+
+    start = F.struct(F.col("form").alias("left"), F.col("k"), F.col("ways"), F.array().cast("array<string>").alias("out"))
+    return rows.withColumn("sequence", F.aggregate(places, start, take, lambda st: st["out"])).drop("form", "ways", "k")
 
 
 def type_sequences(members: DataFrame) -> DataFrame:
     """Each pattern's member categories in time order, one row per ordering of tied times.
 
-    Members with equal times form tie groups; a pattern with groups of
-    sizes g1, g2, ... has g1!·g2!·... orderings, all listed, equal
-    sequences kept. Ordering number ``k`` is decoded on its own row: its
-    mixed-radix digits choose a permutation per group, and each digit is
-    turned into a permutation by factorial-base decoding. No row ever holds
-    more than one pattern's members, however many orderings there are.
+    A pattern with tied groups of sizes g1, g2, ... has g1!·g2!·...
+    orderings, all listed, equal sequences kept.
     """
-    groups = (members.groupBy("ids", "occurred_at")
-                     .agg(F.array_sort(F.collect_list(F.struct("incident_id", "category"))).alias("g"))
-                     .withColumn("g", F.when(F.size("g") <= 20, F.col("g"))
-                                 .otherwise(F.raise_error(F.lit("more than 20 tied members in one pattern"))))
-                     .withColumn("nperm", F.factorial(F.size("g")))
-                     .groupBy("ids")
-                     .agg(F.array_sort(F.collect_list(F.struct("occurred_at", "g", "nperm"))).alias("groups")))
-    one = F.lit(1).cast("bigint")
-    total = F.aggregate("groups", one, lambda acc, x: acc * x["nperm"])
-    radix = F.transform("groups", lambda x, i: F.aggregate(F.slice("groups", 1, i), one, lambda a, y: a * y["nperm"]))
-    rows = groups.select("ids", "groups", radix.alias("radix"),
-                         F.explode(F.sequence(F.lit(0).cast("bigint"), total - 1)).alias("k"))
-    seq = F.flatten(F.transform(
-        "groups", lambda x, i: _nth_permutation(x["g"], _int_div(F.col("k"), F.col("radix")[i]) % x["nperm"])))
-    return rows.select("ids", seq.alias("sequence"))
-
-
-def type_sequence_counts(sequences: DataFrame) -> DataFrame:
-    """``sequence, n``: how often each time-ordered category sequence occurs."""
-    return sequences.groupBy("sequence").agg(F.count(F.lit(1)).alias("n"))
+    return _repeated(_with_sequences(_tie_forms(members)), "copies", "copy").select("ids", "sequence")
+
+
+def type_sequence_counts(members: DataFrame) -> DataFrame:
+    """``sequence, n``: how often each time-ordered category sequence occurs over all orderings of tied times.
+
+    Patterns are counted by form first, so each distinct sequence of a form
+    is made once, however many patterns or orderings share it.
+    """
+    forms = _tie_forms(members).groupBy("form").agg(F.count(F.lit(1)).alias("patterns"))
+    return _with_sequences(forms).groupBy("sequence").agg(F.sum(F.col("patterns") * F.col("copies")).alias("n"))
 
 
 # DuckDB statements of the pattern summaries, each built on the patterns.

@@ -27,7 +27,7 @@ def test_type_sequences_match_brute_force(spark, data_dir):
     expected = _brute(rows)
     got = Counter((tuple(r.ids), tuple(r.sequence)) for r in summaries.type_sequences(members).collect())
     assert got == expected
-    counts = {tuple(r.sequence): r.n for r in summaries.type_sequence_counts(summaries.type_sequences(members)).collect()}
+    counts = {tuple(r.sequence): r.n for r in summaries.type_sequence_counts(members).collect()}
     per_seq = Counter()
     for (_, seq), n in expected.items():
         per_seq[seq] += n
@@ -43,3 +43,15 @@ def test_tied_members_give_factorial_orderings(spark):
                                           "occurred_at timestamp_ntz, lat double, lng double")
     seqs = [tuple(r.sequence) for r in summaries.type_sequences(members).collect()]
     assert len(seqs) == 6 and all(s[3] == "a" for s in seqs) and len(set(seqs)) == 6
+
+
+def test_many_tied_members_are_counted_without_listing_their_orderings(spark):
+    import datetime as dt
+    import math
+    t = dt.datetime(2015, 1, 1, 12)
+    ids, mixed = list(range(13)), list(range(20, 34))
+    rows = [(ids, i, "a", t) for i in ids] + [(mixed, i, "b" if i == 20 else None, t) for i in mixed]
+    members = spark.createDataFrame(rows, "ids array<bigint>, incident_id bigint, category string, occurred_at timestamp_ntz")
+    got = {tuple(r.sequence): r.n for r in summaries.type_sequence_counts(members).collect()}
+    places = {tuple("b" if i == k else None for i in range(14)): math.factorial(13) for k in range(14)}
+    assert got == {("a",) * 13: math.factorial(13)} | places
