@@ -10,8 +10,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from nearrepeat.llm import (chat_windows, decontamination, html_wrappers, line_dedup, near_duplicates, packing, pii,
                             quality_rules, repeated_passages, web_archive)
 from nearrepeat.llm.jobs import table
@@ -192,3 +194,29 @@ def test_members_of_a_zip64_directory():
     full = plain[:end] + wide + locator + struct.pack("<4sHHHHIIH", web_archive.END, 0, 0, 0xFFFF, 0xFFFF, 0xFFFFFFFF, 0xFFFFFFFF, 0)
     at, length = web_archive.members(io.BytesIO(full), len(full))["a.txt"]
     assert full[at:at + length] == b"hello"
+
+
+def test_empty_tables_give_empty_results(spark, docs, tmp_path):
+    none = spark.createDataFrame([], SCHEMA)
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    removed = line_dedup.repeated_lines(spark, none)
+    for found in (
+            quality_rules.quality(none), quality_rules.keep_good(none), pii.identifiers(none), html_wrappers.main_texts(pages),
+            packing.pack(none), chat_windows.chat_windows(turns, budget=200, history=70), near_duplicates.near_duplicates(spark, none),
+            web_archive.read_archives(web_archive.write_archives(spark, pages, str(tmp_path))),
+            decontamination.occurrences(none, benchmark), decontamination.keep_clean(none, benchmark),
+            repeated_passages.without_repeats(none), removed, line_dedup.without_lines(none, removed)):
+        assert found.collect() == []
+    assert decontamination.keep_clean(docs, benchmark).count() == len(TEXTS)
+
+
+def test_pipeline_drops_copies_and_benchmark_texts_and_keeps_clean_ones(spark, docs, tmp_path):
+    documents = docs.select("doc_id", "text", "lang", F.length("text").cast("long").alias("n_chars"), "kept")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    item = " ".join(TEXTS[8].split()[5:25])
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    unique = {7, *range(9, 19), *range(len(TEXTS) - 4, len(TEXTS))}
+    assert unique <= left and not left & {*range(7), 8, 19, 20, 21}
