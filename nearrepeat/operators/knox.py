@@ -30,7 +30,7 @@ def knox_table(incidents: DataFrame, max_km: float = 2.0, band_km: float = 0.2,
     time bands are whole days.
     """
     pts = usable_points(incidents)
-    pairs = near_pairs_of_points(pts, pts, max_days * 86400, max_km)
+    pairs = near_pairs_of_points(pts, pts, max_days * 86400, max_km, cell=2.0)
     per_km = 1.0 / band_km
     return (pairs.select((F.floor(F.col("dist_km") * F.lit(per_km)) / F.lit(per_km)).alias("d_band_km"),
                          F.floor(F.col("gap_s") / F.lit(86400.0)).cast("int").alias("t_band_days"))

@@ -66,7 +66,7 @@ def _cell_range(v: Column, lo, hi, size: float) -> Column:
 
 
 def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: float, t_hi_us: float,
-                    keys: tuple[str, ...] = ()) -> DataFrame:
+                    keys: tuple[str, ...] = (), cell: float = 4.0) -> DataFrame:
     """Candidate pairs for a space-time window join.
 
     ``probe`` and ``build`` are point tables with ``t, lat, lng``. Returns
@@ -75,11 +75,13 @@ def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: fl
     ``r_km``, plus some a little farther in space or time; columns of ``probe`` are suffixed
     ``_p`` and those of ``build`` ``_b``. The caller applies its exact
     predicate. ``keys`` are extra columns of both tables that must be equal;
-    they join alongside the cell and keep their names.
+    they join alongside the cell and keep their names. ``cell`` is a cell's width
+    in search radii: smaller cells give fewer candidates but more copies of
+    ``probe``, which pays where many points lie within reach.
     """
     width = max(float(t_hi_us - t_lo_us), 1.0)
-    cell_t = 2.0 * width
-    cell_s = 4.0 * max(float(r_km), 1e-6)
+    cell_t = cell / 2 * width
+    cell_s = cell * max(float(r_km), 1e-6)
     reach = float(r_km) * (1 + _SLACK) + _SLACK
     t_slack = 1.0
 
@@ -128,15 +130,15 @@ def near_pairs(incidents: DataFrame, t_seconds: float = 86400, r_km: float = 1.0
 
 
 def near_pairs_of_points(probe: DataFrame, build: DataFrame, t_seconds: float, r_km: float,
-                         with_time: bool = False) -> DataFrame:
+                         with_time: bool = False, cell: float = 4.0) -> DataFrame:
     """Near pairs between two point tables (``id, t, lat, lng``), smaller id first.
 
     Meant for the same table on both sides: keeping ``id_p < id_b`` then
     yields each unordered pair once. ``with_time`` adds ``t_a``, the time of
-    the ``id_a`` member.
+    the ``id_a`` member; ``cell`` is that of ``grid_candidates``.
     """
     t_us = float(t_seconds) * MICROS_PER_SECOND
-    c = grid_candidates(probe, build, r_km, -t_us, t_us)
+    c = grid_candidates(probe, build, r_km, -t_us, t_us, cell=cell)
     gap_us = F.abs(F.col("t_p") - F.col("t_b"))
     dist = haversine_km("lat_p", "lng_p", "lat_b", "lng_b")
     return (c.where(F.col("id_p") < F.col("id_b"))

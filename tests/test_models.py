@@ -9,8 +9,10 @@ from nearrepeat.session import read_table
 def test_series_link_model_beats_chance_on_later_pairs(spark, data_dir):
     inc = read_table(spark, f"{data_dir}/sf0.01", "incidents")
     _, scored = series_link_model(inc)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="linked").evaluate(scored)
+    known = scored.where("linked is not null")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="linked").evaluate(known)
     assert auc > 0.6
+    assert scored.where("linked is null and score between 0 and 1").count() > known.count()
 
 
 def test_hotspot_forecast_one_row_per_district(spark, data_dir):

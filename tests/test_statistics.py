@@ -1,5 +1,6 @@
 """Approximate and statistical queries checked against exact answers on the test tables."""
 
+import datetime as dt
 import glob
 import tempfile
 import xml.etree.ElementTree as ET
@@ -12,7 +13,7 @@ from nearrepeat.operators import knox, sketches, summaries
 from nearrepeat.operators.proximity import near_pairs
 from nearrepeat.plans.sweeps import saved_run_diff
 from nearrepeat.session import read_table
-from nearrepeat.sources.kml import point_placemarks, write_kml
+from nearrepeat.sources.kml import path_placemarks, point_placemarks, write_kml
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,13 @@ def test_kml_documents_are_well_formed(spark, incidents):
         root = ET.fromstring(open(d, encoding="utf-8").read())
         total += len(root.findall(".//{http://www.opengis.net/kml/2.2}Placemark"))
     assert len(docs) >= 2 and total == marks.count()
+
+
+def test_case_paths_are_lines_in_time_order(spark):
+    at = lambda day: dt.datetime(2015, 1, day)
+    rows = [(1, "c", at(3), 25.3, 121.3), (2, "c", at(1), 25.1, 121.1), (3, "c", at(2), 25.2, 121.2),
+            (4, "alone", at(1), 25.0, 121.0), (5, None, at(1), 25.0, 121.0), (6, "c", None, 25.0, 121.0)]
+    found = path_placemarks(spark.createDataFrame(rows, "incident_id long, case_id string, occurred_at timestamp_ntz, lat double, lng double"))
+    lines = {r.key: ET.fromstring(r.xml).findtext("LineString/coordinates") for r in found.collect()}
+    assert lines == {"l2": "121.1000000,25.1000000,0.000000 121.2000000,25.2000000,0.000000",
+                     "l3": "121.2000000,25.2000000,0.000000 121.3000000,25.3000000,0.000000"}
