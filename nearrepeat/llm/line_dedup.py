@@ -1,9 +1,12 @@
 """Removal of lines that repeat across a corpus, word for word or nearly so.
 
-Equal lines form a class. The classes' sets of eight-character shingles are
-compared by MinHash: bands with high recall bring similar lines together, their
-texts are compared exactly, and union-find gathers linked lines into components.
-Of each component the first line stays, by document id and line number.
+Equal lines form a class, however short they are. Classes of longer lines are
+linked in two ways. Their sets of eight-character shingles are compared by MinHash:
+bands with high recall bring similar lines together, and their texts are compared
+exactly. Lines that differ in one word have half of their words in common at the
+beginning or the end; those that do are compared with each word masked in turn.
+Union-find gathers linked lines into components. Of each component the first line
+stays, by document id and line number.
 """
 
 from __future__ import annotations
@@ -17,19 +20,21 @@ from pyspark.sql import functions as F
 
 from nearrepeat.llm import groups, minhash
 from nearrepeat.llm.near_duplicates import BLOCK, exact_links
-from nearrepeat.llm.textarrays import BYTE_BASE, mixed, slices, span_codes
+from nearrepeat.llm.textarrays import BYTE_BASE, WORD_BASE, mixed, powers, runs, slices, span_codes
 from nearrepeat.session import new_run_dir
 
 SHINGLE_CHARACTERS = 8
-#: Shorter lines, such as greetings or blank ones, repeat for good reasons and are left alone.
+#: In shorter lines a small change is a large part of the line, so only equal ones count as repeats.
 LEAST_CHARACTERS = 20
 SIMILARITY = 0.85
 #: Ten bands of five find a pair at the limit with a probability of 0.997.
 HASHES, ROWS_PER_BAND = 50, 5
+#: Two lines that differ in one word are alike if it takes at most one part in so many of either.
+PARTS_PER_WORD = 4
 
 
 class Lines:
-    """The lines of some texts that are long enough to compare."""
+    """The lines of some texts that have a word, and their words."""
 
     def __init__(self, texts: list[str | None]):
         texts = [t or "" for t in texts]
@@ -40,8 +45,37 @@ class Lines:
         heads = np.cumsum([0] + [len(t) + 1 for t in texts])
         self.rows = np.searchsorted(heads, self.starts, side="right") - 1
         self.numbers = np.arange(len(self.starts)) - np.searchsorted(self.starts, heads)[self.rows]
-        long = self.ends - self.starts >= LEAST_CHARACTERS
-        self.starts, self.ends, self.rows, self.numbers = (x[long] for x in (self.starts, self.ends, self.rows, self.numbers))
+        inside = np.zeros(len(self.characters) + 2, bool)
+        inside[1:-1] = (self.characters != 32) & ((self.characters < 9) | (self.characters > 13))
+        self.word_starts = np.flatnonzero(inside[1:] & ~inside[:-1])
+        self.word_ends = np.flatnonzero(inside[:-1] & ~inside[1:])
+        self.keep(np.searchsorted(self.word_starts, self.ends) > np.searchsorted(self.word_starts, self.starts))
+
+    def keep(self, which: np.ndarray) -> None:
+        self.starts, self.ends, self.rows, self.numbers = (x[which] for x in (self.starts, self.ends, self.rows, self.numbers))
+
+    @property
+    def long(self) -> np.ndarray:
+        """Which lines are long enough to be compared with lines that are not equal."""
+        return self.ends - self.starts >= LEAST_CHARACTERS
+
+    def codes(self) -> np.ndarray:
+        return span_codes(self.characters, self.starts, self.ends, BYTE_BASE).view(np.int64)
+
+    def halves(self) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of the first and the last half of each line's words, and the lines they belong to.
+
+        A line with an even number of words also has those of the next shorter line.
+        """
+        words = span_codes(self.characters, self.word_starts, self.word_ends, BYTE_BASE)
+        first, end = np.searchsorted(self.word_starts, self.starts), np.searchsorted(self.word_starts, self.ends)
+        keys, lines = [], []
+        for half, which in (((end - first) // 2, end > first), ((end - first) // 2 - 1, (end - first) % 2 == 0)):
+            at = np.flatnonzero(which & (half > 0))
+            for side, start in enumerate((first[at], end[at] - half[at])):
+                keys.append(mixed(span_codes(words, start, start + half[at], WORD_BASE) + np.uint64(side)))
+                lines.append(at)
+        return np.concatenate(keys).view(np.int64), np.concatenate(lines)
 
     def text(self, i: int) -> str:
         return self.characters[self.starts[i]:self.ends[i]].tobytes().decode("utf-32-le")
@@ -71,11 +105,25 @@ class Lines:
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         lines = Lines(batch.column("text").to_pylist())
+        long, ids, numbers, codes = lines.long, batch.column("id").take(pa.array(lines.rows)), lines.numbers, lines.codes()
+        lines.keep(long)
         keys = minhash.band_keys(lines.minima(), ROWS_PER_BAND)
+        halves, at = lines.halves()
         yield pa.record_batch({
-            "id": batch.column("id").take(pa.array(lines.rows)), "line": lines.numbers,
-            "code": span_codes(lines.characters, lines.starts, lines.ends, BYTE_BASE).view(np.int64),
-            "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())})
+            "id": ids, "line": numbers, "code": codes,
+            "bands": lists(keys.ravel(), long * keys.shape[1]),
+            "halves": lists(halves[np.argsort(at, kind="stable")], spread(np.bincount(at, minlength=len(lines.rows)), long))})
+
+
+def spread(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at the marked places, and 0 at the others."""
+    out = np.zeros(len(places), np.int64)
+    out[places] = values
+    return out
+
+
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
 def line_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +134,30 @@ def line_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return minhash.distinct_sets(np.repeat(lines.rows, sizes), mixed(lines.shingles(np.uint64)[at]), len(column))
 
 
+def masked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Codes of each line with one word masked, or with a mask between two words.
+
+    Lines share one if a word was replaced, added or left out.
+    """
+    for batch in slices(batches):
+        words = runs(batch.column("text"))
+        n, first, counts = len(words.codes), words.first, words.counts
+        up, down = powers(WORD_BASE, n + 1), powers(pow(WORD_BASE, -1, 1 << 64), n + 1)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(words.codes * up[:n], out=sums[1:])
+        sizes = np.diff(words.bounds)[words.rows]
+        at = np.flatnonzero(PARTS_PER_WORD * (words.ends - words.starts) <= sizes)
+        gap_rows = np.repeat(np.arange(len(counts)), counts + 1)
+        gaps = np.arange(len(gap_rows)) - gap_rows
+        rows = np.concatenate([words.rows[at], gap_rows])
+        before = sums[np.concatenate([at, gaps])] - sums[first[rows]]
+        after = np.concatenate([sums[first[words.rows[at] + 1]] - sums[at + 1],
+                                (sums[first[gap_rows + 1]] - sums[gaps]) * np.uint64(WORD_BASE)])
+        place = np.concatenate([at, gaps]) - first[rows]
+        keys = mixed(mixed((before + after) * down[first[rows]]) + place.astype(np.uint64))
+        yield pa.record_batch({"key": keys.view(np.int64), "code": batch.column("id").take(pa.array(rows))})
+
+
 def star_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from the first code of each key to the others, from rows sorted by both."""
     held_key, held_code = None, None
@@ -114,22 +186,30 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     """
     run = new_run_dir(spark, "repeated-lines")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    lines = groups.stored(spark, texts.mapInArrow(sign, "id long, line long, code long, bands array<long>"), f"{run}/lines")
-    keys = lines.select("code", F.explode("bands").alias("key"))
-    close = keys.repartition("key").sortWithinPartitions("key", "code").mapInArrow(star_links, "a long, b long")
-    families = groups.components(spark, close, f"{run}/families")
+    lines = groups.stored(spark, texts.mapInArrow(
+        sign, "id long, line long, code long, bands array<long>, halves array<long>"), f"{run}/lines")
+
+    def sharing(keys: DataFrame) -> DataFrame:
+        return keys.repartition("key").sortWithinPartitions("key", "code").mapInArrow(star_links, "a long, b long")
+
+    families = groups.components(spark, sharing(lines.select("code", F.explode("bands").alias("key"))), f"{run}/families")
+    half_equal = sharing(lines.select("code", F.explode("halves").alias("key"))).select(F.explode(F.array("a", "b")).alias("id"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Lines(batch.column("text").to_pylist())
-            codes, at = np.unique(span_codes(found.characters, found.starts, found.ends, BYTE_BASE).view(np.int64), return_index=True)
+            found.keep(found.long)
+            codes, at = np.unique(found.codes(), return_index=True)
             yield pa.record_batch({"id": codes, "text": pa.array([found.text(i) for i in at], pa.string())})
 
     families = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
-    own = texts.mapInArrow(members, "id long, text string").join(families.hint("merge"), "id").dropDuplicates(["id"])
-    sure = groups.in_blocks(own.select("family", "id", "text"), "family", "id", BLOCK).mapInArrow(
+    wanted = families.union(half_equal.withColumn("family", F.lit(None).cast("long"))).groupBy("id").agg(F.max("family").alias("family"))
+    own = groups.stored(spark, texts.mapInArrow(members, "id long, text string").join(
+        wanted.hint("merge"), "id").dropDuplicates(["id"]), f"{run}/members")
+    similar = groups.in_blocks(own.where("family is not null").select("family", "id", "text"), "family", "id", BLOCK).mapInArrow(
         exact_links(round(100 * similarity), line_sets, ["family", "lo", "hi"]), "a long, b long")
-    found = groups.components(spark, sure, f"{run}/components").select(F.col("node").alias("code"), "component")
+    edited = sharing(own.select("id", "text").mapInArrow(masked_lines, "key long, code long"))
+    found = groups.components(spark, similar.union(edited), f"{run}/components").select(F.col("node").alias("code"), "component")
     classes = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first")).join(found, "code", "left").select(
         "code", "first", F.coalesce("component", "code").alias("component"))
     firsts = classes.groupBy("component").agg(F.min("first").alias("kept"))

@@ -67,9 +67,44 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
     assert got == {i: (len(sets[i]), c, c == i) for i, c in enumerate(linked(sets, 75))}
 
 
+def one_word_apart(a, b):
+    """Whether a word of at most a quarter of its line was replaced, added or left out."""
+    x, y = sorted((a.split(), b.split()), key=len)
+    if len(y) - len(x) > 1 or len(x) < 2:
+        return False
+    short = lambda w, line: 4 * len(w.encode()) <= len(line.encode())
+    longer = max((a, b), key=lambda t: len(t.split()))
+    if len(x) < len(y):
+        return any(x == y[:i] + y[i + 1:] and short(y[i], longer) for i in range(len(y)))
+    differ = [i for i in range(len(x)) if x[i] != y[i]]
+    return len(differ) == 1 and all(short(t.split()[differ[0]], t) for t in (a, b))
+
+
+def linked_lines(lines):
+    sets = [{line[k:k + 8] for k in range(len(line) - 7)} for line in lines]
+    parent = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if a == b or min(len(a), len(b)) >= 20 and (
+                    100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) or one_word_apart(a, b)):
+                x, y = parent[i], parent[j]
+                parent = [min(x, y) if p in (x, y) else p for p in parent]
+    return parent
+
+
+def test_short_and_slightly_edited_lines_are_repeats(spark, docs):
+    # Notices made up for the test.
+    texts = ["Read more.\nThe library opens at nine on day 14 of this month for all members.\n\nChapter 1",
+             "Read more.\nThe library opens at nine on day 27 of this month for all members.\n\nChapter 2",
+             "The library opens at nine on day 14 of this month for all new members.\nThe library opens at noon and closes early today.",
+             "We open the doors of the old mill every Sunday morning.\nWe open doors of the old mill every Sunday morning."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(spark, rows).collect()} == {(1, 0, 0, 0), (1, 1, 0, 1), (2, 0, 0, 1), (3, 1, 3, 0)}
+
+
 def test_repeated_lines_equal_all_pairs(spark, docs):
-    lines = [(i, n, line) for i, t in enumerate(TEXTS) for n, line in enumerate((t or "").split("\n")) if len(line) >= 20]
-    found = linked([{line[k:k + 8] for k in range(len(line) - 7)} for *_, line in lines], 85)
+    lines = [(i, n, line) for i, t in enumerate(TEXTS) for n, line in enumerate((t or "").split("\n")) if line.strip()]
+    found = linked_lines([line for *_, line in lines])
     want = {(*lines[i][:2], *lines[c][:2]) for i, c in enumerate(found) if c != i}
     removed = line_dedup.repeated_lines(spark, docs)
     assert {tuple(r) for r in removed.collect()} == want
