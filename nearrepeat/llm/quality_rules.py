@@ -32,8 +32,9 @@ SYMBOLS = b"#*$%&|<>"
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
 LEAST_CHARACTERS, LEAST_WORDS = 200, 50
-#: Largest distances that ordinary documents of a language have from its reference.
-MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.5
+#: Largest distances that ordinary documents of a language have from its reference. A text
+#: without any common word has a word distance of 0.38 or more.
+MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.31
 
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
           "character_distance double, word_distance double, kept boolean")

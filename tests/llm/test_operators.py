@@ -155,6 +155,16 @@ def test_quality_counts_and_verdict(docs):
     assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_long_texts_without_common_words_are_rejected(spark, docs):
+    rng = random.Random(4)
+    # Each text has the share of common words that ordinary English has; the last is a made-up word list.
+    names = ["".join(rng.choices("bcdfglmnprst", k=3)) + "a" + rng.choice("klmnprst") for _ in range(900)]
+    ordinary = [" ".join(rng.choice(ENGLISH[:20]) if rng.random() < 0.3 else rng.choice(names) for _ in range(200)) for _ in range(60)]
+    rows = list(enumerate([*ordinary, " ".join(rng.sample(names, 200))]))
+    table = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.quality(table).collect() if not r.kept} == {60}
+
+
 def test_packing_keeps_every_token_once(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found, room = {}, {}
