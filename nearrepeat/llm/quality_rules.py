@@ -4,7 +4,8 @@ A document's characters (by class) and its words (common words of its language)
 are counted and both shares are compared with those of its language by
 Jensen-Shannon distance. The language references are sums over all documents of
 a table. Short texts give no reliable shares, so each comparison has a least
-length. Two plain rules come first: too few words, or too many repeated ones.
+length, and it is left out where a language has too few documents or no list of
+common words. Two plain rules come first: too few words, or too many repeated ones.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ COMMON_WORDS = {
     "es": "con de del el en es la las los no para por que se su un una y".split(),
     "fr": "au dans de des du elle en est et il la le les par pas pour que qui sur un une".split(),
 }
-ANY_LANGUAGE = ""
 WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
 CLASSES = ("lower case", "upper case", "digits", "white space", "punctuation", "symbols", "other scripts")
 SYMBOLS = b"#*$%&|<>"
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
 LEAST_CHARACTERS, LEAST_WORDS = 200, 50
+#: A language with fewer documents has no reliable reference.
+LEAST_DOCUMENTS = 30
 #: Largest distances that ordinary documents of a language have from its reference. A text
 #: without any common word has a word distance of 0.38 or more.
 MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.31
@@ -107,23 +109,25 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[np.ndarray]]:
-    """Mean character and word shares of each language with a list of common words, and of all documents.
+    """Mean character and word shares of each language that has enough documents with text.
 
-    Every document counts alike. The result has a row per listed language, however large the table is.
+    Every document counts alike. The result has a row per language, however large the table is.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {lang: np.zeros(len(CLASSES) + len(WORDS) + 1) for lang in (*COMMON_WORDS, ANY_LANGUAGE)}
+        sums: dict[str, np.ndarray] = {}
         for batch in slices(batches):
             shares = np.hstack([c / np.maximum(c.sum(1, keepdims=True), 1) for c in histograms(batch.column("text"))])
             langs = np.array(batch.column("lang").to_pylist(), object)
-            for lang in COMMON_WORDS:
-                sums[lang] += shares[langs == lang].sum(0)
-            sums[ANY_LANGUAGE] += shares.sum(0)
-        yield pa.record_batch({"lang": list(sums), "sums": [s.tolist() for s in sums.values()]})
+            shares = np.column_stack([shares, shares.any(1)])
+            for lang in set(langs) - {None}:
+                sums[lang] = sums.get(lang, 0) + shares[langs == lang].sum(0)
+        yield pa.record_batch({"lang": pa.array(list(sums), pa.string()),
+                               "sums": pa.array([s.tolist() for s in sums.values()], pa.list_(pa.float64()))})
 
     parts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).mapInArrow(add, "lang string, sums array<double>")
     size = len(CLASSES) + len(WORDS) + 1
-    total = parts.groupBy("lang").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(size)])
+    total = parts.groupBy("lang").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(size + 1)])
+    total = total.where(F.col(f"s{size}") >= LEAST_DOCUMENTS).drop(f"s{size}")
     out = {}
     for row in total.collect():
         sums = np.array(row[1:], float)
@@ -132,16 +136,24 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def judged(texts: pa.Array, langs: list[str | None], references: dict[str, list[np.ndarray]]) -> dict[str, np.ndarray]:
-    """The base counts, distances and verdict of each text."""
+    """The base counts, distances and verdict of each text; a distance without a reference is not a number.
+
+    Long texts of scripts that need no spaces are not held to have too few words.
+    """
     out = base_rules(texts)
     failed = (out["n_words"] < 10) | (100 * out["n_repeat_words"] > 20 * out["n_words"])
-    own = [references[lang if lang in COMMON_WORDS else ANY_LANGUAGE] for lang in langs]
-    kept = ~failed
-    for name, counts, part, least, most in zip(
-            ("character_distance", "word_distance"), histograms(texts), (0, 1),
-            (LEAST_CHARACTERS, LEAST_WORDS), (MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE)):
-        out[name] = distance(counts, np.array([r[part] for r in own]).reshape(len(langs), -1))
-        kept &= (counts.sum(1) < least) | (out[name] <= most)
+    found = histograms(texts)
+    characters = found[0].sum(1)
+    unspaced = (out["n_words"] < 10) & (characters >= LEAST_CHARACTERS) & (2 * found[0][:, CLASSES.index("other scripts")] > characters)
+    kept = ~failed | unspaced
+    for name, counts, part, least, most, known in zip(
+            ("character_distance", "word_distance"), found, (0, 1),
+            (LEAST_CHARACTERS, LEAST_WORDS), (MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE), (references, references.keys() & COMMON_WORDS)):
+        has = np.array([lang in known for lang in langs], bool)
+        out[name] = np.full(len(langs), np.nan)
+        if has.any():
+            out[name][has] = distance(counts[has], np.array([references[lang][part] for lang in langs if lang in known]))
+        kept &= (counts.sum(1) < least) | ~has | (out[name] <= most)
     return out | {"base_failed": failed, "kept": kept}
 
 
@@ -149,7 +161,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     """The rules' counts, distances and verdict for each document, in one row each.
 
     Only the three named columns are read. A null text counts as empty and
-    fails; a null or unlisted language is compared with all documents together.
+    fails; a distance is null where the language has no reliable reference.
     """
     references = language_references(docs, text_col, lang_col)
 
@@ -157,7 +169,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         names = [f.split()[0] for f in FIELDS.split(", ")]
         for batch in slices(batches):
             found = judged(batch.column("text"), batch.column("lang").to_pylist(), references)
-            yield pa.record_batch({"id": batch.column("id")} | {n: pa.array(found[n]) for n in names})
+            yield pa.record_batch({"id": batch.column("id")} | {n: pa.array(found[n], from_pandas=True) for n in names})
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))

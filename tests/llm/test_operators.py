@@ -165,6 +165,22 @@ def test_long_texts_without_common_words_are_rejected(spark, docs):
     assert {r.doc_id for r in quality_rules.quality(table).collect() if not r.kept} == {60}
 
 
+def prose(rng, words, n=120):
+    return " ".join(rng.choice(words) + rng.choice(words) if i % 3 else rng.choice(words) for i in range(n))
+
+
+ENGLISH = "the of and to in is that it was for on are with as this be by from or a house river letter morning garden".split()
+
+
+def test_every_language_is_compared_with_its_own_documents(spark, docs):
+    rng = random.Random(3)
+    russian = "дом река письмо утро сад дорога город вечер книга окно зима лето поле лес море".split()
+    rows = [(prose(rng, ENGLISH), "en") for _ in range(80)] + [(prose(rng, russian), "ru") for _ in range(40)]
+    rows += [("".join(rng.choices("天地人山水火木金土日月星雨雪风云花草", k=300)), "zh"), (prose(rng, russian), None), ("#$% &|< " * 9 + prose(rng, list("0123456789"), 150), "ru")]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.quality(table).collect() if not r.kept} == {122}
+
+
 def test_packing_keeps_every_token_once(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found, room = {}, {}
