@@ -44,8 +44,6 @@ RULES = (
     (re.compile(rf"{_open}at{_close}|\s+at\s+(?=[a-z0-9-]+{_dot}[a-z])", re.I), "@"),
     (re.compile(_dot, re.I), "."),
 )
-DISGUISE = re.compile(rf"(?<![a-z])dot(?![a-z])|{_open}at{_close}", re.I)
-DIGIT_WORDS = re.compile(rf"(?<![a-z]){_digit}(?:[\s-]+{_digit}){{2,}}(?![a-z])", re.I)
 
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
 
@@ -82,6 +80,13 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def rewritten(text: str) -> str:
+    """The text after all rules."""
+    for pattern, by in RULES:
+        text = pattern.sub((lambda m: SPELLED[m[0].lower()]) if by is None else by, text)
+    return text
+
+
 class Rewritten:
     """A text after some rules, with the source span of each character."""
 
@@ -104,10 +109,11 @@ class Rewritten:
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that show only after rewriting; none overlaps a plain one."""
     look_alike = not text.isascii() and LOOK_ALIKE.search(text)
-    if not (look_alike or DISGUISE.search(text) or DIGIT_WORDS.search(text)):
-        return []
     new = Rewritten(text.translate(LOOK_ALIKES) if look_alike else text)
     forms = plain_spans(new.text) if look_alike else []
+    short = rewritten(new.text)
+    if not forms and (short == text or not plain_spans(short)):  # so the characters' places are not needed
+        return []
     for pattern, by in RULES:
         new.apply(pattern, by)
     found = forms + [(new.starts[s], kind, new.ends[e - 1]) for s, kind, e in plain_spans(new.text)]
