@@ -9,6 +9,7 @@ free room finds in logarithmic time.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -32,23 +33,26 @@ _encoders: dict[int, tiktoken.Encoding] = {}
 
 
 def ranks(tokenizer_file: str | None) -> bytes:
-    """The rank file of a byte-level BPE vocabulary, to be sent to the tasks (about a megabyte)."""
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        return f.read()
+    """The ranks of a byte-level BPE vocabulary and, after a blank line, its added tokens, to be sent to the tasks (about a megabyte)."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as f, open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+        added = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
+        return f.read().rstrip() + b"\n\n" + json.dumps(added).encode()
 
 
 def encoded(texts: list[str], model: bytes) -> list[bytes]:
     """Each text's token ids as little-endian 32-bit numbers."""
     key = zlib.crc32(model)
     if key not in _encoders:
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, model.splitlines())}
-        _encoders[key] = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        lines, _, added = model.partition(b"\n\n")
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+        _encoders[key] = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=json.loads(added))
     return [token_ids(_encoders[key], t) for t in texts]
 
 
 def token_ids(encoder: tiktoken.Encoding, text: str) -> bytes:
     try:
-        return encoder.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
     except ValueError:
         parts = LONG_SPACE.split(text)
         if len(parts) == 1:
@@ -107,7 +111,9 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
     power of two) and ``token_ids`` (little-endian 32-bit numbers). Each document
     ends with token 1, so a null or empty text has that one. Only the two named
     columns are read. ``tokenizer_file`` has a byte-level BPE vocabulary as ranks; by
-    default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names. The .json
+    file of the same name beside it lists the added tokens, such as <|endoftext|>,
+    which have their own ids in texts too.
     """
     model = ranks(tokenizer_file)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0

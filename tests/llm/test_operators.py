@@ -194,6 +194,15 @@ def test_packing_keeps_every_token_once(docs):
         assert [a for a, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_added_tokens_in_texts_have_their_own_id(spark, docs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one  <|endoftext|>  two<|endoftext|><|endoftext|>\n", "<|endoftext|>", "<|endoftext|" + " " * 60000 + "<|endoftext|> x"]
+    got = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in packing.pack(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), capacity=1 << 17).collect()}
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+    assert got[1] == [50256, 1]
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     assert packing.first_fit_decreasing(np.array([6, 5, 4, 3, 2]), 10).tolist() == [0, 1, 0, 1, 1]
 
