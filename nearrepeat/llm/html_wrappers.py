@@ -35,8 +35,12 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 BLOCKS = set("address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section "
              "summary table tbody td tfoot th thead title tr ul".split())
-#: Blocks that end by themselves, so their end tags say nothing.
-OPEN_ENDED = set("caption dd dt hr li p tbody td tfoot th thead tr".split())
+#: Blocks whose end tags may be left out, and the open blocks that each of them ends when it begins.
+ENDS = {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "li": {"li"}, "td": {"td", "th", "caption"}, "th": {"td", "th", "caption"},
+        "tr": {"tr", "td", "th", "caption"}} | dict.fromkeys(("tbody", "tfoot", "thead"), {"tbody", "tfoot", "thead", "tr", "td", "th", "caption"})
+OPEN_ENDED = {"caption", "hr", "p", *ENDS}
+#: Blocks inside which such a beginning or end has no effect on the blocks around them.
+CONTAINERS = set("dl menu ol table ul".split())
 MAIN = {"article", "main"}
 ASIDE = set("aside button dialog footer form head header menu nav title".split())
 #: Words in class, id and role that mark what stands beside the main text.
@@ -67,8 +71,25 @@ def label(tag: str, attributes: str) -> str:
 
 
 def stream(page: str) -> tuple[list[str], list[str]]:
-    """The page's block tags and slots, and the slots' texts with white space as single spaces."""
+    """The page's block tags and slots, and the slots' texts with white space as single spaces.
+
+    Of blocks whose end tags may be left out, the end is told where the block has marking words, with or without the tag.
+    """
     tokens, texts, held = [], [], []
+    open_blocks: list[tuple[str, bool]] = []
+
+    def end(tags: set[str], outermost: bool = False) -> None:
+        found = None
+        for n in range(len(open_blocks) - 1, -1, -1):
+            if open_blocks[n][0] in tags:
+                found = n
+                if not outermost:
+                    break
+            elif open_blocks[n][0] in CONTAINERS and tags <= OPEN_ENDED:
+                break
+        if found is not None:
+            tokens.extend("/" + tag for tag, marked in reversed(open_blocks[found:]) if marked)
+            del open_blocks[found:]
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -84,10 +105,20 @@ def stream(page: str) -> tuple[list[str], list[str]]:
             tag = m["tag"].lower()
             if tag in BLOCKS:
                 close()
-                if not m["end"]:
+                if m["end"]:
+                    end({tag})
+                    if tag not in OPEN_ENDED:
+                        tokens.append("/" + tag)
+                elif tag == "hr":
+                    end({"p"})
+                    tokens.append(tag)
+                else:
+                    if tag != "button" and open_blocks and open_blocks[-1][0] == "p":
+                        end({"p"})
+                    if tag in ENDS:
+                        end(ENDS[tag], outermost=True)
                     tokens.append(label(tag, m["attributes"]))
-                elif tag not in OPEN_ENDED:
-                    tokens.append("/" + tag)
+                    open_blocks.append((tag, tag in OPEN_ENDED and "." in tokens[-1]))
             elif tag == "br":
                 held.append(" ")
     close()
@@ -177,9 +208,7 @@ def main_items(wrapper: list[Item]) -> list[bool]:
                 at = next((n for n in range(len(open_blocks) - 1, -1, -1) if open_blocks[n][0] == tag[1:]), None)
                 if at is not None:
                     del open_blocks[at:]
-            else:
-                if tag in OPEN_ENDED and open_blocks and open_blocks[-1][0] in OPEN_ENDED:
-                    open_blocks.pop()
+            elif words or tag not in OPEN_ENDED:
                 open_blocks.append((tag, tag in ASIDE or bool(set(words) & ASIDE_WORDS), tag in MAIN or bool(set(words) & MAIN)))
         out.append(found)
     return out

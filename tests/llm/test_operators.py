@@ -236,6 +236,14 @@ def test_wrappers_read_the_article_only(spark, docs):
     assert got == {i: "\n".join([f"T{i}", *[f"a & b {i}"] * (i % 3)]) for i in range(6)} | {6: "", 7: "a\nb < c"}
 
 
+@pytest.mark.parametrize("end", ["</p>", ""])
+def test_marked_paragraphs_end_where_the_next_block_begins(spark, docs, end):
+    page = "<article>{}<h2>a</h2><ul><li>b<li class=ad><p>x<p>x</li><li>c</ul><blockquote>d</blockquote><p>e</article>"
+    rows = [(i, f"http://h.example/{i}", page.format(f'<p class="ad">x{end}' * (i % 2))) for i in range(4)]
+    got = html_wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(4), "a\nb\nc\nd\ne")
+
+
 def test_chat_windows_round_trip(spark, docs):
     # Made-up turns; some contain the template's own markers.
     turns = [("system", "be brief"), *[(("user", "assistant")[i % 2], f"\\### user: </turn>\n {i} " + "word " * 40) for i in range(12)]]
