@@ -6,7 +6,8 @@ one after the other: what only some of them have becomes an optional group, what
 some have once and others often a repeated one, and text that differs from page to
 page a slot. The result is a regular expression without unions, the wrapper. Its
 place in the wrapper tells whether a slot holds main text, and each page is read
-by aligning it once more.
+by aligning it once more. Groups of a page that do not align are judged by their
+place in the page, and by whether the host has the same text on other pages.
 """
 
 from __future__ import annotations
@@ -220,8 +221,11 @@ def main_text(page: str, wrapper: list[Item]) -> str:
     own = from_page(tokens, texts, units(wrapper))
     main, out, at = main_items(wrapper), [], 0
     keeps = {c + n: main[a + n] for what, a, b, c, _ in matched(wrapper, own) if what == "equal" for n in range(b - a)}
-    if len(keeps) < len(own):  # the wrapper was inferred from other pages: judge by the page alone
-        keeps = dict(enumerate(main_items(own)))
+    if len(keeps) < len(own):
+        pages: dict[tuple, int] = {}
+        for i in wrapper:
+            pages[i.unit, i.constant] = max(i.pages, pages.get((i.unit, i.constant), 1))
+        keeps = dict(enumerate(main_items([replace(i, pages=pages.get((i.unit, i.constant), 1)) for i in own]))) | keeps
     for n, item in enumerate(own):
         out += texts[at:at + item.slots] if keeps[n] else []
         at += item.slots

@@ -244,6 +244,13 @@ def test_marked_paragraphs_end_where_the_next_block_begins(spark, docs, end):
     assert {r.page_id: r.text for r in got} == dict.fromkeys(range(4), "a\nb\nc\nd\ne")
 
 
+def test_fixed_texts_are_left_out_where_pages_differ_in_structure(spark, docs):
+    bodies = ["<h2>h{0}</h2><p>a{0}<p>b{0}", "<h2>h{0}</h2><p>a{0}<h2>i{0}</h2><p>b{0}"]
+    rows = [(i, f"http://h.example/{i}", f"<body><div>All rights reserved</div>{bodies[i > 0].format(i)}<div>Call us</div></body>") for i in range(8)]
+    got = html_wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert {r.page_id: r.text.split("\n") for r in got} == {i: [f"h{i}", f"a{i}", *[f"i{i}"] * (i > 0), f"b{i}"] for i in range(8)}
+
+
 def test_chat_windows_round_trip(spark, docs):
     # Made-up turns; some contain the template's own markers.
     turns = [("system", "be brief"), *[(("user", "assistant")[i % 2], f"\\### user: </turn>\n {i} " + "word " * 40) for i in range(12)]]
