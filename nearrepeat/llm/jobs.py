@@ -12,7 +12,8 @@ import nearrepeat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearrepeat.llm import decontamination, html_wrappers, line_dedup, near_duplicates, packing, pii, quality_rules, repeated_passages, web_archive
+from nearrepeat.llm import (bpe, decontamination, html_wrappers, line_dedup, near_duplicates, packing, phrases, pii, quality_rules,
+                            repeated_passages, web_archive, whitening)
 from nearrepeat.session import new_run_dir, read_table
 
 
@@ -85,3 +86,21 @@ def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page and its length."""
     return html_wrappers.main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def word_pieces_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, with digests of their ids and of the text decoded from them."""
+    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents")))
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than apart."""
+    return phrases.collocations(spark, table(spark, folder, "documents"))
+
+
+def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened values along the strongest principal components."""
+    return whitening.whitened(table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
