@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,34 +101,39 @@ def in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def mined_shards(sizes: list[int], inner: int, table: Callable[[], np.ndarray | None], support: int, total: int, parts: int):
-    """A task's part in mining: each shard's locally frequent phrases as packed keys and counts, per part."""
+    """A task's part in mining: each shard's locally frequent phrases as packed keys and counts, per part.
+
+    A shard keeps back up to ``unseen`` finds of the phrases that it doesn't report, so it
+    tells that number, and counts only what it found beyond it.
+    """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=SHARD_BYTES):
             shard = Phrases(batch, parts)
             keys = np.concatenate([shard.keys(shard.candidates(n, table(), inner), n) for n in sizes])
             keys, counts = np.unique(keys, return_counts=True)
-            frequent = counts * total >= support * len(shard.text.data)
-            keys, counts = keys[frequent], counts[frequent].astype("<u4")
-            part = (keys >> np.uint64(32)).astype(np.int64)
-            bounds = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+            unseen = max(-(-support * len(shard.text.data) // total) - 1, 0)
+            keys, counts = keys[counts > unseen], (counts[counts > unseen] - unseen).astype("<u4")
+            bounds = np.searchsorted(keys >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+            told = np.arange(parts) if unseen else np.flatnonzero(np.diff(bounds))
             low = keys.astype("<u4")
-            pack = lambda v: pa.array([v[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-            yield pa.record_batch({"part": part[bounds[:-1]], "keys": pack(low), "counts": pack(counts)})
+            pack = lambda v: pa.array([v[bounds[i]:bounds[i + 1]].tobytes() for i in told], pa.binary())
+            yield pa.record_batch({"part": told, "unseen": np.full(len(told), unseen), "keys": pack(low), "counts": pack(counts)})
 
     return mine
 
 
-def frequent_bits(least: int):
-    """The bits of a part's keys whose counts add up to ``least`` or more."""
+def frequent_bits(support: int):
+    """The bits of a part's keys that can have the support, with all that the shards may have kept back."""
 
     def add(group: pa.Table) -> pa.Table:
         joined = lambda c: np.frombuffer(b"".join(group.column(c).to_pylist()), "<u4")
         keys, counts = joined("keys"), joined("counts")
+        least = support - pc.sum(group.column("unseen")).as_py()
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         first = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-        sums = np.add.reduceat(counts[order].astype(np.int64), first)
+        sums = np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else first
         found = keys[first[sums >= least]].astype(np.uint64) | np.uint64(group.column("part")[0].as_py() << 32)
         at = np.unique(positions(found))
         word, start = np.unique(at >> 6, return_index=True)
@@ -143,19 +149,16 @@ def counted_phrases(spark: SparkSession, docs: DataFrame, text_col: str, lang_co
     The row of size 0 and an empty phrase has the number of all words of its language.
     """
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang")).where("text <> ''")
-    total, largest = texts.agg(F.sum(F.octet_length("text")), F.max(F.octet_length("text"))).first()
-    total, largest = total or 1, max(largest or 0, SHARD_BYTES)
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = total // PART_BYTES + 8
-    # Where every shard has a local support of one, none keeps a count back, and the sums are whole.
-    least = support if support * largest <= total else 1
     context = spark.sparkContext
     all_bits, table = np.zeros(1 << (TABLE_BITS - 6), np.uint64), lambda: None
     for sizes, inner in (([1], 1), ([2], 1), (list(range(3, longest + 1)), 2)):
         if not sizes or sizes[0] > longest:
             break
         mine = mined_shards(sizes, inner, table, support, total, parts)
-        found = (texts.mapInArrow(mine, "part long, keys binary, counts binary")
-                 .groupBy("part").applyInArrow(frequent_bits(least), "word long, bits long")
+        found = (texts.mapInArrow(mine, "part long, unseen long, keys binary, counts binary")
+                 .groupBy("part").applyInArrow(frequent_bits(support), "word long, bits long")
                  .groupBy("word").agg(F.expr("bit_or(bits)").alias("bits")).toArrow())  # at most one row per word of the table
         bits = np.zeros_like(all_bits)
         bits[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
