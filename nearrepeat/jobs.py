@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearrepeat.operators import calendar, knox, proximity, register, shapes, sketches, summaries
+from nearrepeat.operators import calendar, knox, mapcells, proximity, register, routing, shapes, sketches, summaries
 from nearrepeat.operators.cliques import maximal_only
 from nearrepeat.plans import mining
 from nearrepeat.session import new_run_dir, read_table
@@ -297,6 +297,35 @@ def tip_reference_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return register.tip_reference_check(read_table(spark, folder, "tips"), _incidents(spark, folder))
 
 
+# -- chains, maps and routing -------------------------------------------------------------------
+
+def near_repeat_chains_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The chain of near repeats that each incident belongs to."""
+    from nearrepeat.plans.chains import near_repeat_chains
+    return near_repeat_chains(spark, _incidents(spark, folder), new_run_dir(spark, "chains"), T_SECONDS, R_KM)
+
+
+def map_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Marker clusters for zoom levels 8 to 12, each level in its own folder."""
+    return mapcells.write_map_clusters(spark, _incidents(spark, folder), new_run_dir(spark, "map-clusters"))
+
+
+def hotspot_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot spot score of every map cell with incidents."""
+    return mapcells.hotspot_cells(_incidents(spark, folder))
+
+
+def desk_report_routing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest station for each report of the central online desk."""
+    return routing.route_desk_reports(spark, _incidents(spark, folder), read_table(spark, folder, "stations"), new_run_dir(spark, "routing"))
+
+
+def register_cleanup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The register with repaired positions, districts and categories, beside a log of the repairs."""
+    from nearrepeat.plans.cleanup import clean_register
+    return clean_register(spark, _incidents(spark, folder), read_table(spark, folder, "districts"), new_run_dir(spark, "cleanup"))
+
+
 # -- uploads, files and archived runs -------------------------------------------------------------
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,16 @@ from __future__ import annotations
 
 def all_reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL."""
-    from nearrepeat.operators import calendar, knox, proximity, register, shapes, summaries
-    from nearrepeat.plans import mining, sweeps
+    from nearrepeat.operators import calendar, knox, mapcells, proximity, register, routing, shapes, summaries
+    from nearrepeat.plans import cleanup, mining, sweeps
     from nearrepeat.sources import pattern_files
 
     return {
         "near_pairs": proximity.NEAR_PAIRS_SQL,
+        "map_clusters": mapcells.MAP_CLUSTERS_SQL,
+        "hotspot_cells": mapcells.HOTSPOT_CELLS_SQL,
+        "desk_report_routing": routing.DESK_REPORT_ROUTING_SQL,
+        "register_cleanup": cleanup.CLEAN_REGISTER_SQL,
         "stream_near_pairs": proximity.NEAR_PAIRS_SQL,
         "mine_patterns": mining.MINED_PATTERNS_SQL,
         "clique_growth_on_edges": mining.MINED_PATTERNS_SQL,
