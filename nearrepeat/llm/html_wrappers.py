@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from nearrepeat.llm.textarrays import slices
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|(?P<unclosed>\Z))"
+    r"|<svg(?:\s[^>]*)?/>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|select)(?=[\s/>]).*?(?:</(?P=raw)\s*>|(?P<open>\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)"
     r"|<[!?][^>]*>|(?P<text>[^<]+|<)", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -99,7 +100,9 @@ def stream(page: str) -> tuple[list[str], list[str]]:
             tokens.append(SLOT)
             texts.append(text)
 
-    for m in TOKEN.finditer(page):
+    # No tag begins after the last ">": what follows is text, unless a comment or script never ended.
+    last, m = page.rfind(">") + 1, None
+    for m in TOKEN.finditer(page, 0, last):
         if m["text"]:
             held.append(m["text"])
         elif m["tag"]:
@@ -122,6 +125,8 @@ def stream(page: str) -> tuple[list[str], list[str]]:
                     open_blocks.append((tag, tag in OPEN_ENDED and "." in tokens[-1]))
             elif tag == "br":
                 held.append(" ")
+    if not m or m["open"] is None and m["unclosed"] is None:
+        held.append(page[last:])
     close()
     return tokens, texts
 

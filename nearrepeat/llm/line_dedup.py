@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearrepeat.llm import groups, minhash
+from nearrepeat.llm.bittable import in_table, table_of
 from nearrepeat.llm.near_duplicates import BLOCK, exact_links
 from nearrepeat.llm.textarrays import BYTE_BASE, WORD_BASE, mixed, powers, runs, slices, span_codes
+from nearrepeat.operators.components import components, stored
 from nearrepeat.session import new_run_dir
 
 SHINGLE_CHARACTERS = 8
@@ -106,6 +108,10 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         lines = Lines(batch.column("text").to_pylist())
         long, ids, numbers, codes = lines.long, batch.column("id").take(pa.array(lines.rows)), lines.numbers, lines.codes()
+        # Equal lines have the same keys, so the first one of a slice stands for all of them.
+        first = np.zeros(len(codes), bool)
+        first[np.unique(codes, return_index=True)[1]] = True
+        long &= first
         lines.keep(long)
         keys = minhash.band_keys(lines.minima(), ROWS_PER_BAND)
         halves, at = lines.halves()
@@ -186,30 +192,33 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     """
     run = new_run_dir(spark, "repeated-lines")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    lines = groups.stored(spark, texts.mapInArrow(
+    lines = stored(spark, texts.mapInArrow(
         sign, "id long, line long, code long, bands array<long>, halves array<long>"), f"{run}/lines")
 
     def sharing(keys: DataFrame) -> DataFrame:
         return keys.repartition("key").sortWithinPartitions("key", "code").mapInArrow(star_links, "a long, b long")
 
-    families = groups.components(spark, sharing(lines.select("code", F.explode("bands").alias("key"))), f"{run}/families")
+    families = components(spark, sharing(lines.select("code", F.explode("bands").alias("key"))), f"{run}/families")
     half_equal = sharing(lines.select("code", F.explode("halves").alias("key"))).select(F.explode(F.array("a", "b")).alias("id"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Lines(batch.column("text").to_pylist())
             found.keep(found.long)
+            found.keep(in_table(sent.value, found.codes().view(np.uint64)))  # the texts of the others stay where they are
             codes, at = np.unique(found.codes(), return_index=True)
             yield pa.record_batch({"id": codes, "text": pa.array([found.text(i) for i in at], pa.string())})
 
     families = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
-    wanted = families.union(half_equal.withColumn("family", F.lit(None).cast("long"))).groupBy("id").agg(F.max("family").alias("family"))
-    own = groups.stored(spark, texts.mapInArrow(members, "id long, text string").join(
+    wanted = stored(spark, families.union(half_equal.withColumn("family", F.lit(None).cast("long"))).groupBy("id").agg(
+        F.max("family").alias("family")), f"{run}/wanted")
+    sent = spark.sparkContext.broadcast(table_of(wanted, "id"))
+    own = stored(spark, texts.mapInArrow(members, "id long, text string").join(
         wanted.hint("merge"), "id").dropDuplicates(["id"]), f"{run}/members")
     similar = groups.in_blocks(own.where("family is not null").select("family", "id", "text"), "family", "id", BLOCK).mapInArrow(
         exact_links(round(100 * similarity), line_sets, ["family", "lo", "hi"]), "a long, b long")
     edited = sharing(own.select("id", "text").mapInArrow(masked_lines, "key long, code long"))
-    found = groups.components(spark, similar.union(edited), f"{run}/components").select(F.col("node").alias("code"), "component")
+    found = components(spark, similar.union(edited), f"{run}/components").select(F.col("node").alias("code"), "component")
     classes = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first")).join(found, "code", "left").select(
         "code", "first", F.coalesce("component", "code").alias("component"))
     firsts = classes.groupBy("component").agg(F.min("first").alias("kept"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nearrepeat.llm import groups, minhash
 from nearrepeat.llm.textarrays import WORD_BASE, Runs, runs, slices, span_codes
+from nearrepeat.operators.components import components, stored
 from nearrepeat.session import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -121,7 +122,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     run = new_run_dir(spark, "near-duplicates")
     percent = round(100 * similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = groups.stored(spark, texts.mapInArrow(
+    signed = stored(spark, texts.mapInArrow(
         sign, "id long, n_shingles long, set_code long, bits binary, bands array<long>"), f"{run}/signatures")
     linkable = signed.where("id is not null and n_shingles > 0")
     classes = linkable.groupBy("n_shingles", "set_code").agg(F.min("id").alias("first_id"))
@@ -129,13 +130,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     buckets = groups.shared_keys(first.select(F.explode("bands").alias("key"), "id"))
     buckets = buckets.join(first.select("id", "bits").dropDuplicates(["id"]), "id").select("key", "id", "bits")
     likely = groups.in_blocks(buckets, "key", "id", BLOCK).mapInArrow(likely_links(similarity - MARGIN), "a long, b long")
-    families = groups.components(spark, likely, f"{run}/families")
+    families = components(spark, likely, f"{run}/families")
     # The families grow with the table, so they are never sent whole to every task.
     members = texts.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")).hint("merge"), "id")
     sets_of = lambda column: shingle_sets(runs(column, lower=True))
     sure = groups.in_blocks(members.select("family", "id", "text"), "family", "id", BLOCK).mapInArrow(
         exact_links(percent, sets_of, ["family", "lo", "hi"]), "a long, b long")
-    found = groups.components(spark, sure, f"{run}/components")
+    found = components(spark, sure, f"{run}/components")
     classes = classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "n_shingles", "set_code", F.coalesce("component", "first_id").alias("component_id"))
     component = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component_id")).otherwise(F.col("id"))

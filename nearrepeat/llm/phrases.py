@@ -9,7 +9,7 @@ what keeps the work small then is that a phrase is only looked at if the words,
 later the pairs of words, within it are frequent.
 
 Candidates go to the tasks as a table of bits with a fixed size. Where two phrases share
-a bit, one of them is counted for nothing; it never changes a result.
+a bit, one of them may be counted for nothing; it never changes a result.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearrepeat.llm.groups import stored
+from nearrepeat.llm.bittable import in_table, joined, words_of
 from nearrepeat.llm.textarrays import BYTE_BASE, WORD_BASE, mixed, runs, slices, span_codes
+from nearrepeat.operators.components import stored
 from nearrepeat.session import new_run_dir
 
 SHARD_BYTES = 4 << 20
 #: Text for each of the parts that the shards' finds are dealt to, by code.
 PART_BYTES = 32 << 20
-TABLE_BITS = 27
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 NO_LANGUAGE = "und"
 
@@ -91,15 +91,6 @@ class Phrases:
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(taken))
 
 
-def positions(keys: np.ndarray) -> np.ndarray:
-    return (mixed(keys) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
-def in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = positions(keys)
-    return (table[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-
-
 def mined_shards(sizes: list[int], inner: int, table: Callable[[], np.ndarray | None], support: int, total: int, parts: int):
     """A task's part in mining: each shard's locally frequent phrases as packed keys and counts, per part.
 
@@ -127,18 +118,15 @@ def frequent_bits(support: int):
     """The bits of a part's keys that can have the support, with all that the shards may have kept back."""
 
     def add(group: pa.Table) -> pa.Table:
-        joined = lambda c: np.frombuffer(b"".join(group.column(c).to_pylist()), "<u4")
-        keys, counts = joined("keys"), joined("counts")
+        packed = lambda c: np.frombuffer(b"".join(group.column(c).to_pylist()), "<u4")
+        keys, counts = packed("keys"), packed("counts")
         least = support - pc.sum(group.column("unseen")).as_py()
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         first = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
         sums = np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else first
         found = keys[first[sums >= least]].astype(np.uint64) | np.uint64(group.column("part")[0].as_py() << 32)
-        at = np.unique(positions(found))
-        word, start = np.unique(at >> 6, return_index=True)
-        bits = np.left_shift(np.uint64(1), (at & 63).astype(np.uint64))
-        return pa.table({"word": word, "bits": (np.bitwise_or.reduceat(bits, start) if len(at) else bits).view(np.int64)})
+        return pa.Table.from_batches([words_of(found)])
 
     return add
 
@@ -152,17 +140,15 @@ def counted_phrases(spark: SparkSession, docs: DataFrame, text_col: str, lang_co
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = total // PART_BYTES + 8
     context = spark.sparkContext
-    all_bits, table = np.zeros(1 << (TABLE_BITS - 6), np.uint64), lambda: None
+    all_bits, table = np.uint64(0), lambda: None
     for sizes, inner in (([1], 1), ([2], 1), (list(range(3, longest + 1)), 2)):
         if not sizes or sizes[0] > longest:
             break
         mine = mined_shards(sizes, inner, table, support, total, parts)
         found = (texts.mapInArrow(mine, "part long, unseen long, keys binary, counts binary")
-                 .groupBy("part").applyInArrow(frequent_bits(support), "word long, bits long")
-                 .groupBy("word").agg(F.expr("bit_or(bits)").alias("bits")).toArrow())  # at most one row per word of the table
-        bits = np.zeros_like(all_bits)
-        bits[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-        all_bits |= bits
+                 .groupBy("part").applyInArrow(frequent_bits(support), "word long, bits long"))
+        bits = joined(found)
+        all_bits = all_bits | bits
         sent = context.broadcast(bits)
         table = lambda sent=sent: sent.value
     wanted = context.broadcast(all_bits)

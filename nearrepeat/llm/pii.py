@@ -39,7 +39,7 @@ _dot = rf"(?:{_open}dot{_close}|\s+dot\s+)"
 #: In order: what to replace, and by what (a digit word by its digit). A bare "at" needs a spelled "dot" after it.
 RULES = (
     (re.compile(rf"(?<![a-z]){_digit}(?![a-z])", re.I), None),
-    (re.compile(r"(?<=[0-9])[\s-]+(?=[0-9])"), ""),
+    (re.compile(r"(?<=[0-9])(?:[^\S\n-\r]|-)+(?=[0-9])"), ""),
     (re.compile(r"(?<![a-z])plus\s+(?=[0-9])", re.I), "+"),
     (re.compile(rf"{_open}at{_close}|\s+at\s+(?=[a-z0-9-]+{_dot}[a-z])", re.I), "@"),
     (re.compile(_dot, re.I), "."),
@@ -73,7 +73,7 @@ def plain_spans(text: str) -> list[Span]:
     """Identifiers as written."""
     found = [(s, 0, e) for s, e in emails(text)] if "@" in text else []
     if DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p[-4:]) < 256 for p in m[0].split("."))]
         found += [(m.start(), 2, m.end()) for m in CARD.finditer(text) if is_card(re.sub("[ -]", "", m[0]))]
         if "+" in text:
             found += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if 9 <= sum(map(str.isdigit, m[0])) <= 15]
@@ -107,7 +107,11 @@ class Rewritten:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only after rewriting; none overlaps a plain one."""
+    """Identifiers that show only after rewriting.
+
+    One that overlaps plain identifiers counts only if they are of its kind and lie
+    within it, as a part of a disguised address can be an address.
+    """
     look_alike = not text.isascii() and LOOK_ALIKE.search(text)
     new = Rewritten(text.translate(LOOK_ALIKES) if look_alike else text)
     forms = plain_spans(new.text) if look_alike else []
@@ -117,9 +121,10 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     for pattern, by in RULES:
         new.apply(pattern, by)
     found = forms + [(new.starts[s], kind, new.ends[e - 1]) for s, kind, e in plain_spans(new.text)]
-    taken, out = sorted((s, e) for s, _, e in plain), []
+    taken, out = [], []
+    clear = lambda s, kind, e: all(e <= a or b <= s or (k == kind and s <= a and b <= e and b - a < e - s) for a, k, b in plain)
     for s, kind, e in sorted(set(found), key=lambda x: (x[0], x[0] - x[2], x[1])):
-        if all(e <= a or b <= s for a, b in taken):
+        if clear(s, kind, e) and all(e <= a or b <= s for a, b in taken):
             out.append((s, kind, e))
             taken.append((s, e))
     return out

@@ -32,7 +32,7 @@ SYMBOLS = b"#*$%&|<>"
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
 LEAST_CHARACTERS, LEAST_WORDS = 200, 50
-#: A language with fewer documents has no reliable reference.
+#: By default, a language with fewer documents has no reliable reference.
 LEAST_DOCUMENTS = 30
 #: Largest distances that ordinary documents of a language have from its reference. A text
 #: without any common word has a word distance of 0.38 or more.
@@ -108,7 +108,8 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((part(p) + part(reference)) / 2, 0, 1))
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[np.ndarray]]:
+def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                        least_documents: int = LEAST_DOCUMENTS) -> dict[str, list[np.ndarray]]:
     """Mean character and word shares of each language that has enough documents with text.
 
     Every document counts alike. The result has a row per language, however large the table is.
@@ -127,7 +128,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     parts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).mapInArrow(add, "lang string, sums array<double>")
     size = len(CLASSES) + len(WORDS) + 1
     total = parts.groupBy("lang").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(size + 1)])
-    total = total.where(F.col(f"s{size}") >= LEAST_DOCUMENTS).drop(f"s{size}")
+    total = total.where(F.col(f"s{size}") >= least_documents).drop(f"s{size}")
     out = {}
     for row in total.collect():
         sums = np.array(row[1:], float)
@@ -138,7 +139,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 def judged(texts: pa.Array, langs: list[str | None], references: dict[str, list[np.ndarray]]) -> dict[str, np.ndarray]:
     """The base counts, distances and verdict of each text; a distance without a reference is not a number.
 
-    Long texts of scripts that need no spaces are not held to have too few words.
+    ``spared`` adds long texts of scripts that need no spaces, which fail only for having few words.
     """
     out = base_rules(texts)
     failed = (out["n_words"] < 10) | (100 * out["n_repeat_words"] > 20 * out["n_words"])
@@ -154,16 +155,18 @@ def judged(texts: pa.Array, langs: list[str | None], references: dict[str, list[
         if has.any():
             out[name][has] = distance(counts[has], np.array([references[lang][part] for lang in langs if lang in known]))
         kept &= (counts.sum(1) < least) | ~has | (out[name] <= most)
-    return out | {"base_failed": failed, "kept": kept}
+    return out | {"base_failed": failed, "kept": kept & ~failed, "spared": kept}
 
 
-def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+            least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """The rules' counts, distances and verdict for each document, in one row each.
 
     Only the three named columns are read. A null text counts as empty and
-    fails; a distance is null where the language has no reliable reference.
+    fails; a distance is null, and doesn't count, where the language is null or
+    has fewer than ``least_documents`` documents to compare with.
     """
-    references = language_references(docs, text_col, lang_col)
+    references = language_references(docs, text_col, lang_col, least_documents)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in FIELDS.split(", ")]
@@ -176,13 +179,17 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     return texts.mapInArrow(judge, f"id {kind}, {FIELDS}").withColumnRenamed("id", id_col)
 
 
-def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents that pass the rules, with all their columns as they were."""
-    references = language_references(docs, text_col, lang_col)
+def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+              least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """The documents that pass the rules, with all their columns as they were.
+
+    Long texts in scripts without spaces stay too, though their number of words fails them.
+    """
+    references = language_references(docs, text_col, lang_col, least_documents)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             found = judged(batch.column(text_col), batch.column(lang_col).to_pylist(), references)
-            yield batch.filter(pa.array(found["kept"]))
+            yield batch.filter(pa.array(found["spared"]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -24,8 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearrepeat.llm.groups import stored
 from nearrepeat.llm.textarrays import slices
+from nearrepeat.operators.components import stored
 
 ARCHIVE_BYTES = 16 << 20
 LEAST_SHARED_BYTES = 100

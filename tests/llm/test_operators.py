@@ -5,6 +5,7 @@ import os
 import random
 import re
 import struct
+import time
 import zipfile
 from collections import Counter
 
@@ -178,7 +179,23 @@ def test_every_language_is_compared_with_its_own_documents(spark, docs):
     rows = [(prose(rng, ENGLISH), "en") for _ in range(80)] + [(prose(rng, russian), "ru") for _ in range(40)]
     rows += [("".join(rng.choices("天地人山水火木金土日月星雨雪风云花草", k=300)), "zh"), (prose(rng, russian), None), ("#$% &|< " * 9 + prose(rng, list("0123456789"), 150), "ru")]
     table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
-    assert {r.doc_id for r in quality_rules.quality(table).collect() if not r.kept} == {122}
+    # Text without spaces has too few words to pass the rules, but stays in the corpus.
+    assert {r.doc_id for r in quality_rules.quality(table).collect() if not r.kept} == {120, 122}
+    assert {*range(len(rows))} - {r.doc_id for r in quality_rules.keep_good(table).collect()} == {122}
+
+
+def test_quality_counts_equal_a_plain_count(spark, docs):
+    rng = random.Random(6)
+    texts = [*TEXTS, *("".join(rng.choices(["a", "b", "é#", "<c>", " ", " ", " ", "\n", "\t"], k=rng.randint(0, 120))) for _ in range(200))]
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    for r in quality_rules.quality(table).collect():
+        text = texts[r.doc_id] or ""
+        words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
+        windows = Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+        again = {p for k in range(len(words) - 4) if windows[tuple(words[k:k + 5])] > 1 for p in range(k, k + 5)}
+        failed = len(words) < 10 or 100 * len(again) > 20 * len(words)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, r.kept) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again), failed, not failed)
 
 
 def test_packing_keeps_every_token_once(docs):
@@ -225,7 +242,35 @@ def test_each_disguise_is_undone_without_others(kind, hidden):
     text = f"write or call {hidden}, thanks"
     plain = pii.plain_spans(text)
     found = [(pii.KINDS[k], text[s:e]) for s, k, e in [*plain, *pii.disguised_spans(text, plain)]]
-    assert (kind, hidden) in found or hidden.startswith("jо") and found
+    assert (kind, hidden) in found
+
+
+def test_plain_identifiers_equal_the_patterns():
+    rng = random.Random(8)
+    email, phone = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+    ip, card = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), re.compile(r"[0-9]([\x20-]?[0-9])+")
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    luhn = lambda d: sum(sum(divmod(int(x) * (1 + i % 2), 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    tests = (lambda s: True, lambda s: all(int(p) <= 255 for p in s.split(".")), lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s)),
+             lambda s: 9 <= len(digits(s)) <= 15)
+    for _ in range(3000):
+        text = "".join(rng.choices(rng.choice(["a@.-b", "0123.", "0123456789 -", "+12 (3)-.4a", "a1@.+ -2"]), k=rng.randint(1, 60)))
+        want = sorted((m.start(), k, m.end()) for k, p in enumerate((email, ip, card, phone)) for m in p.finditer(text) if tests[k](m[0]))
+        assert pii.plain_spans(text) == want, text
+
+
+def test_long_numbers_and_columns_are_no_identifiers():
+    assert pii.plain_spans("0" * 5000 + ".0.0.999") == []
+    column = "4111\n1111\n1111\n1111"  # a well-known test number, cut into lines
+    assert pii.disguised_spans(column, pii.plain_spans(column)) == []
+
+
+def test_broken_and_self_closing_tags(spark, docs):
+    pages = ['<article><p>a<svg class="i"/>b<p>c</article>', "<article><template-card>a</template-card>b<p>c</article>", "ab<p>c<!-- x > y", "ab<p>c<script>x > y"]
+    assert [html_wrappers.stream(p)[1] for p in pages] == [["ab", "c"]] * 4
+    begun = time.time()
+    assert html_wrappers.stream("<p>a " + "<a " * 350_000)[1][0].startswith("a <a <a")
+    assert time.time() - begun < 5
 
 
 def test_wrappers_read_the_article_only(spark, docs):
