@@ -89,6 +89,13 @@ def test_stopped_refresh_runs_again_with_other_rows(spark, monkeypatch):
     assert len(before) + added.count() == 2 ** 5 - 5 - 1
 
 
+def test_line_feed_within_a_quoted_field_is_quarantined(spark):
+    upload = _file(spark, 1, 1, '1,car,"2015-01-01 00:00:00\n",25.0,121.0\n2,car,2015-01-01 00:00:00,"25.0\n",121.0\n3,car,2015-01-01 00:00:00,25.0,121.0\n')
+    table = _run_dir()
+    assert [r.incident_id for r in intake.intake_files(spark, upload, table).collect()] == [3]
+    assert {r.record_no for r in intake.quarantined_records(spark, table).collect()} == {1, 2}
+
+
 def test_text_after_a_closing_quote_is_kept_and_quarantined(spark):
     rest = ",2015-01-01 00:00:00,25.0,121.0\n"
     upload = _file(spark, 1, 1, '1,"ab"cd' + rest + '2,"a,""b"' + rest + '3,"ab"c"d"' + rest + '4,""' + rest)
