@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearrepeat.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules
-from nearrepeat.llm.groups import stored
 from nearrepeat.llm.jobs import table
+from nearrepeat.operators.components import stored
 from nearrepeat.session import new_run_dir
 
 
@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of like lines; documents that lose all their text go."""
     left = line_dedup.without_lines(docs, line_dedup.repeated_lines(spark, docs))
-    return left.where("text is null or trim(text) <> '' or n_chars = 0").withColumn("n_chars", F.length("text").cast("long"))
+    return left.where(F.col("text").isNull() | F.col("text").rlike(r"[^ \t-\r]") | (F.col("n_chars") == 0)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
