@@ -358,6 +358,14 @@ def register_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_register_table(spark, f"{run}/register", _files(spark, folder), f"{run}/intake")
 
 
+def nightly_pattern_update_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns that appear or no longer hold once the uploaded files are in the register."""
+    from nearrepeat.plans.nightly import nightly_update, start_store
+    store = new_run_dir(spark, "nightly-store")
+    start_store(spark, _incidents(spark, folder), store, T_SECONDS, R_KM)
+    return nightly_update(spark, store, _files(spark, folder), T_SECONDS, R_KM)
+
+
 def mine_patterns_from_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
     """Patterns of the latest uploaded record per report number, with the sectioned export written."""
     from nearrepeat.plans.intake import mine_from_uploads

@@ -141,31 +141,31 @@ def upsert_register_table(spark: SparkSession, register_dir: str, files: DataFra
     merged = merge_uploads(current, latest_records(records, files))
     version = uuid.uuid4().hex
     merged.write.mode("overwrite").parquet(f"{register_dir}/v={version}")
-    _publish(spark, register_dir, version)
+    publish(spark, register_dir, version)
     return spark.read.parquet(f"{register_dir}/v={version}").select(*REGISTER_COLUMNS)
 
 
-def _live_version(spark: SparkSession, register_dir: str):
+def live_version(spark: SparkSession, register_dir: str):
     published = _read_if_there(lambda: spark.read.schema("n bigint, version string").json(f"{register_dir}/_current"))
     return published.orderBy(F.desc("n")).first() if published else None
 
 
-def _publish(spark: SparkSession, register_dir: str, version: str) -> None:
-    live = _live_version(spark, register_dir)
+def publish(spark: SparkSession, register_dir: str, version: str) -> None:
+    live = live_version(spark, register_dir)
     row = spark.range(0, 1, 1, 1).select(F.lit(live.n + 1 if live else 1).alias("n"), F.lit(version).alias("version"))
     row.write.mode("append").json(f"{register_dir}/_current")
 
 
 def read_current_register(spark: SparkSession, register_dir: str) -> DataFrame:
     """The live version of a versioned register."""
-    return spark.read.parquet(f"{register_dir}/v={_live_version(spark, register_dir).version}")
+    return spark.read.parquet(f"{register_dir}/v={live_version(spark, register_dir).version}")
 
 
 def start_register(spark: SparkSession, incidents: DataFrame, register_dir: str) -> None:
     """Creates a versioned register from an incident table."""
     version = uuid.uuid4().hex
     incidents.write.mode("overwrite").parquet(f"{register_dir}/v={version}")
-    _publish(spark, register_dir, version)
+    publish(spark, register_dir, version)
 
 
 def mine_from_uploads(spark: SparkSession, files: DataFrame, run_dir: str, export_path: str,

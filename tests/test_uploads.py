@@ -52,7 +52,7 @@ def test_stop_before_publishing_leaves_the_last_register(spark, monkeypatch):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(intake, "_publish", stop)
+        m.setattr(intake, "publish", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             intake.upsert_register_table(spark, f"{run}/register", upload, f"{run}/intake")
     assert {r.category for r in intake.read_current_register(spark, f"{run}/register").collect()} == {"old"}
