@@ -31,6 +31,7 @@ LEAST_CHARACTERS = 20
 SIMILARITY = 0.85
 #: Ten bands of five find a pair at the limit with a probability of 0.997.
 HASHES, ROWS_PER_BAND = 50, 5
+CACHED_CHARACTERS = 1 << 15
 #: Two lines that differ in one word are alike if it takes at most one part in so many of either.
 PARTS_PER_WORD = 4
 
@@ -91,16 +92,25 @@ class Lines:
         return codes
 
     def minima(self) -> np.ndarray:
-        """The lines' MinHash values, computed in place over all characters."""
+        """The lines' MinHash values; every line is at least a shingle long."""
         codes = self.shingles(np.uint32)
         codes = (codes ^ (codes >> np.uint32(15))) * np.uint32(0x846CA68B)
         codes = codes ^ (codes >> np.uint32(16))
-        edges = np.column_stack([self.starts, self.ends - SHINGLE_CHARACTERS + 1]).ravel()
-        edges = edges[:-1] if len(edges) and edges[-1] >= len(codes) else edges
         keys, factors = minhash.functions(HASHES)
         out = np.empty((len(self.starts), HASHES), np.uint32)
-        for i in range(HASHES if len(edges) else 0):
-            out[:, i] = np.minimum.reduceat((codes ^ keys[i]) * factors[i], edges)[::2]
+        last = self.ends - SHINGLE_CHARACTERS + 1  # after a line's last shingle
+        i = 0
+        while i < len(out):
+            # A block of lines fits the processor's cache, where fifty passes over it cost little.
+            j = max(i + 1, int(np.searchsorted(last, self.starts[i] + CACHED_CHARACTERS)))
+            block = codes[self.starts[i]:last[j - 1]]
+            edges = (np.column_stack([self.starts[i:j], last[i:j]]) - self.starts[i]).ravel()[:-1]
+            hashed = np.empty_like(block)
+            for k in range(HASHES):
+                np.bitwise_xor(block, keys[k], out=hashed)
+                np.multiply(hashed, factors[k], out=hashed)
+                out[i:j, k] = np.minimum.reduceat(hashed, edges)[::2]
+            i = j
         return out
 
 
@@ -205,8 +215,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         for batch in slices(batches):
             found = Lines(batch.column("text").to_pylist())
             found.keep(found.long)
-            found.keep(in_table(sent.value, found.codes().view(np.uint64)))  # the texts of the others stay where they are
             codes, at = np.unique(found.codes(), return_index=True)
+            wanted_here = in_table(sent.value, codes.view(np.uint64))  # the texts of the others stay where they are
+            codes, at = codes[wanted_here], at[wanted_here]
             yield pa.record_batch({"id": codes, "text": pa.array([found.text(i) for i in at], pa.string())})
 
     families = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
