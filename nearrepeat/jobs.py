@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearrepeat.operators import calendar, knox, mapcells, proximity, register, routing, shapes, sketches, summaries
-from nearrepeat.operators.cliques import maximal_only
+from nearrepeat.operators.components import stored
+from nearrepeat.operators.neighbourhoods import clique_counts, maximal_cliques
 from nearrepeat.plans import mining
 from nearrepeat.session import new_run_dir, read_table
 
@@ -31,6 +32,12 @@ def mined_patterns(spark: SparkSession, folder: str, t_seconds: float = T_SECOND
     return mining.mine_patterns(spark, _incidents(spark, folder), new_run_dir(spark, "patterns"), t_seconds, r_km)
 
 
+def _near(spark: SparkSession, folder: str) -> DataFrame:
+    """The register's near pairs at the standard limits, stored for use in several joins."""
+    pairs = proximity.near_pairs(_incidents(spark, folder), T_SECONDS, R_KM).select("id_a", "id_b")
+    return stored(spark, pairs, new_run_dir(spark, "pairs"))
+
+
 def _members(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.pattern_members(mined_patterns(spark, folder), _incidents(spark, folder))
 
@@ -55,7 +62,7 @@ def clique_growth_on_edges_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def maximal_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
     """Patterns not contained in a larger pattern."""
-    return maximal_only(mined_patterns(spark, folder)).select("ids", "size")
+    return maximal_cliques(_near(spark, folder))
 
 
 def maximal_pattern_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +89,7 @@ def patterns_of_size_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pattern_size_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many patterns there are of each size."""
-    return summaries.pattern_size_counts(mined_patterns(spark, folder))
+    return clique_counts(_near(spark, folder)).select("size", F.col("n").cast("long").alias("n"))
 
 
 # -- pattern summaries ----------------------------------------------------------------------

@@ -1,9 +1,11 @@
 """Mining at many (T, R) settings at once, and comparison with archived runs.
 
 Near pairs are found once at the largest T and R; each setting keeps the
-pairs within its own limits, tagged with its number ``p``, and one clique
-growth loop runs for all settings together with ``p`` as part of every key.
+pairs within its own limits, tagged with its number ``p``, and the patterns of
+all settings are grown or counted together with ``p`` as part of every key.
 Settings are inlined into the plan as a literal array, so many at a time.
+Where only the number of patterns is asked for, they are counted without
+being listed: at wide limits there are more than any table holds.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nearrepeat.operators.neighbourhoods import clique_counts
 from nearrepeat.operators.proximity import PAIR_SCHEMA, near_pairs
 from nearrepeat.plans.mining import grow_cliques
 from nearrepeat.sources.pattern_files import import_saved_runs
@@ -21,32 +24,33 @@ from nearrepeat.sources.pattern_files import import_saved_runs
 SETTINGS_PER_PASS = 1_000
 
 
-def mine_settings(spark: SparkSession, incidents: DataFrame, settings: DataFrame, run_dir: str) -> DataFrame:
-    """Patterns for every row of ``settings`` (``p int, t_seconds double, r_km double``): ``p, ids, size``.
+def setting_pairs(spark: SparkSession, incidents: DataFrame, settings: DataFrame, run_dir: str) -> DataFrame:
+    """The near pairs of every row of ``settings`` (``p int, t_seconds double, r_km double``): ``p, id_a, id_b``.
 
     Each pass turns ``SETTINGS_PER_PASS`` settings into a literal array; each
     pair keeps the settings whose limits it meets with ``filter`` and is
     exploded once per setting, so no join between pairs and settings is
-    needed. Settings with a zero limit have no patterns.
+    needed. Settings with a zero limit have no pairs.
     """
-    rows = settings.select("p", "t_seconds", "r_km").orderBy("t_seconds", "r_km").collect()
-    passes = [rows[i:i + SETTINGS_PER_PASS] for i in range(0, len(rows), SETTINGS_PER_PASS)] or [[]]
-    return reduce(DataFrame.union, [_mine_pass(spark, incidents, part, f"{run_dir}/pass-{i}") for i, part in enumerate(passes)])
+    rows = settings.select("p", "t_seconds", "r_km").where("t_seconds > 0 and r_km > 0").orderBy("t_seconds", "r_km").collect()
+    passes = [rows[i:i + SETTINGS_PER_PASS] for i in range(0, len(rows), SETTINGS_PER_PASS)]
+    parts = [_pairs_of_pass(spark, incidents, part, f"{run_dir}/pass-{i}") for i, part in enumerate(passes)]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], "p int, id_a bigint, id_b bigint")
 
 
-def _mine_pass(spark: SparkSession, incidents: DataFrame, rows: list, run_dir: str) -> DataFrame:
-    live = [r for r in rows if r.t_seconds and r.r_km and r.t_seconds > 0 and r.r_km > 0]
-    if not live:
-        return spark.createDataFrame([], "p int, ids array<bigint>, size int")
-    t_max, r_max = max(r.t_seconds for r in live), max(r.r_km for r in live)
+def _pairs_of_pass(spark: SparkSession, incidents: DataFrame, rows: list, run_dir: str) -> DataFrame:
     pairs_path = f"{run_dir}/pairs"
-    near_pairs(incidents, t_max, r_max).write.mode("overwrite").parquet(pairs_path)
+    near_pairs(incidents, max(r.t_seconds for r in rows), max(r.r_km for r in rows)).write.mode("overwrite").parquet(pairs_path)
     pairs = spark.read.schema(PAIR_SCHEMA).parquet(pairs_path)
     table = F.array(*[F.struct(F.lit(int(r.p)).alias("p"), F.lit(float(r.t_seconds)).alias("t"),
-                               F.lit(float(r.r_km)).alias("r")) for r in live])
+                               F.lit(float(r.r_km)).alias("r")) for r in rows])
     kept = F.filter(table, lambda st: (F.col("gap_s") < st["t"]) & (F.col("dist_km") < st["r"]))
-    edges = pairs.select(F.explode(kept).alias("s"), "id_a", "id_b").select(F.col("s.p").alias("p"), "id_a", "id_b")
-    return grow_cliques(spark, edges, f"{run_dir}/cliques", key_schema="p int")
+    return pairs.select(F.explode(kept).alias("s"), "id_a", "id_b").select(F.col("s.p").alias("p"), "id_a", "id_b")
+
+
+def mine_settings(spark: SparkSession, incidents: DataFrame, settings: DataFrame, run_dir: str) -> DataFrame:
+    """Patterns for every row of ``settings``, which are those of :func:`setting_pairs`: ``p, ids, size``."""
+    return grow_cliques(spark, setting_pairs(spark, incidents, settings, run_dir), f"{run_dir}/cliques", key_schema="p int")
 
 
 def settings_grid(spark: SparkSession, t_days: list[int], r_km: list[float]) -> DataFrame:
@@ -60,16 +64,15 @@ def parameter_sweep_counts(spark: SparkSession, incidents: DataFrame, run_dir: s
                            t_days: tuple[int, ...] = (1, 2, 3), r_km: tuple[float, ...] = (0.3, 0.5, 1.0)) -> DataFrame:
     """``t_days, r_km, size, n``: pattern counts by size for every combination of limits."""
     grid = settings_grid(spark, list(t_days), list(r_km))
-    patterns = mine_settings(spark, incidents, grid.select("p", "t_seconds", "r_km"), run_dir)
-    counts = patterns.groupBy("p", "size").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(F.broadcast(grid), "p").select("t_days", "r_km", "size", "n")
+    counts = clique_counts(setting_pairs(spark, incidents, grid, run_dir), ("p",))
+    return counts.join(grid, "p").select("t_days", "r_km", "size", F.col("n").cast("long").alias("n"))
 
 
 def saved_run_diff(spark: SparkSession, saved_runs: DataFrame, incidents: DataFrame, run_dir: str) -> DataFrame:
     """Per archived run with recorded limits: ``run_id, archived, current, common``.
 
     ``archived`` counts the run's distinct groups, ``current`` the patterns
-    mined now at the run's own T and R, and ``common`` the groups in both.
+    that hold now at the run's own T and R, and ``common`` the groups in both.
     """
     runs = (saved_runs.groupBy("run_id").agg(F.max("t_days").alias("t_days"), F.max("r_km").alias("r_km"))
                       .where(F.col("t_days").isNotNull() & F.col("r_km").isNotNull()))
@@ -78,14 +81,18 @@ def saved_run_diff(spark: SparkSession, saved_runs: DataFrame, incidents: DataFr
     settings_path = f"{run_dir}/settings"
     settings.write.mode("overwrite").parquet(settings_path)
     settings = spark.read.parquet(settings_path)
-    patterns = mine_settings(spark, incidents,
-                             settings.select("p", (F.col("t_days") * 86400.0).alias("t_seconds"), "r_km"), run_dir)
-    run_p = runs.join(F.broadcast(settings), ["t_days", "r_km"]).select("run_id", "p")
+    pairs = setting_pairs(spark, incidents, settings.withColumn("t_seconds", F.col("t_days") * 86400.0), run_dir)
+    run_p = runs.join(settings, ["t_days", "r_km"]).select("run_id", "p")
     archived = (import_saved_runs(saved_runs).where(F.col("ids").isNotNull())
                 .select("run_id", "ids").distinct())
-    current = patterns.groupBy("p").agg(F.count(F.lit(1)).alias("current"))
-    common = (archived.join(run_p, "run_id").join(patterns.select("p", "ids"), ["p", "ids"], "left_semi")
-                      .groupBy("run_id").agg(F.count(F.lit(1)).alias("common")))
+    current = clique_counts(pairs, ("p",)).groupBy("p").agg(F.sum("n").cast("long").alias("current"))
+    # An archived group is a pattern now if all its members are pairwise near.
+    size = F.size("ids")
+    two = (archived.where((size > 1) & (size == F.size(F.array_distinct("ids")))).join(run_p, "run_id")
+           .select("run_id", "p", "ids", F.posexplode("ids").alias("at", "id_a"))
+           .select("run_id", "p", "ids", "id_a", F.explode(F.slice("ids", F.col("at") + 2, size)).alias("id_b")))
+    common = (two.join(pairs, ["p", "id_a", "id_b"], "left_semi").groupBy("run_id", "ids").agg(F.count("*").alias("near"))
+              .where(2 * F.col("near") == size * (size - 1)).groupBy("run_id").agg(F.count("*").alias("common")))
     n_arch = archived.groupBy("run_id").agg(F.count(F.lit(1)).alias("archived"))
     return (run_p.join(n_arch, "run_id", "left").join(current, "p", "left").join(common, "run_id", "left")
                  .select("run_id", F.coalesce("archived", F.lit(0)).alias("archived"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -97,5 +98,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the input tables, stored as ``<folder>/<name>.parquet``."""
+    """One of the input tables, stored as ``<folder>/<name>.parquet``.
+
+    Python workers on this machine are told where this package lies.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
