@@ -59,14 +59,15 @@ def windows(turns: Iterable[tuple[Turn, int]], budget: int, history: int) -> Ite
     for nth, (turn, tokens) in enumerate(turns):
         if len(now) > repeated and used + tokens > budget:
             yield [t for t, _ in now], repeated
-            room = min(history, budget - tokens - sum(n for _, n in system))
+            held = system if tokens + sum(n for _, n in system) <= budget else []
+            room = min(history, budget - tokens - sum(n for _, n in held))
             context: list[tuple[Turn, int]] = []
             for old in reversed(recent):
                 room -= old[1]
                 if room < 0:
                     break
                 context.insert(0, old)
-            now = system + context
+            now = held + context
             repeated, used = len(now), sum(n for _, n in now)
         now.append((turn, tokens))
         used += tokens
@@ -101,7 +102,8 @@ def chat_windows(conversations: DataFrame, tokenizer_file: str | None = None, bu
 
     One row per window: ``conv_id``, ``window`` from 0, ``text``, ``repeated`` (turns
     at its start that an earlier window holds too) and ``loss``, the character spans
-    to train on. A turn above the budget gets a window of its own. Turns are ordered
+    to train on. A turn above the budget gets a window of its own, and one that does not
+    fit beside the system turn gets a window without it. Turns are ordered
     by turn, null first, then role and text; repeated rows are turns too. A null
     role or text is empty. Other columns are ignored.
     """

@@ -22,8 +22,8 @@ from nearrepeat.llm.textarrays import Runs, covered, mixed, runs, slices
 WINDOW_WORDS = 10
 SEPARATORS = bytes(b for b in range(128) if not (chr(b).isdigit() or chr(b).isalpha() and chr(b).islower()))
 STRETCH = 256
-#: Benchmark text held by a task at a time. A larger benchmark is searched for in so many passes.
-BLOCK_CHARACTERS = 20_000_000
+#: Benchmark text searched for in one pass; its tables take about nine bytes a character. A larger benchmark takes more passes.
+BLOCK_CHARACTERS = 10_000_000
 
 
 def lower_words(texts: pa.Array) -> Runs:
@@ -31,19 +31,17 @@ def lower_words(texts: pa.Array) -> Runs:
 
 
 class Windows:
-    """Windows of one length, with the tables that find them."""
+    """Windows of one length in a run of words, with the tables that find them."""
 
-    def __init__(self, words: np.ndarray, items: np.ndarray):
-        self.length = words.shape[1]
-        self.block = min(2, self.length)
-        ends = self._blocks(words.ravel(), np.arange(len(words)) * self.length + self.length - 1)
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int, items: np.ndarray):
+        self.length, self.block = length, min(2, length)
+        ends = self._blocks(words, starts + length - 1)
         order = np.argsort(ends, kind="stable")
-        self.words, self.items, self.ends = words[order], items[order], ends[order]
-        self.mask = np.uint64((1 << max(16, int(16 * words.size).bit_length())) - 1)
-        self.shift = np.full(int(self.mask) + 1, self.length - self.block + 1, np.uint8)
-        for at in range(self.block - 1, self.length):
-            codes = self._blocks(words.ravel(), np.arange(len(words)) * self.length + at)
-            np.minimum.at(self.shift, codes & self.mask, self.length - 1 - at)
+        self.words, self.starts, self.items, self.ends = words, starts[order], items[order], ends[order]
+        self.mask = np.uint64((1 << max(16, (8 * min(len(words), length * len(starts))).bit_length())) - 1)
+        self.shift = np.full(int(self.mask) + 1, length - self.block + 1, np.uint8)
+        for at in range(self.block - 1, length):
+            np.minimum.at(self.shift, self._blocks(words, starts + at) & self.mask, length - 1 - at)
 
     def _blocks(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
         return mixed(codes[at] * np.uint64(3) + codes[at - 1]) if self.block == 2 else codes[at]
@@ -68,7 +66,7 @@ class Windows:
         tries = high - low
         at, which = np.repeat(at, tries), np.arange(tries.sum()) + np.repeat(low - np.cumsum(tries) + tries, tries)
         for back in range(self.length):
-            same = text.codes[at - back] == self.words[which, self.length - 1 - back]
+            same = text.codes[at - back] == self.words[self.starts[which] + self.length - 1 - back]
             at, which = at[same], which[same]
         return at - self.length + 1, which
 
@@ -83,7 +81,7 @@ def windows_of(items: list[tuple[str | None, str | None]]) -> tuple[list[Windows
         else:
             at = text.windows(WINDOW_WORDS)[0]
         if len(at):
-            out.append(Windows(text.codes[at[:, None] + np.arange(length)], text.rows[at]))
+            out.append(Windows(text.codes, at, length, text.rows[at]))
     return out, [i for i, _ in items]
 
 
@@ -106,7 +104,7 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
     item with a null id marks words but isn't named.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("code"))
 
     def search(windows: list[Windows], names: list[str | None]):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,16 +122,19 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
                 bounds = np.searchsorted(at, text.first)
                 positions = at - text.first[rows[at]]
                 yield pa.record_batch({
-                    "id": batch.column("id"), "n_words": text.counts,
+                    "id": batch.column("id"), "code": batch.column("code"), "n_words": text.counts,
                     "hit_words": pa.ListArray.from_arrays(bounds.astype(np.int32), positions),
                     "items": pa.array([sorted(i) for i in items], pa.list_(pa.string()))})
-        return texts.mapInArrow(find, f"id {kind}, n_words long, hit_words array<long>, items array<string>")
+        return texts.mapInArrow(find, f"id {kind}, code long, n_words long, hit_words array<long>, items array<string>")
 
     parts = [search(*block) for block in blocks_of(benchmark, item_col, item_text_col)]
     if len(parts) == 1:
-        return parts[0].withColumnRenamed("id", id_col)
+        return parts[0].drop("code").withColumnRenamed("id", id_col)
     together = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return reduce(DataFrame.union, parts).groupBy(F.col("id").alias(id_col), "n_words").agg(together("hit_words"), together("items"))
+    found = reduce(DataFrame.union, parts).groupBy("id", "code", "n_words").agg(
+        together("hit_words"), together("items"), (F.count("*") / len(parts)).cast("int").alias("rows"))
+    # Rows with equal ids and texts have one result, which each of them gets.
+    return found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(F.col("id").alias(id_col), "n_words", "hit_words", "items")
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",

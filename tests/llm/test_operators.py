@@ -310,6 +310,23 @@ def test_chat_windows_round_trip(spark, docs):
     assert read == turns and targets == [t for r, t in turns if r == "assistant"] and len(found) > 4
 
 
+def test_a_turn_that_does_not_fit_beside_the_system_turn_stands_without_it():
+    system, long, short = ("system", "s"), ("user", "long"), ("assistant", "short")
+    found = list(chat_windows.windows([(system, 900), (long, 500), (short, 50)], budget=1024, history=100))
+    assert found == [([system], 0), ([long, short], 0)]
+
+
+def test_rows_that_repeat_stay_apart_however_large_the_benchmark(spark, monkeypatch):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, passage), (1, passage), (1, "other"), (2, None), (2, None), (None, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, f"{passage} {n}") for n in range(6)], "item_id long, text string")
+    told = lambda: sorted(map(str, decontamination.occurrences(docs, benchmark).collect()))
+    once = told()
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 60)
+    assert told() == once and len(once) == len(rows)
+
+
 def test_archives_round_trip(spark, docs, tmp_path):
     same = "<p>" + "same " * 30
     rows = [(3, "http://a/\n", same), (1, None, same), (2, "http://b", "short"), (4, "http://c", "short"), (5, "http://d", None)]
