@@ -10,8 +10,10 @@ cell, so no pair is produced twice and no pair is missed.
 
 With cells four times the search radius, a probe row touches about 1.5
 cells per axis, so it is copied about five times; the join shuffles on the
-cell and Adaptive Query Execution splits cells that are hot (many reports at
-one address still spread over time cells).
+cell. A cell with thousands of points would still be one task with millions of
+candidates, though it has few bytes. So the points of each cell are counted first;
+those of a hot cell are dealt into slices on both sides, and every two slices meet
+in a task of their own.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ from nearrepeat.functions.geo import (
 
 PAIR_SCHEMA = "id_a bigint, id_b bigint, gap_s double, dist_km double"
 
+#: Points of one grid cell that a task joins with as many others. Cells with more are split.
+HOT_CELL_ROWS = 5_000
+#: So many hot cells may be sent to every task.
+BROADCAST_CELLS = 10_000
+
 # Widening of the search box so floating-point rounding never loses a pair.
 _SLACK = 1e-9
 
@@ -65,8 +72,30 @@ def _cell_range(v: Column, lo, hi, size: float) -> Column:
     return F.sequence(F.floor((v + F.lit(lo)) / F.lit(size)), F.floor((v + F.lit(hi)) / F.lit(size)))
 
 
+def _hot_cells(build: DataFrame, cells: list[str]) -> DataFrame | None:
+    """The cells with more than ``HOT_CELL_ROWS`` points and the ``slices`` to deal each into, or None if there are none."""
+    hot = (build.groupBy(*cells).agg(F.ceil(F.count(F.lit(1)) / F.lit(HOT_CELL_ROWS)).cast("int").alias("slices"))
+                .where(F.col("slices") > 1))
+    first = hot.limit(BROADCAST_CELLS + 1).collect()
+    if not first:
+        return None
+    return hot if len(first) > BROADCAST_CELLS else F.broadcast(build.sparkSession.createDataFrame(first, hot.schema))
+
+
+def _dealt(points: DataFrame, hot: DataFrame, cells: list[str], own: str, other: str) -> DataFrame:
+    """Points with a slice of their own in column ``own``, copied to every slice of the other side in ``other``.
+
+    The slice follows from the row's values, so a task that runs again deals alike.
+    """
+    slices = F.coalesce("slices", F.lit(1))
+    return (points.withColumn("row_code", F.xxhash64(*points.columns)).join(hot, cells, "left")
+                  .withColumn(own, F.pmod("row_code", slices).cast("int"))
+                  .withColumn(other, F.explode(F.sequence(F.lit(0), slices - 1)))
+                  .drop("row_code", "slices"))
+
+
 def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: float, t_hi_us: float,
-                    keys: tuple[str, ...] = (), cell: float = 4.0) -> DataFrame:
+                    keys: tuple[str, ...] = (), cell: float = 4.0, split: bool = True) -> DataFrame:
     """Candidate pairs for a space-time window join.
 
     ``probe`` and ``build`` are point tables with ``t, lat, lng``. Returns
@@ -77,7 +106,9 @@ def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: fl
     predicate. ``keys`` are extra columns of both tables that must be equal;
     they join alongside the cell and keep their names. ``cell`` is a cell's width
     in search radii: smaller cells give fewer candidates but more copies of
-    ``probe``, which pays where many points lie within reach.
+    ``probe``, which pays where many points lie within reach. ``split`` counts the
+    points of ``build`` per cell and splits hot cells; without it a small ``build``
+    is spared that pass.
     """
     width = max(float(t_hi_us - t_lo_us), 1.0)
     cell_t = cell / 2 * width
@@ -106,7 +137,12 @@ def grid_candidates(probe: DataFrame, build: DataFrame, r_km: float, t_lo_us: fl
     limit = (chord * (1 + 1e-9) + 1e-9) ** 2
     d2 = ((F.col("x_p") - F.col("x_b")) ** 2 + (F.col("y_p") - F.col("y_b")) ** 2
           + (F.col("z_p") - F.col("z_b")) ** 2)
-    return p.join(b, [*keys, "cx", "cy", "cz", "ct"]).where(d2 <= F.lit(limit))
+    cells = [*keys, "cx", "cy", "cz", "ct"]
+    hot = _hot_cells(b, cells) if split else None
+    if hot is None:
+        return p.join(b, cells).where(d2 <= F.lit(limit))
+    p, b = _dealt(p, hot, cells, "slice_p", "slice_b"), _dealt(b, hot, cells, "slice_b", "slice_p")
+    return p.join(b, [*cells, "slice_p", "slice_b"]).where(d2 <= F.lit(limit)).drop("slice_p", "slice_b")
 
 
 def _empty(spark, schema: str) -> DataFrame:

@@ -34,7 +34,7 @@ def nearest_stations(spark: SparkSession, places: DataFrame, stations: DataFrame
     while True:
         last = ring >= farthest
         probe = open_squares.select("square_lat", "square_lng", F.lit(0).cast("long").alias("t"), middle("lat"), middle("lng"))
-        near = grid_candidates(probe, build, min(ring, farthest), 0, 0).select(
+        near = grid_candidates(probe, build, min(ring, farthest), 0, 0, split=False).select(
             F.col("square_lat_p").alias("square_lat"), F.col("square_lng_p").alias("square_lng"), F.col("id_b").alias("station"),
             F.col("lat_b").alias("station_lat"), F.col("lng_b").alias("station_lng"), haversine_km("lat_p", "lng_p", "lat_b", "lng_b").alias("away"))
         least = near.groupBy("square_lat", "square_lng").agg(F.min("away").alias("least"))

@@ -7,8 +7,9 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from nearrepeat.operators import calendar, summaries
+from nearrepeat.operators import calendar, proximity, summaries
 from nearrepeat.operators.cliques import maximal_only
 from nearrepeat.operators.proximity import near_pairs
 from nearrepeat.plans.incremental import refresh_patterns, stored_patterns
@@ -235,3 +236,23 @@ def test_hot_address_matches_brute_force(spark):
     assert got == _brute_pairs(rows, 86400, 1.0)
     pats = {tuple(r.ids) for r in mine_patterns(spark, df, _run_dir(), 86400, 1.0).collect()}
     assert pats == _cliques_brute(got, {r[0] for r in rows})
+
+
+def test_hot_cells_are_dealt_to_many_tasks_without_changing_pairs(spark, monkeypatch):
+    rng = random.Random(3)
+    start = dt.datetime(2015, 1, 1)
+    rows = [(i, "car", (start + dt.timedelta(minutes=rng.randrange(2 * 1440))).isoformat(), 25.05, 121.5 + rng.choice([0, 0, 0, .004, .02]))
+            for i in range(400)] + EDGE_ROWS[4:8]
+    rows = [(n, *r[1:]) for n, r in enumerate(rows)]
+    incidents = _incidents(spark, rows)
+    whole = {tuple(r) for r in near_pairs(incidents).collect()}
+    for most_broadcast in (10_000, 0):
+        monkeypatch.setattr(proximity, "HOT_CELL_ROWS", 40)
+        monkeypatch.setattr(proximity, "BROADCAST_CELLS", most_broadcast)
+        found = near_pairs(incidents).collect()
+        assert len(found) == len(whole) and {tuple(r) for r in found} == whole
+    points = proximity.usable_points(incidents)
+    cells = points.select("id", F.lit(1).alias("cell"))
+    dealt = proximity._dealt(cells, proximity._hot_cells(cells, ["cell"]), ["cell"], "own", "other")
+    sizes = [r["count"] for r in dealt.groupBy("cell", "own", "other").count().collect()]
+    assert len(sizes) == 11 ** 2 and max(sizes) < 80
