@@ -15,11 +15,13 @@ are skipped: taking in the same files again adds nothing.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearrepeat.operators.components import stored
+from nearrepeat.session import new_run_dir
 from nearrepeat.sources.report_csv import INTAKE_COLUMNS, checked_records
 from nearrepeat.sources.pattern_files import write_sectioned
 from nearrepeat.plans.mining import mine_patterns
@@ -31,6 +33,12 @@ REGISTER_COLUMNS = ("incident_id", "category", "occurred_at", "lat", "lng", "add
                     "station_id", "reported_at", "case_id", "source")
 # What orders the records of one report number: the largest is the one in force.
 UPLOAD_KEY = "struct<received_at: timestamp_ntz, file_id: bigint, record_no: int>"
+REGISTER_SCHEMA = ("incident_id bigint, category string, occurred_at timestamp_ntz, lat double, lng double, address string, "
+                   "district_id bigint, station_id bigint, reported_at timestamp_ntz, case_id bigint, source string, "
+                   "upload_key " + UPLOAD_KEY)
+#: Rows in a bucket of the register, about; a bucket holds a range of report numbers.
+BUCKET_ROWS = 2_000_000
+BUCKET_SCHEMA = "bucket bigint, width bigint, written string"
 
 
 def _read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
@@ -94,6 +102,15 @@ def latest_records(records: DataFrame, files: DataFrame) -> DataFrame:
                            "w.received_at", "w.file_id", "w.record_no"))
 
 
+def register_rows(incidents: DataFrame) -> DataFrame:
+    """An incident table with the register's columns; rows that no upload changed are marked ``register``."""
+    def held(c: str, kind: str) -> F.Column:
+        return (F.col(c) if c in incidents.columns else F.lit(None)).cast(kind).alias(c)
+
+    source = F.coalesce(held("source", "string"), F.lit("register")).alias("source")
+    return incidents.select(*REGISTER_COLUMNS[:-1], source, held("upload_key", UPLOAD_KEY))
+
+
 def merge_uploads(incidents: DataFrame, winners: DataFrame) -> DataFrame:
     """The register after merging winning upload records.
 
@@ -105,10 +122,7 @@ def merge_uploads(incidents: DataFrame, winners: DataFrame) -> DataFrame:
     force, and only a later one replaces it, so files may be merged in any
     order and more than once.
     """
-    def stored(c: str, kind: str) -> F.Column:
-        return (F.col(c) if c in incidents.columns else F.lit(None)).cast(kind).alias(c)
-
-    reg = incidents.select(*REGISTER_COLUMNS[:-1], stored("source", "string"), stored("upload_key", UPLOAD_KEY))
+    reg = register_rows(incidents)
     w = winners.select("incident_id", *[F.col(c).alias("u_" + c) for c in
                                         ("category", "occurred_at", "lat", "lng", "station_id", "received_at")],
                        F.struct("received_at", "file_id", "record_no").cast(UPLOAD_KEY).alias("u_key"))
@@ -128,21 +142,60 @@ def merge_uploads(incidents: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def upsert_register_table(spark: SparkSession, register_dir: str, files: DataFrame, intake_table: str) -> DataFrame:
-    """Merges uploaded files into the versioned register at ``register_dir`` and returns the new version.
-
-    The register lives in ``register_dir/v=<version>`` folders; ``_current``
-    holds one numbered row per published version, the highest being live. A
-    merge writes a complete new version and then adds its row, so a stop at
-    any point leaves the previous version live, and rerunning the merge with
-    the same files yields the same rows.
+    """Merges uploaded files into the register at ``register_dir`` and returns the new version.
+
+    The register lies in buckets of report numbers. Numbers rise with time, so
+    new reports and recent corrections meet few of them; a merge reads and writes
+    these alone, and the new version names the files of the others as they are.
+    ``v=<version>`` lists a version's buckets, ``rows/<version>`` has those that
+    it wrote, and ``_current`` one numbered row per published version, the highest
+    being live. A stop at any point leaves the previous version live, and
+    rerunning the merge with the same files yields the same rows.
     """
-    current = read_current_register(spark, register_dir)
+    held = _buckets(spark, register_dir, live_version(spark, register_dir).version)
     records = intake_files(spark, files, intake_table)
-    merged = merge_uploads(current, latest_records(records, files))
+    winners = stored(spark, latest_records(records, files), new_run_dir(spark, "winners"))
+    width = held[0].width if held else _bucket_width(winners)
+    touched = _bucket_numbers(winners, width)
+    if touched:
+        merged = merge_uploads(_read_buckets(spark, register_dir, (b for b in held if b.bucket in touched)), winners)
+        _write_version(spark, register_dir, merged, width, touched, [b for b in held if b.bucket not in touched])
+    return read_current_register(spark, register_dir).select(*REGISTER_COLUMNS)
+
+
+def _bucket(width: int) -> F.Column:
+    return F.expr(f"incident_id div {width}")
+
+
+def _bucket_width(rows: DataFrame) -> int:
+    """How many report numbers a bucket spans, by how densely the middle half of the rows has them."""
+    n, quartiles = rows.agg(F.count("incident_id"), F.percentile_approx("incident_id", [0.25, 0.75])).first()
+    return max(1, (quartiles[1] - quartiles[0]) * 2 * BUCKET_ROWS // n) if n else 1
+
+
+def _bucket_numbers(rows: DataFrame, width: int) -> set[int]:
+    """The buckets that rows belong to: one number for some million rows of the register."""
+    return {r.bucket for r in rows.select(_bucket(width).alias("bucket")).distinct().collect()}
+
+
+def _buckets(spark: SparkSession, register_dir: str, version: str) -> list:
+    return spark.read.schema(BUCKET_SCHEMA).parquet(f"{register_dir}/v={version}").collect()
+
+
+def _read_buckets(spark: SparkSession, register_dir: str, buckets: Iterable) -> DataFrame:
+    folders = [f"{register_dir}/rows/{b.written}/bucket={b.bucket}" for b in buckets]
+    return spark.read.schema(REGISTER_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], REGISTER_SCHEMA)
+
+
+def _write_version(spark: SparkSession, register_dir: str, rows: DataFrame, width: int, buckets: set[int], others: list) -> None:
+    """Writes the rows of some buckets and publishes them with the other buckets as they are."""
     version = uuid.uuid4().hex
-    merged.write.mode("overwrite").parquet(f"{register_dir}/v={version}")
+    # Up to eight tasks share a bucket, so one with many rows doesn't hold up the rest.
+    dealt = rows.withColumn("bucket", _bucket(width)).repartition("bucket", F.pmod(F.xxhash64("incident_id"), F.lit(8)))
+    dealt.write.partitionBy("bucket").parquet(f"{register_dir}/rows/{version}")
+    named = [tuple(b) for b in others] + [(b, width, version) for b in sorted(buckets)]
+    spark.createDataFrame(named, BUCKET_SCHEMA).coalesce(1).write.parquet(f"{register_dir}/v={version}")
     publish(spark, register_dir, version)
-    return spark.read.parquet(f"{register_dir}/v={version}").select(*REGISTER_COLUMNS)
 
 
 def live_version(spark: SparkSession, register_dir: str):
@@ -156,16 +209,20 @@ def publish(spark: SparkSession, register_dir: str, version: str) -> None:
     row.write.mode("append").json(f"{register_dir}/_current")
 
 
+def read_register(spark: SparkSession, register_dir: str, version: str) -> DataFrame:
+    """A version of the register."""
+    return _read_buckets(spark, register_dir, _buckets(spark, register_dir, version))
+
+
 def read_current_register(spark: SparkSession, register_dir: str) -> DataFrame:
-    """The live version of a versioned register."""
-    return spark.read.parquet(f"{register_dir}/v={live_version(spark, register_dir).version}")
+    """The live version of the register."""
+    return read_register(spark, register_dir, live_version(spark, register_dir).version)
 
 
 def start_register(spark: SparkSession, incidents: DataFrame, register_dir: str) -> None:
-    """Creates a versioned register from an incident table."""
-    version = uuid.uuid4().hex
-    incidents.write.mode("overwrite").parquet(f"{register_dir}/v={version}")
-    publish(spark, register_dir, version)
+    """Creates a register from an incident table."""
+    width = _bucket_width(incidents)
+    _write_version(spark, register_dir, register_rows(incidents), width, _bucket_numbers(incidents, width), [])
 
 
 def mine_from_uploads(spark: SparkSession, files: DataFrame, run_dir: str, export_path: str,

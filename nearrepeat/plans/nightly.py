@@ -60,7 +60,7 @@ def update_patterns(spark: SparkSession, store: str, t_seconds: float = 86400, r
     Limits must be those that the store was started with.
     """
     folder, work = _live_folder(spark, store), new_run_dir(spark, "nightly")
-    then = usable_points(spark.read.parquet(f"{store}/register/{folder.rsplit('/', 1)[1]}"))
+    then = usable_points(intake.read_register(spark, f"{store}/register", folder.rsplit("v=", 1)[1]))
     now = usable_points(intake.read_current_register(spark, f"{store}/register"))
     place = lambda side: F.struct(f"{side}.t", f"{side}.lat", f"{side}.lng")
     changed = stored(spark, then.alias("a").join(now.alias("b"), F.col("a.id") == F.col("b.id"), "full").where(

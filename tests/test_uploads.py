@@ -43,6 +43,28 @@ def test_older_file_does_not_undo_a_newer_correction(spark):
     assert second == {1: ("new", "upload"), 2: ("fixed", "upload"), 3: ("old", "register")}
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, monkeypatch):
+    monkeypatch.setattr(intake, "BUCKET_ROWS", 10)
+    folder, day = f"{_run_dir()}/register", dt.datetime(2014, 1, 1)
+    rows = [(i, "old", day, 1.0, 2.0, "addr", 5, 3, day, None) for i in range(1000, 1100)]
+    intake.start_register(spark, spark.createDataFrame(rows, REGISTER), folder)
+    before = set(intake.read_current_register(spark, folder).inputFiles())
+    upload = _file(spark, 1, 9, "1003,new,2015-01-01 00:00:00,25.0,121.0\n1500,new,2015-01-01 00:00:00,25.0,121.0\n")
+    merged = _told(intake.upsert_register_table(spark, folder, upload, f"{folder}-intake"))
+    assert merged == {**{i: ("old", "register") for i in range(1000, 1100)}, 1003: ("new", "upload"), 1500: ("new", "upload")}
+    after = set(intake.read_current_register(spark, folder).inputFiles())
+    bucket = lambda files: {f.split("bucket=")[1].split("/")[0] for f in files}
+    assert len(bucket(before)) > 8 and len(bucket(before - after)) == 1 and len(bucket(after - before)) == 2
+
+
+def test_an_empty_register_takes_uploads(spark):
+    folder = f"{_run_dir()}/register"
+    intake.start_register(spark, spark.createDataFrame([], REGISTER), folder)
+    assert intake.read_current_register(spark, folder).collect() == []
+    upload = _file(spark, 1, 9, "7,new,2015-01-01 00:00:00,25.0,121.0\n")
+    assert _told(intake.upsert_register_table(spark, folder, upload, f"{folder}-intake")) == {7: ("new", "upload")}
+
+
 def test_stop_before_publishing_leaves_the_last_register(spark, monkeypatch):
     run = _run_dir()
     _register(spark, f"{run}/register")
