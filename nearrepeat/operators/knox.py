@@ -132,8 +132,8 @@ def knox_permutation_test(incidents: DataFrame, work_path: str, t_seconds: float
     permuted = places.join(times.select("perm", "r", "t"), ["perm", "r"]).select("perm", "id", "t", "lat", "lng")
     allpts = pts.select(F.lit(0).alias("perm"), "id", "t", "lat", "lng").unionByName(permuted)
     t_us = float(t_seconds) * MICROS_PER_SECOND
-    c = grid_candidates(allpts, allpts, r_km, -t_us, t_us, keys=("perm",))
-    counts = (c.where((F.col("id_p") < F.col("id_b")) & (F.abs(F.col("t_p") - F.col("t_b")) < F.lit(t_us)))
+    c = grid_candidates(allpts, allpts, r_km, -t_us, t_us, keys=("perm",), once=True)
+    counts = (c.where(F.abs(F.col("t_p") - F.col("t_b")) < F.lit(t_us))
                .where(haversine_km("lat_p", "lng_p", "lat_b", "lng_b") < F.lit(float(r_km)))
                .groupBy("perm").agg(F.count(F.lit(1)).alias("n")))
     counts_path = f"{work_path}/counts"
