@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the incident register and the citizen tip feed.
 
 Sources are folders of parquet files that grow as reports arrive; each
-micro-batch takes the next file. Sinks are ``foreachBatch`` functions that
+micro-batch takes the next file, or the next few. Sinks are ``foreachBatch`` functions that
 write a micro-batch's output to its own folder (``batch=<id>``) and record
 the batch in a manifest only when it is complete. A batch replayed after a
 restart overwrites its own folder, and readers only read recorded batches,
@@ -98,9 +98,9 @@ class NearRepeatSink:
 
 
 def start_near_repeat_stream(spark: SparkSession, feed_dir: str, store: str, checkpoint: str,
-                             t_seconds: float, r_km: float, patterns: bool = False) -> StreamingQuery:
+                             t_seconds: float, r_km: float, patterns: bool = False, files_per_batch: int = 1) -> StreamingQuery:
     """Starts the near-pair (or pattern) stream over a register feed; runs until the feed is drained."""
-    stream = read_feed(spark, feed_dir, REGISTER_SCHEMA)
+    stream = read_feed(spark, feed_dir, REGISTER_SCHEMA, files_per_batch)
     return (stream.writeStream.foreachBatch(NearRepeatSink(store, t_seconds, r_km, patterns))
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -135,12 +135,12 @@ class BatchFolderSink:
         self.prepare(batch).write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
 
 
-def start_daily_counts(spark: SparkSession, feed_dir: str, out: str, checkpoint: str) -> StreamingQuery:
+def start_daily_counts(spark: SparkSession, feed_dir: str, out: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Starts the daily count stream; each micro-batch writes the counts of its own rows.
 
     No state is kept between batches, so a report counts however late it is.
     """
-    return (read_feed(spark, feed_dir, REGISTER_SCHEMA).writeStream.foreachBatch(BatchFolderSink(out, daily_counts))
+    return (read_feed(spark, feed_dir, REGISTER_SCHEMA, files_per_batch).writeStream.foreachBatch(BatchFolderSink(out, daily_counts))
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -171,9 +171,9 @@ class TipSink:
         tips.write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
 
 
-def start_tip_intake(spark: SparkSession, feed_dir: str, out: str, checkpoint: str) -> StreamingQuery:
+def start_tip_intake(spark: SparkSession, feed_dir: str, out: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Starts the tip intake stream into ``out``."""
-    return (read_feed(spark, feed_dir, TIPS_SCHEMA).writeStream.foreachBatch(TipSink(out))
+    return (read_feed(spark, feed_dir, TIPS_SCHEMA, files_per_batch).writeStream.foreachBatch(TipSink(out))
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
