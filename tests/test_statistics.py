@@ -13,7 +13,7 @@ from nearrepeat.operators import knox, sketches, summaries
 from nearrepeat.operators.proximity import near_pairs
 from nearrepeat.plans.sweeps import saved_run_diff
 from nearrepeat.session import read_table
-from nearrepeat.sources.kml import path_placemarks, point_placemarks, write_kml
+from nearrepeat.sources.kml import path_placemarks, point_placemarks, ring_placemarks, write_kml
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +103,19 @@ def test_kml_documents_are_well_formed(spark, incidents):
     assert len(docs) >= 2 and total == marks.count()
 
 
+def test_kml_documents_are_cut_where_they_are_full(spark):
+    circles = spark.createDataFrame([([i, i + 1], 25.0, 121.0 + i / 100) for i in range(100)], "ids array<long>, center_lat double, center_lng double")
+    rings = ring_placemarks(summaries.pattern_circles(circles, 500.0, whole=True)).coalesce(1)
+    path = tempfile.mkdtemp(prefix="kml-", dir="/tmp") + "/kml"
+    write_kml(rings, path, per_document=30)
+    space = "{http://www.opengis.net/kml/2.2}"
+    found = [ET.fromstring(open(d, encoding="utf-8").read()).findall(f".//{space}Placemark") for d in glob.glob(path + "/tile=*/part-*")]
+    assert sorted(map(len, found)) == [10, 30, 30, 30]
+    drawn = {p.findtext(f"{space}name"): p.findtext(f".//{space}coordinates").split() for d in found for p in d}
+    vertices = summaries.pattern_circles(circles, 500.0).where("ids[0] = 7").orderBy("vertex").collect()
+    assert len(drawn) == 100 and drawn["7,8"] == [f"{v.vertex_lng:.7f},{v.vertex_lat:.7f},0.000000" for v in vertices]
+
+
 def test_case_paths_are_lines_in_time_order(spark):
     at = lambda day: dt.datetime(2015, 1, day)
     rows = [(1, "c", at(3), 25.3, 121.3), (2, "c", at(1), 25.1, 121.1), (3, "c", at(2), 25.2, 121.2),
