@@ -7,12 +7,16 @@ often than chance, by shuffling event times among incidents.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearrepeat.functions.geo import MICROS_PER_SECOND, epoch_micros, haversine_km, is_usable
+from nearrepeat.operators.gathering import close_pairs, gathered, positions
 from nearrepeat.operators.proximity import (
-    grid_candidates,
+    _hot_cells,
+    check_limits,
     near_pairs_of_points,
     usable_points,
     window_matches,
@@ -21,6 +25,10 @@ from nearrepeat.operators.shapes import coordinates_normalize
 from nearrepeat.operators.register import distinct_tips
 
 DAY_US = 86400 * MICROS_PER_SECOND
+#: Incidents whose times are shuffled among each other; a task holds them with all their times.
+SHUFFLED_TOGETHER = 200_000
+#: Points, with all their times, that a task compares; cells with more are split.
+CROWDED_CELL_ROWS = 50_000
 
 
 def knox_table(incidents: DataFrame, max_km: float = 2.0, band_km: float = 0.2, max_days: int = 14) -> DataFrame:
@@ -102,40 +110,66 @@ def tips_near_incidents(tips: DataFrame, incidents: DataFrame, t_seconds: float
     return m.select(F.col("id_p").alias("tip_id"), F.col("id_b").alias("incident_id"), "dist_km")
 
 
+def with_permuted_times(points: DataFrame, permutations: int, seed: int, rows: int = SHUFFLED_TOGETHER) -> DataFrame:
+    """``id, lat, lng, t, times``: each point with its own time and the one it has in each permutation.
+
+    Points are dealt at random into groups of about ``rows``, and each permutation shuffles
+    the times of every group. If time is independent of place, no such shuffle can be told from
+    the data, so the test is exact; and no time has to travel to a place of another group.
+    """
+    parts = max(1, -(-points.count() // rows))
+
+    def shuffled(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by([(c, "ascending") for c in ("id", "t", "lat", "lng")])  # a task that runs again shuffles alike
+        own, random = group.column("t").to_numpy(), np.random.default_rng([seed, key[0].as_py()])
+        times = np.column_stack([own, *(random.permutation(own) for _ in range(permutations))])
+        ends = np.arange(0, times.size + 1, permutations + 1, dtype=np.int32)
+        return group.select(["id", "lat", "lng", "t"]).append_column("times", pa.ListArray.from_arrays(ends, times.ravel()))
+
+    return (points.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(parts))).groupBy("part")
+                  .applyInArrow(shuffled, "id long, lat double, lng double, t long, times array<long>"))
+
+
 def knox_permutation_test(incidents: DataFrame, work_path: str, t_seconds: float = 86400, r_km: float = 1.0,
                           permutations: int = 19, seed: int = 7) -> DataFrame:
     """Monte Carlo Knox test: are pairs close in space also close in time beyond chance?
 
     The observed statistic is the number of near pairs. Under the null
     hypothesis that time is independent of place, event times are shuffled
-    among the usable incidents: in each permutation every position takes
-    the time of the incident with the same rank under an independent
-    pseudo-random order. All permutations run as one job: the permutation
-    number is part of the grid join key, so the work is ``permutations + 1``
-    near-pair counts spread over the cluster, and ranks come from a
-    distributed numbering (no permutation is sorted in one task).
-    Intermediate numberings are written under ``work_path``.
+    among the usable incidents. Places stay where they are, so all
+    permutations share one shuffle: each point travels to the cells around it
+    with its times, and a task counts the near pairs of every permutation there.
+    The counts are written under ``work_path``.
 
     Returns one row: ``observed``, ``expected`` (mean over permutations),
     ``max_permuted``, ``p_value = (1 + #{permuted >= observed}) / (1 + permutations)``
     and ``permutations``.
     """
-    from nearrepeat.operators.summaries import number_within
-
+    check_limits(t_seconds, r_km)
     spark = incidents.sparkSession
-    pts = usable_points(incidents)
-    rep = pts.withColumn("perm", F.explode(F.sequence(F.lit(1), F.lit(int(permutations)))))
-    places = number_within(rep.select("perm", "id", "lat", "lng", F.xxhash64(F.lit(seed), "perm", "id").alias("k")),
-                           "perm", "k", "r", f"{work_path}/places")
-    times = number_within(rep.select("perm", "t", F.xxhash64(F.lit(seed + 1), "perm", "id").alias("k")),
-                          "perm", "k", "r", f"{work_path}/times")
-    permuted = places.join(times.select("perm", "r", "t"), ["perm", "r"]).select("perm", "id", "t", "lat", "lng")
-    allpts = pts.select(F.lit(0).alias("perm"), "id", "t", "lat", "lng").unionByName(permuted)
-    t_us = float(t_seconds) * MICROS_PER_SECOND
-    c = grid_candidates(allpts, allpts, r_km, -t_us, t_us, keys=("perm",), once=True)
-    counts = (c.where(F.abs(F.col("t_p") - F.col("t_b")) < F.lit(t_us))
-               .where(haversine_km("lat_p", "lng_p", "lat_b", "lng_b") < F.lit(float(r_km)))
-               .groupBy("perm").agg(F.count(F.lit(1)).alias("n")))
+    points = usable_points(incidents).where("id is not null")
+    t_us, r_km = float(t_seconds) * MICROS_PER_SECOND, float(r_km)
+    placed = gathered(with_permuted_times(points, permutations, seed), r_km).drop("t")
+    # Points of a crowded cell are dealt into blocks, and every two blocks meet in a task.
+    hot = _hot_cells(gathered(points, r_km), ["cell"], CROWDED_CELL_ROWS)
+    blocks = F.lit(1)
+    if hot is not None:
+        placed, blocks = placed.join(hot, "cell", "left"), F.coalesce("slices", F.lit(1))
+    placed = (placed.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+                    .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                    .select("cell", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
+                            "block", "home", "id", "lat", "lng", "times"))
+
+    def count(group: pa.Table) -> pa.Table:
+        ids, home, block = (group.column(c).to_numpy() for c in ("id", "home", "block"))
+        at = positions(group.column("lat").to_numpy(), group.column("lng").to_numpy())
+        times = group.column("times").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        within = group.column("lo")[0] == group.column("hi")[0]
+        found = [sum(int(np.count_nonzero((home[a] | home[b]) & (ids[a] != ids[b]) & (within | (block[a] != block[b]))))
+                     for a, b, _ in close_pairs(times[:, k], at, t_us, r_km)) for k in range(times.shape[1])]
+        return pa.table({"perm": pa.array(range(len(found)), pa.int32()), "n": pa.array(found, pa.int64())})
+
+    counts = placed.groupBy("cell", "lo", "hi").applyInArrow(count, "perm int, n long").groupBy("perm").agg(F.sum("n").alias("n"))
     counts_path = f"{work_path}/counts"
     counts.write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)

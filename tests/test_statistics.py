@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import random
 import tempfile
 import xml.etree.ElementTree as ET
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nearrepeat import jobs
 from nearrepeat.operators import knox, sketches, summaries
-from nearrepeat.operators.proximity import near_pairs
+from nearrepeat.operators.proximity import near_pairs, near_pairs_of_points, usable_points
 from nearrepeat.plans.sweeps import saved_run_diff
 from nearrepeat.session import read_table
 from nearrepeat.sources.kml import path_placemarks, point_placemarks, ring_placemarks, write_kml
@@ -71,6 +72,36 @@ def test_knox_permutation_test(spark, incidents):
     assert out.expected < out.observed
 
 
+@pytest.fixture(scope="module")
+def bursts(spark):
+    """Incidents made up for the test: 600 bursts of five over a year and some 30 km."""
+    rng, rows = random.Random(5), []
+    for i in range(600):
+        day, lat, lng = rng.uniform(0, 365), rng.uniform(25.0, 25.3), rng.uniform(121.0, 121.3)
+        rows += [(5 * i + k, dt.datetime(2015, 1, 1) + dt.timedelta(days=day + rng.uniform(0, 2)), lat + rng.uniform(0, 0.01), lng) for k in range(5)]
+    return spark.createDataFrame(rows, "incident_id long, occurred_at timestamp_ntz, lat double, lng double")
+
+
+def test_knox_permutations_share_one_copy_of_the_points(spark, bursts):
+    path = tempfile.mkdtemp(prefix="knox-", dir="/tmp")
+    knox.knox_permutation_test(bursts, path, permutations=5).first()
+    assert spark.read.option("recursiveFileLookup", "true").parquet(path).count() <= 6
+
+
+def test_knox_counts_are_those_of_the_permuted_times(spark, bursts, monkeypatch):
+    points = usable_points(bursts)
+    shuffled = knox.with_permuted_times(points, 2, 7, rows=1000).cache()
+    for k in range(3):
+        assert not shuffled.select(F.col("times")[k]).exceptAll(points.select("t")).count()
+    moved = [shuffled.select("id", F.col("times")[k].alias("t"), "lat", "lng") for k in range(3)]
+    exact = [near_pairs_of_points(m, m, 86400, 1.0).count() for m in moved]
+    monkeypatch.setattr(knox, "with_permuted_times", lambda *_: shuffled)
+    for rows in (knox.CROWDED_CELL_ROWS, 60):  # with crowded cells, too
+        monkeypatch.setattr(knox, "CROWDED_CELL_ROWS", rows)
+        out = knox.knox_permutation_test(bursts, tempfile.mkdtemp(prefix="knox-", dir="/tmp"), permutations=2).first()
+        assert (out.observed, out.expected, out.max_permuted) == (exact[0], sum(exact[1:]) / 2, max(exact[1:]))
+
+
 def test_saved_run_diff_on_built_runs(spark):
     import datetime as dt
     inc = spark.createDataFrame(
