@@ -44,6 +44,11 @@ def gathered(points: DataFrame, r_km: float, t_us: float | None = None, t_cell_u
     return placed.where(at <= home).select(*points.columns, _packed_cell().alias("cell"), (at == home).alias("home"))
 
 
+def apart(cells: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` to as many tasks as shuffles have: small rows with much work would else be merged into few."""
+    return cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def positions(lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
     """Latitude and longitude in radians, and the point in the unit sphere's three axes: five rows."""
     la, lo = np.radians(lat), np.radians(lng)

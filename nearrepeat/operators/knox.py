@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearrepeat.functions.geo import MICROS_PER_SECOND, epoch_micros, haversine_km, is_usable
-from nearrepeat.operators.gathering import close_pairs, gathered, positions
+from nearrepeat.operators.gathering import apart, close_pairs, gathered, positions
 from nearrepeat.operators.proximity import (
     _hot_cells,
     check_limits,
@@ -169,7 +169,7 @@ def knox_permutation_test(incidents: DataFrame, work_path: str, t_seconds: float
                      for a, b, _ in close_pairs(times[:, k], at, t_us, r_km)) for k in range(times.shape[1])]
         return pa.table({"perm": pa.array(range(len(found)), pa.int32()), "n": pa.array(found, pa.int64())})
 
-    counts = placed.groupBy("cell", "lo", "hi").applyInArrow(count, "perm int, n long").groupBy("perm").agg(F.sum("n").alias("n"))
+    counts = apart(placed, "cell", "lo", "hi").groupBy("cell", "lo", "hi").applyInArrow(count, "perm int, n long").groupBy("perm").agg(F.sum("n").alias("n"))
     counts_path = f"{work_path}/counts"
     counts.write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)

@@ -2,7 +2,8 @@
 
 A group of forty mutually close incidents has a million million sub-groups, but
 its forty members fit on a page. So each vertex gets the small graph around it,
-by joins, and a task searches that graph alone. Vertices are ordered by their
+by joins, and a task searches that graph alone. Where the graph is that of near points,
+the points themselves are brought together instead, which moves far less. Vertices are ordered by their
 number of neighbours: every clique belongs to its first vertex, whose later
 neighbours are then few even beside a hub.
 
@@ -19,11 +20,17 @@ from collections.abc import Iterator
 from decimal import Decimal
 from math import comb
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearrepeat.functions.geo import MICROS_PER_SECOND
 from nearrepeat.operators.cliques import PATTERN_SCHEMA, normalize_edges
+from nearrepeat.operators.gathering import apart, close_pairs, gathered, positions
+
+#: Length of the cells in which near points are brought together, in times of the largest limit.
+TIME_REACHES = 64
 
 
 def surroundings(edges: DataFrame, keys: tuple[str, ...] = (), earlier: bool = False) -> DataFrame:
@@ -98,19 +105,90 @@ def clique_counts(edges: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     ``n`` is a decimal of 38 digits. ``keys`` are integer columns that keep separate graphs apart.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple, int] = defaultdict(int)
+        found: dict[tuple[int, ...], int] = defaultdict(int)
         for batch in batches:
             for *key, around in zip(*(batch.column(k).to_pylist() for k in keys), batch.column("around").to_pylist()):
                 _, joined, later = masks(around)
                 for size, n in count_by_size(joined, later).items():
                     if size:  # the vertex itself comes on top
                         found[*key, size + 1] += n
-        columns = {k: [f[i] for f in found] for i, k in enumerate([*keys, "size"])}
-        types = [pa.int64()] * len(keys) + [pa.int32()]
-        yield pa.record_batch({k: pa.array(v, t) for (k, v), t in zip(columns.items(), types)} | {"n": pa.array(map(Decimal, found.values()), pa.decimal128(38, 0))})
-
-    schema = ", ".join([*(f"{k} long" for k in keys), "size int", "n decimal(38, 0)"])
-    return surroundings(edges, keys).mapInArrow(count, schema).groupBy(*keys, "size").agg(F.sum("n").cast("decimal(38, 0)").alias("n"))
+        yield pa.record_batch(count_columns(found, keys))
+
+    return added_up(surroundings(edges, keys).mapInArrow(count, count_schema(keys)), keys)
+
+
+def count_columns(found: dict[tuple[int, ...], int], keys: tuple[str, ...]) -> dict[str, pa.Array]:
+    """Columns ``keys, size, n`` of counts by keys and size."""
+    columns = {k: [f[i] for f in found] for i, k in enumerate([*keys, "size"])}
+    types = [pa.int64()] * len(keys) + [pa.int32()]
+    return {k: pa.array(v, t) for (k, v), t in zip(columns.items(), types)} | {"n": pa.array(map(Decimal, found.values()), pa.decimal128(38, 0))}
+
+
+def count_schema(keys: tuple[str, ...]) -> str:
+    return ", ".join([*(f"{k} long" for k in keys), "size int", "n decimal(38, 0)"])
+
+
+def added_up(counts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return counts.groupBy(*keys, "size").agg(F.sum("n").cast("decimal(38, 0)").alias("n"))
+
+
+def rooted_counts(a: np.ndarray, b: np.ndarray, roots: int) -> dict[int, int]:
+    """Cliques by size whose smallest vertex is below ``roots``, from the edges ``a < b`` of a small graph."""
+    order = np.lexsort((b, a))
+    starts = np.flatnonzero(np.diff(a[order], prepend=-1))
+    later = dict(zip(a[order][starts].tolist(), (x.tolist() for x in np.split(b[order], starts[1:]))))
+    after = {v: set(others) for v, others in later.items()}
+    found: dict[int, int] = defaultdict(int)
+    for v, others in later.items():
+        if v >= roots:
+            break
+        place = {other: k for k, other in enumerate(others)}
+        joined = [0] * len(others)
+        for k, other in enumerate(others):
+            for i in after.get(other, set()) & place.keys():
+                joined[k] |= 1 << place[i]
+                joined[place[i]] |= 1 << k
+        if any(joined):
+            for size, n in count_by_size(joined, (1 << len(others)) - 1).items():
+                found[size + 1] += n
+        else:
+            found[2] += len(others)
+    found.pop(1, None)
+    return found
+
+
+def near_clique_counts(points: DataFrame, limits: list[tuple[int, float, float]]) -> DataFrame:
+    """``p, size, n``: how many groups of two or more points are mutually near, by size.
+
+    ``points`` are ``id, t, lat, lng``, one row per id; rows that come twice count once. ``limits``
+    are a number ``p`` with a time in seconds and a distance in km, under which two points are near.
+    The result is that of ``clique_counts`` for the near pairs of all limits. A group is counted
+    where its first members are at home, in the cell to which all the others come.
+    """
+    t_us, r_km = max(t for _, t, _ in limits) * MICROS_PER_SECOND, max(r for *_, r in limits)
+
+    def count(group: pa.Table) -> pa.Table:
+        columns = [group.column(c).to_numpy() for c in ("id", "t", "lat", "lng", "home")]
+        order = np.lexsort(columns[:4])
+        ids, t, lat, lng, home = (c[order] for c in columns)
+        new = np.ones(len(ids), bool)
+        new[1:] = np.any([c[1:] != c[:-1] for c in (ids, t, lat, lng)], axis=0)
+        ids, t, lat, lng, home = (c[new] for c in (ids, t, lat, lng, home))
+        a, b, km = (np.concatenate(c) for c in zip(*close_pairs(t, positions(lat, lng), t_us, r_km)))
+        gap, other = np.abs(t[a] - t[b]), ids[a] != ids[b]
+        found: dict[tuple[int, ...], int] = {}
+        for p, seconds, reach in limits:
+            near = other & (gap < seconds * MICROS_PER_SECOND) & (km < reach)
+            ends = np.stack([a[near], b[near]])
+            # Points at home come first, those with few neighbours before others.
+            place = np.empty(len(t), np.int64)
+            place[np.lexsort((np.bincount(ends.ravel(), minlength=len(t)), ~home))] = np.arange(len(t))
+            ends = np.sort(place[ends], axis=0)
+            found |= {(p, size): n for size, n in rooted_counts(*ends, int(home.sum())).items()}
+        return pa.table(count_columns(found, ("p",)))
+
+    cells = gathered(points.select("id", "t", "lat", "lng").where("id is not null"), r_km, t_us, TIME_REACHES * t_us)
+    return added_up(apart(cells, "cell").groupBy("cell").applyInArrow(count, count_schema(("p",))), ("p",))
 
 
 def maximal_sets(joined: list[int], later: int, earlier: int) -> Iterator[int]:

@@ -2,10 +2,11 @@
 
 Near pairs are found once at the largest T and R; each setting keeps the
 pairs within its own limits, tagged with its number ``p``, and the patterns of
-all settings are grown or counted together with ``p`` as part of every key.
+all settings are grown together with ``p`` as part of every key.
 Settings are inlined into the plan as a literal array, so many at a time.
-Where only the number of patterns is asked for, they are counted without
-being listed: at wide limits there are more than any table holds.
+Where only the number of patterns is asked for, neither they nor their pairs are
+listed: at wide limits there are more than any table holds. Incidents are brought
+together by place, and the patterns of all settings are counted there.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearrepeat.operators.neighbourhoods import clique_counts
-from nearrepeat.operators.proximity import PAIR_SCHEMA, near_pairs
+from nearrepeat.operators.neighbourhoods import clique_counts, near_clique_counts
+from nearrepeat.operators.proximity import PAIR_SCHEMA, near_pairs, usable_points
 from nearrepeat.plans.mining import grow_cliques
 from nearrepeat.sources.pattern_files import import_saved_runs
 
@@ -32,12 +33,22 @@ def setting_pairs(spark: SparkSession, incidents: DataFrame, settings: DataFrame
     exploded once per setting, so no join between pairs and settings is
     needed. Settings with a zero limit have no pairs.
     """
-    rows = settings.select("p", "t_seconds", "r_km").where("t_seconds > 0 and r_km > 0").orderBy("t_seconds", "r_km").collect()
-    passes = [rows[i:i + SETTINGS_PER_PASS] for i in range(0, len(rows), SETTINGS_PER_PASS)]
-    parts = [_pairs_of_pass(spark, incidents, part, f"{run_dir}/pass-{i}") for i, part in enumerate(passes)]
+    parts = [_pairs_of_pass(spark, incidents, part, f"{run_dir}/pass-{i}") for i, part in enumerate(_passes(settings))]
     return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], "p int, id_a bigint, id_b bigint")
 
 
+def _passes(settings: DataFrame) -> list[list]:
+    rows = settings.select("p", "t_seconds", "r_km").where("t_seconds > 0 and r_km > 0").orderBy("t_seconds", "r_km").collect()
+    return [rows[i:i + SETTINGS_PER_PASS] for i in range(0, len(rows), SETTINGS_PER_PASS)]
+
+
+def setting_counts(spark: SparkSession, incidents: DataFrame, settings: DataFrame) -> DataFrame:
+    """How many patterns of each size every row of ``settings`` has: ``p, size, n``."""
+    points = usable_points(incidents)
+    parts = [near_clique_counts(points, [(int(r.p), float(r.t_seconds), float(r.r_km)) for r in part]) for part in _passes(settings)]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], "p long, size int, n decimal(38, 0)")
+
+
 def _pairs_of_pass(spark: SparkSession, incidents: DataFrame, rows: list, run_dir: str) -> DataFrame:
     pairs_path = f"{run_dir}/pairs"
     near_pairs(incidents, max(r.t_seconds for r in rows), max(r.r_km for r in rows)).write.mode("overwrite").parquet(pairs_path)
@@ -81,12 +92,14 @@ def saved_run_diff(spark: SparkSession, saved_runs: DataFrame, incidents: DataFr
     settings_path = f"{run_dir}/settings"
     settings.write.mode("overwrite").parquet(settings_path)
     settings = spark.read.parquet(settings_path)
-    pairs = setting_pairs(spark, incidents, settings.withColumn("t_seconds", F.col("t_days") * 86400.0), run_dir)
+    limits = settings.withColumn("t_seconds", F.col("t_days") * 86400.0)
     run_p = runs.join(settings, ["t_days", "r_km"]).select("run_id", "p")
     archived = (import_saved_runs(saved_runs).where(F.col("ids").isNotNull())
                 .select("run_id", "ids").distinct())
-    current = clique_counts(pairs, ("p",)).groupBy("p").agg(F.sum("n").cast("long").alias("current"))
-    # An archived group is a pattern now if all its members are pairwise near.
+    current = setting_counts(spark, incidents, limits).groupBy("p").agg(F.sum("n").cast("long").alias("current"))
+    # An archived group is a pattern now if all its members are pairwise near, so only their pairs are listed.
+    grouped = archived.join(run_p, "run_id", "left_semi").select(F.explode("ids").alias("incident_id")).distinct()
+    pairs = setting_pairs(spark, incidents.join(grouped, "incident_id", "left_semi"), limits, run_dir)
     size = F.size("ids")
     two = (archived.where((size > 1) & (size == F.size(F.array_distinct("ids")))).join(run_p, "run_id")
            .select("run_id", "p", "ids", F.posexplode("ids").alias("at", "id_a"))

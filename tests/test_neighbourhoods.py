@@ -6,7 +6,8 @@ from math import comb
 
 import pytest
 
-from nearrepeat.operators.neighbourhoods import clique_counts, maximal_cliques
+from nearrepeat.operators.neighbourhoods import clique_counts, maximal_cliques, near_clique_counts
+from nearrepeat.operators.proximity import near_pairs_of_points
 
 
 def all_cliques(links):
@@ -42,3 +43,14 @@ def test_a_large_group_is_counted_and_found_at_once(spark):
     assert counts == {k: comb(30, k) + comb(100, k) for k in range(2, 101)}
     assert sum(comb(30, k) for k in range(2, 31)) == 2 ** 30 - 31
     assert sorted(r["size"] for r in maximal_cliques(edges).collect()) == [30, 100]
+
+
+def test_counts_of_near_points_are_those_of_their_pairs(spark):
+    rng = random.Random(3)  # made up: crowded spots some km apart, over 300 days, and rows that come twice
+    rows = [(i, int((rng.randrange(300) + rng.random()) * 86_400_000_000), 25 + rng.randrange(12) / 40 + rng.random() / 90, 121 + rng.random() / 90)
+            for i in range(1500)]
+    points = spark.createDataFrame(rows + rows[:200], "id long, t long, lat double, lng double")
+    limits = [(1, 86400.0 * 3, 0.9), (2, 86400.0, 0.3), (3, 86400.5 * 9, 1.2)]
+    got = {(r.p, r["size"]): int(r.n) for r in near_clique_counts(points, limits).collect()}
+    want = {(p, r["size"]): int(r.n) for p, t, r_km in limits for r in clique_counts(near_pairs_of_points(points, points, t, r_km)).collect()}
+    assert got == want and max(size for _, size in got) > 4

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nearrepeat import jobs
 from nearrepeat.operators import knox, sketches, summaries
+from nearrepeat.operators.neighbourhoods import clique_counts
 from nearrepeat.operators.proximity import near_pairs, near_pairs_of_points, usable_points
 from nearrepeat.plans.sweeps import saved_run_diff
 from nearrepeat.session import read_table
@@ -121,6 +122,17 @@ def test_saved_run_diff_on_built_runs(spark):
     assert got == {1: (2, 4, 1), 3: (1, 11, 1)}
 
 
+def test_saved_run_diff_lists_no_pairs_but_those_of_archived_groups(spark, bursts):
+    at = dt.datetime(2016, 1, 1)
+    runs = spark.createDataFrame([(1, at, 3.0, 2.0, 1, "0,1,2"), (1, at, 3.0, 2.0, 2, "5,6")],
+                                 "run_id bigint, saved_at timestamp_ntz, t_days double, r_km double, line_no int, line string")
+    path = tempfile.mkdtemp(prefix="saved-", dir="/tmp")
+    found = saved_run_diff(spark, runs, bursts, path).first()
+    patterns = clique_counts(near_pairs(bursts, 3 * 86400, 2.0)).agg(F.sum("n")).first()[0]
+    assert (found.archived, found.current, found.common) == (2, patterns, 2)
+    assert spark.read.parquet(f"{path}/pass-0/pairs").count() == 4
+
+
 def test_kml_documents_are_well_formed(spark, incidents):
     from nearrepeat.operators.calendar import incident_markers
     marks = point_placemarks(incident_markers(incidents.limit(500)))
