@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearrepeat.operators.neighbourhoods import clique_counts, near_clique_counts
+from nearrepeat.operators.neighbourhoods import near_clique_counts
 from nearrepeat.operators.proximity import PAIR_SCHEMA, near_pairs, usable_points
 from nearrepeat.plans.mining import grow_cliques
 from nearrepeat.sources.pattern_files import import_saved_runs
@@ -71,11 +71,11 @@ def settings_grid(spark: SparkSession, t_days: list[int], r_km: list[float]) ->
     return spark.createDataFrame(rows, "p int, t_days int, r_km double, t_seconds double")
 
 
-def parameter_sweep_counts(spark: SparkSession, incidents: DataFrame, run_dir: str,
-                           t_days: tuple[int, ...] = (1, 2, 3), r_km: tuple[float, ...] = (0.3, 0.5, 1.0)) -> DataFrame:
+def parameter_sweep_counts(spark: SparkSession, incidents: DataFrame, t_days: tuple[int, ...] = (1, 2, 3),
+                           r_km: tuple[float, ...] = (0.3, 0.5, 1.0)) -> DataFrame:
     """``t_days, r_km, size, n``: pattern counts by size for every combination of limits."""
     grid = settings_grid(spark, list(t_days), list(r_km))
-    counts = clique_counts(setting_pairs(spark, incidents, grid, run_dir), ("p",))
+    counts = setting_counts(spark, incidents, grid)
     return counts.join(grid, "p").select("t_days", "r_km", "size", F.col("n").cast("long").alias("n"))
 
 

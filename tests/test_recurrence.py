@@ -43,3 +43,11 @@ def test_settings_beyond_one_pass_are_all_mined(spark, incidents, monkeypatch):
     settings = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate([3601.0, 7201.0, 86400.0, 0.0, 3601.0])], "p int, t_seconds double, r_km double")
     got = sweeps.mine_settings(spark, incidents, settings, new_run_dir(spark, "settings")).groupBy("p").count().collect()
     assert {r.p: r["count"] for r in got} == {0: 2, 1: 4, 2: 4, 4: 2}
+
+
+def test_a_sweep_counts_patterns_without_listing_pairs(spark, monkeypatch):
+    rows = [(i, dt.datetime(2015, 1, 1, 6 * i), 25.0 + i / 1000, 121.0) for i in range(4)]
+    incidents = spark.createDataFrame(rows, "incident_id long, occurred_at timestamp_ntz, lat double, lng double")
+    monkeypatch.setattr(sweeps, "near_pairs", None)
+    got = {(r.t_days, r.r_km, r["size"]): r.n for r in sweeps.parameter_sweep_counts(spark, incidents, t_days=(1, 2), r_km=(0.15, 1.0)).collect()}
+    assert got == {(t, r_km, size): n for t in (1, 2) for r_km, size, n in ((0.15, 2, 3), (1.0, 2, 6), (1.0, 3, 4), (1.0, 4, 1))}
