@@ -1,8 +1,11 @@
 """Type sequences against a brute-force listing of every ordering of tied times."""
 
+import datetime as dt
 import itertools
 from collections import Counter
 
+import pytest
+
 from nearrepeat import jobs
 from nearrepeat.operators import summaries
 
@@ -55,3 +58,18 @@ def test_many_tied_members_are_counted_without_listing_their_orderings(spark):
     got = {tuple(r.sequence): r.n for r in summaries.type_sequence_counts(members).collect()}
     places = {tuple("b" if i == k else None for i in range(14)): math.factorial(13) for k in range(14)}
     assert got == {("a",) * 13: math.factorial(13)} | places
+
+
+@pytest.mark.parametrize("summary", [summaries.pattern_markers])
+def test_summaries_of_members_dealt_by_their_first_are_the_same_without_moving_them_again(spark, summary):
+    patterns = spark.createDataFrame([([1, 2],), ([1, 3],), ([1, 2, 3],), ([2, 3],), ([2, 9],)], "ids array<long>")
+    at = lambda hour: dt.datetime(2015, 1, 1, hour)
+    incidents = spark.createDataFrame(  # 3 comes twice, 9 is not registered
+        [(1, "a", at(1), 25.0, 121.0), (2, None, at(1), 25.0, 121.0), (3, "b", at(3), 25.1, 121.0), (3, "b", at(3), 25.1, 121.0)],
+        "incident_id long, category string, occurred_at timestamp_ntz, lat double, lng double")
+    members = summaries.members_together(patterns, incidents)
+    plain = summaries.pattern_members(patterns, incidents)
+    assert sorted(map(str, members.drop("first").collect())) == sorted(map(str, plain.collect()))
+    assert sorted(map(str, summary(members).collect())) == sorted(map(str, summary(plain).collect()))
+    moved = lambda rows: "hashpartitioning(ids" in rows._jdf.queryExecution().executedPlan().toString()
+    assert moved(summary(plain)) and not moved(summary(members))
