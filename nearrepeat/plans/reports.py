@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearrepeat.operators.summaries import pattern_members, pattern_stats
+from nearrepeat.operators.summaries import members_together, pattern_stats
 from nearrepeat.plans.mining import mine_patterns
 
 REPORT_SCHEMA = ("ids array<bigint>, size int, first_ts timestamp_ntz, last_ts timestamp_ntz, span_s double, "
@@ -20,6 +20,6 @@ def pattern_report(spark: SparkSession, incidents: DataFrame, run_dir: str, t_se
     patterns themselves.
     """
     patterns = mine_patterns(spark, incidents, run_dir, t_seconds, r_km)
-    report = pattern_stats(pattern_members(patterns, incidents), r_km)
+    report = pattern_stats(members_together(patterns, incidents), r_km)
     report.write.mode("overwrite").partitionBy("size").parquet(f"{run_dir}/report")
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{run_dir}/report").select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
