@@ -60,7 +60,7 @@ def test_many_tied_members_are_counted_without_listing_their_orderings(spark):
     assert got == {("a",) * 13: math.factorial(13)} | places
 
 
-@pytest.mark.parametrize("summary", [summaries.pattern_markers, lambda m: summaries.pattern_stats(m, 1.0)])
+@pytest.mark.parametrize("summary", [summaries.pattern_markers, summaries.type_sequence_counts, lambda m: summaries.pattern_stats(m, 1.0)])
 def test_summaries_of_members_dealt_by_their_first_are_the_same_without_moving_them_again(spark, summary):
     patterns = spark.createDataFrame([([1, 2],), ([1, 3],), ([1, 2, 3],), ([2, 3],), ([2, 9],)], "ids array<long>")
     at = lambda hour: dt.datetime(2015, 1, 1, hour)
