@@ -2,8 +2,8 @@
 
 Equal lines form a class, however short they are. Classes of longer lines are
 linked in two ways. Their sets of eight-character shingles are compared by MinHash:
-bands with high recall bring similar lines together, and their texts are compared
-exactly. Lines that differ in one word have half of their words in common at the
+bands with high recall bring similar lines together, and the texts that share a band are
+compared exactly. Lines that differ in one word have half of their words in common at the
 beginning or the end; those that do are compared with each word masked in turn.
 Union-find gathers linked lines into components. Of each component the first line
 stays, by document id and line number.
@@ -192,6 +192,29 @@ def star_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": first[linked], "b": code[linked]})
 
 
+def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The codes that share a key with others, by ``bucket``, from rows sorted by key and code.
+
+    Similar lines share several keys. Keys with the same codes are one bucket, unless
+    their rows lie in several batches.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, code = batch.column("key").to_numpy(), batch.column("code").to_numpy()
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (code[1:] != code[:-1])
+        key, code = key[new], code[new]
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sizes = np.diff(np.append(starts, len(key)))
+        bucket = mixed(np.add.reduceat(mixed(code.view(np.uint64)), starts)).view(np.int64)
+        bucket[[0, -1]] = key[[0, -1]]  # more of these may be in the batches before and after
+        shared = sizes > 1
+        shared[[0, -1]] = True
+        kept = np.repeat(shared, sizes)
+        yield pa.record_batch({"bucket": np.repeat(bucket, sizes)[kept], "id": code[kept]})
+
+
 def repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """The lines to remove, each with the line that stays for it.
@@ -208,7 +231,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     def sharing(keys: DataFrame) -> DataFrame:
         return keys.repartition("key").sortWithinPartitions("key", "code").mapInArrow(star_links, "a long, b long")
 
-    families = components(spark, sharing(lines.select("code", F.explode("bands").alias("key"))), f"{run}/families")
+    banded = stored(spark, lines.select("code", F.explode("bands").alias("key")).repartition("key").sortWithinPartitions(
+        "key", "code").mapInArrow(buckets, "bucket long, id long").distinct(), f"{run}/buckets")
     half_equal = sharing(lines.select("code", F.explode("halves").alias("key"))).select(F.explode(F.array("a", "b")).alias("id"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,15 +244,13 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
             codes, at = codes[wanted_here], at[wanted_here]
             yield pa.record_batch({"id": codes, "text": pa.array([found.text(i) for i in at], pa.string())})
 
-    families = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
-    wanted = stored(spark, families.union(half_equal.withColumn("family", F.lit(None).cast("long"))).groupBy("id").agg(
-        F.max("family").alias("family")), f"{run}/wanted")
+    wanted = stored(spark, banded.select("id").union(half_equal).distinct(), f"{run}/wanted")
     sent = spark.sparkContext.broadcast(table_of(wanted, "id"))
     own = stored(spark, texts.mapInArrow(members, "id long, text string").join(
         wanted.hint("merge"), "id").dropDuplicates(["id"]), f"{run}/members")
-    similar = groups.in_blocks(own.where("family is not null").select("family", "id", "text"), "family", "id", BLOCK).mapInArrow(
-        exact_links(round(100 * similarity), line_sets, ["family", "lo", "hi"]), "a long, b long")
-    edited = sharing(own.select("id", "text").mapInArrow(masked_lines, "key long, code long"))
+    similar = groups.in_blocks(banded.join(own, "id").select("bucket", "id", "text"), "bucket", "id", BLOCK).mapInArrow(
+        exact_links(round(100 * similarity), line_sets, ["bucket", "lo", "hi"]), "a long, b long")
+    edited = sharing(own.mapInArrow(masked_lines, "key long, code long"))
     found = components(spark, similar.union(edited), f"{run}/components").select(F.col("node").alias("code"), "component")
     classes = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first")).join(found, "code", "left").select(
         "code", "first", F.coalesce("component", "code").alias("component"))

@@ -75,24 +75,49 @@ def link_batch(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 class SetOverlaps:
-    """Which sets of a group are similar enough to one of them, by exact sizes of their intersections."""
+    """Which sets of a group are similar enough to one of them, by exact sizes of their intersections.
+
+    Two similar sets differ in few values, so they have one in common even among the rarest few of
+    each. Only sets that do are compared: a group of texts made to one pattern, none of them similar
+    enough, takes little more than one look at each.
+    """
 
     def __init__(self, codes: np.ndarray, bounds: np.ndarray, percent: int):
-        self.values, inverse = np.unique(codes, return_inverse=True)
-        self.codes, self.bounds, self.percent = inverse, bounds, percent
-        self.sizes = np.diff(bounds)
-        self.rows, self.flat, self.starts = np.arange(len(self.sizes)), inverse, bounds[:-1]
+        _, inverse, counts = np.unique(codes, return_inverse=True, return_counts=True)
+        rarity = np.empty(len(counts), np.int64)
+        rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        self.bounds, self.percent, self.sizes = bounds, percent, np.diff(bounds)
+        rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.codes = rarity[inverse]
+        self.codes = self.codes[np.lexsort((self.codes, rows))]  # each set's rarest values first
+        self.rare = self.sizes - np.maximum(-(-percent * self.sizes // 100), 1) + 1
+        among = np.flatnonzero(np.arange(len(rows)) - bounds[rows] < self.rare[rows])
+        among = among[np.argsort(self.codes[among], kind="stable")]
+        self.holders, self.held = rows[among], np.searchsorted(self.codes[among], np.arange(len(counts) + 1))
+        self.mine, self.met = np.zeros(len(counts), bool), np.zeros(len(self.sizes), bool)
+
+    def comparable(self, i: int, rest: np.ndarray) -> np.ndarray:
+        """Which of the others have one of the set's rarest values among their own rarest."""
+        met = [self.holders[self.held[c]:self.held[c + 1]] for c in self.codes[self.bounds[i]:self.bounds[i] + self.rare[i]]]
+        for holders in met:
+            self.met[holders] = True
+        near = self.met[rest]
+        for holders in met:
+            self.met[holders] = False
+        return near
 
     def __call__(self, i: int, rest: np.ndarray) -> np.ndarray:
-        if 2 * len(rest) < len(self.rows):  # leave out the sets that are done with
-            self.rows = rest
-            ends = np.cumsum(self.sizes[rest])
-            self.starts = ends - self.sizes[rest]
-            self.flat = self.codes[np.repeat(self.bounds[rest] - self.starts, self.sizes[rest]) + np.arange(ends[-1])]
-        mine = np.zeros(len(self.values), np.int64)
-        mine[self.codes[self.bounds[i]:self.bounds[i + 1]]] = 1
-        common = np.add.reduceat(mine[self.flat], self.starts)[np.searchsorted(self.rows, rest)]
-        return 100 * common >= self.percent * (self.sizes[i] + self.sizes[rest] - common)
+        near = self.comparable(i, rest)
+        others = rest[near]
+        if len(others):
+            own, sizes = self.codes[self.bounds[i]:self.bounds[i + 1]], self.sizes[others]
+            starts = np.cumsum(sizes) - sizes
+            self.mine[own] = True
+            found = self.mine[self.codes[np.repeat(self.bounds[others] - starts, sizes) + np.arange(sizes.sum())]]
+            self.mine[own] = False
+            common = np.add.reduceat(found, starts, dtype=np.int64)
+            near[near] = 100 * common >= self.percent * (len(own) + sizes - common)
+        return near
 
 
 def exact_links(percent: int, sets_of, keys: list[str]):

@@ -116,6 +116,20 @@ def test_repeated_lines_equal_all_pairs(spark, docs):
         i: t and "\n".join(x for n, x in enumerate(t.split("\n")) if (i, n) not in gone) for i, t in enumerate(TEXTS)}
 
 
+def test_sets_made_to_one_pattern_are_hardly_compared():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(np.concatenate([np.arange(40), rng.integers(100, 1 << 40, 20)])) for _ in range(300)]
+    sets += [np.append(s[1:], 99) for s in sets[:30]]  # these are similar to the first ones
+    overlaps = near_duplicates.SetOverlaps(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), 85)
+    everyone = np.arange(len(sets))
+    compared = 0
+    for i, own in enumerate(sets):
+        compared += int(overlaps.comparable(i, everyone).sum())
+        similar = [100 * len(np.intersect1d(own, s)) >= 85 * len(np.union1d(own, s)) for s in sets]
+        assert overlaps(i, everyone).tolist() == similar
+    assert compared < 3 * len(sets)
+
+
 def test_repeated_passages_equal_window_counts(docs):
     words = [WORD.findall(t or "") for t in TEXTS]
     counts = Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))
